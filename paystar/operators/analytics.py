@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystar.operators.staging import STAGED_SELECT_SQL
+from paystar.operators.warehouse import FACT_SELECT_SQL
 from paystar.schemas import PAYMENT_TYPES
 
 FLAG_RULE_TYPE = "TRANSFER"
@@ -126,3 +128,41 @@ def amount_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.col("_q")[2].alias("q99"),
         )
     )
+
+
+# Reference SQL (DuckDB, over raw_fraud) for the exact reports.
+_STG_CTE_SQL = f"WITH stg AS ({STAGED_SELECT_SQL})\n"
+FLAG_RULE_AUDIT_SQL = """
+SELECT transactionID, "type", amount, isFlaggedFraud, ("type" = 'TRANSFER' AND amount > 200000) AS rule_flag
+FROM raw_fraud
+WHERE "type" IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount) AND isFlaggedFraud IN (0, 1)
+  AND ("type" = 'TRANSFER' AND amount > 200000) <> (isFlaggedFraud = 1)
+"""
+SUMMARY_BY_TYPE_SQL = _STG_CTE_SQL + """
+SELECT payment_type,
+       count(*) AS transactions,
+       count(*) FILTER (WHERE is_fraud = 'Fraud') AS fraud,
+       count(*) FILTER (WHERE is_flagged_fraud = 'Fraud') AS flagged,
+       coalesce(sum(amount) FILTER (WHERE amount IS NOT NULL AND NOT isnan(amount)), 0.0) AS total_amount,
+       coalesce(sum(amount) FILTER (WHERE is_fraud = 'Fraud' AND amount IS NOT NULL AND NOT isnan(amount)), 0.0)
+           AS fraud_amount
+FROM stg GROUP BY payment_type
+"""
+HOURLY_ROLLUP_SQL = _STG_CTE_SQL + """
+SELECT CASE GROUPING(txn_date, txn_hour) WHEN 0 THEN 'hour' WHEN 1 THEN 'day' ELSE 'total' END AS level,
+       txn_date, txn_hour, count(*) AS transactions, count(*) FILTER (WHERE is_fraud = 'Fraud') AS fraud
+FROM (SELECT CAST(date_transaction AS DATE) AS txn_date, CAST(hour(date_transaction) AS INTEGER) AS txn_hour,
+             is_fraud FROM stg) t
+GROUP BY ROLLUP (txn_date, txn_hour)
+"""
+TOP_FRAUD_RECIPIENTS_SQL = FACT_SELECT_SQL.replace(
+    "\nSELECT stg.id_transaction", ", fact AS (\nSELECT stg.id_transaction", 1
+) + """)
+SELECT CAST(row_number() OVER (ORDER BY fraud_transactions DESC, name_recipient) AS INTEGER) AS rank,
+       name_recipient, fraud_transactions, fraud_amount
+FROM (SELECT name_recipient, count(*) AS fraud_transactions,
+             coalesce(sum(amount) FILTER (WHERE amount IS NOT NULL AND NOT isnan(amount)), 0.0) AS fraud_amount
+      FROM fact WHERE is_fraud = 'Fraud' GROUP BY name_recipient) r
+ORDER BY fraud_transactions DESC, name_recipient
+LIMIT 10
+"""

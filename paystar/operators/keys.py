@@ -99,3 +99,10 @@ def account_keys(
     a, b = columns
     names = raw.select(F.col(a).alias(name_col)).unionByName(raw.select(F.col(b).alias(name_col)))
     return number_distinct(names, name_col, id_col)
+
+
+# Reference SQL (DuckDB, over raw_fraud): the same numbering as one global window.
+ACCOUNT_IDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY name_account NULLS FIRST) AS BIGINT) AS id_account, name_account
+FROM (SELECT nameOrig AS name_account FROM raw_fraud UNION SELECT nameDest FROM raw_fraud) names
+"""

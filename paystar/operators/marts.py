@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystar.operators.staging import fraud_rows
+from paystar.operators.warehouse import FACT_SELECT_SQL
 
 HISTORY_FIELDS = ("date_transaction", "id_payment_type")
 LABEL_FIELDS = ("is_fraud", "is_flagged_fraud")
@@ -103,3 +104,60 @@ def all_rows_by_recipient(fact: DataFrame) -> DataFrame:
         "amount",
         "id_sender",
     )
+
+
+# Reference SQL (DuckDB, over raw_fraud) for the nested marts.
+def _history_sql(account: str, other: str) -> str:
+    fields = ["date_transaction", "id_payment_type", other, "is_fraud", "is_flagged_fraud"]
+    order = ", ".join(f"{f} NULLS FIRST" for f in fields)
+    arrays = ",\n       ".join(f"array_agg({f} ORDER BY {order}) AS {f}" for f in fields)
+    return f"""
+, t AS (SELECT DISTINCT {account}, {", ".join(fields)} FROM fact
+        WHERE is_fraud = 'Fraud' OR is_flagged_fraud = 'Fraud')
+SELECT {account},
+       {arrays}
+FROM t GROUP BY {account}
+"""
+
+
+_FACT_CTE_SQL = FACT_SELECT_SQL.replace("\nSELECT stg.id_transaction", ", fact AS (\nSELECT stg.id_transaction", 1) + ")"
+SENDER_FRAUD_TUPLES_SQL = _FACT_CTE_SQL + """
+SELECT DISTINCT name_sender, date_transaction, id_payment_type, id_recipient, is_fraud, is_flagged_fraud
+FROM fact WHERE is_fraud = 'Fraud' OR is_flagged_fraud = 'Fraud'
+"""
+SENDER_FRAUD_HISTORY_SQL = _FACT_CTE_SQL + _history_sql("name_sender", "id_recipient")
+RECIPIENT_FRAUD_HISTORY_SQL = _FACT_CTE_SQL + _history_sql("name_recipient", "id_sender")
+SENDER_HISTORY_BY_NAME_SQL = SENDER_FRAUD_HISTORY_SQL + "ORDER BY name_sender"
+FLAT_SENDER_HISTORY_SQL = _FACT_CTE_SQL + """
+, t AS (SELECT DISTINCT name_sender, date_transaction, id_payment_type, id_recipient, is_fraud, is_flagged_fraud
+        FROM fact WHERE is_fraud = 'Fraud' OR is_flagged_fraud = 'Fraud')
+SELECT name_sender,
+       CAST(row_number() OVER (PARTITION BY name_sender ORDER BY date_transaction NULLS FIRST,
+            id_payment_type NULLS FIRST, id_recipient NULLS FIRST, is_fraud NULLS FIRST,
+            is_flagged_fraud NULLS FIRST) AS INTEGER) AS position,
+       date_transaction, id_payment_type, id_recipient, is_fraud, is_flagged_fraud
+FROM t
+"""
+RECIPIENT_ROW_ARRAYS_SQL = _FACT_CTE_SQL + """
+SELECT name_recipient, CAST(count(*) AS BIGINT) AS n_rows,
+       array_agg(id_transaction ORDER BY date_transaction NULLS FIRST, id_transaction NULLS FIRST, amount NULLS FIRST, id_sender NULLS FIRST) AS id_transaction,
+       array_agg(date_transaction ORDER BY date_transaction NULLS FIRST, id_transaction NULLS FIRST, amount NULLS FIRST, id_sender NULLS FIRST) AS date_transaction,
+       array_agg(amount ORDER BY date_transaction NULLS FIRST, id_transaction NULLS FIRST, amount NULLS FIRST, id_sender NULLS FIRST) AS amount,
+       array_agg(id_sender ORDER BY date_transaction NULLS FIRST, id_transaction NULLS FIRST, amount NULLS FIRST, id_sender NULLS FIRST) AS id_sender
+FROM fact GROUP BY name_recipient
+"""
+
+
+def account_history_sql(account: str) -> str:
+    """Reference SQL for ``account_history`` of one account."""
+    safe = account.replace("'", "''")
+    parts = []
+    for role, key, other in (("sender", "name_sender", "id_recipient"), ("recipient", "name_recipient", "id_sender")):
+        parts.append(f"""
+SELECT '{role}' AS role,
+       CAST(row_number() OVER (ORDER BY date_transaction NULLS FIRST, id_payment_type NULLS FIRST,
+            {other} NULLS FIRST, is_fraud NULLS FIRST, is_flagged_fraud NULLS FIRST) AS INTEGER) AS position,
+       date_transaction, id_payment_type, {other} AS other_party_id, is_fraud, is_flagged_fraud
+FROM (SELECT DISTINCT {key}, date_transaction, id_payment_type, {other}, is_fraud, is_flagged_fraud
+      FROM fact WHERE (is_fraud = 'Fraud' OR is_flagged_fraud = 'Fraud') AND {key} = '{safe}') x""")
+    return _FACT_CTE_SQL + "\nUNION ALL\n".join(parts)

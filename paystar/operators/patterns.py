@@ -138,3 +138,25 @@ def fraud_rings(fact: DataFrame) -> DataFrame:
     return members.join(sizes, "component").select(
         F.col("node").alias("account"), "component", F.col("size").cast("long").alias("size")
     )
+
+
+# Reference SQL (DuckDB, over raw_fraud) for the transfer-then-cash-out pairs.
+TRANSFER_CASHOUT_CHAINS_SQL = """
+WITH base AS (
+  SELECT * FROM raw_fraud
+  WHERE transactionID IS NOT NULL AND "type" IS NOT NULL AND amount IS NOT NULL
+    AND nameOrig IS NOT NULL AND nameDest IS NOT NULL AND "timestamp" IS NOT NULL),
+pairs AS (
+  SELECT t.transactionID AS transfer_id, c.transactionID AS cashout_id, t.nameDest AS account, t.amount,
+         date_diff('second', t."timestamp", c."timestamp") AS lag
+  FROM base t JOIN base c
+    ON c.nameOrig = t.nameDest AND c.amount = t.amount
+   AND c."timestamp" >= t."timestamp" AND c."timestamp" <= t."timestamp" + INTERVAL 1 HOUR
+   AND c.transactionID <> t.transactionID
+  WHERE t."type" = 'TRANSFER' AND c."type" = 'CASH_OUT')
+SELECT transfer_id, cashout_id,
+       (list(account ORDER BY lag, account, amount))[1] AS account,
+       (list(amount ORDER BY lag, account, amount))[1] AS amount,
+       CAST(min(lag) AS BIGINT) AS lag_seconds
+FROM pairs GROUP BY transfer_id, cashout_id
+"""

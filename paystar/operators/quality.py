@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystar.operators.staging import STAGED_SELECT_SQL
 from paystar.schemas import FRAUD_LABELS, PAYMENT_TYPES
 
 NOT_NULL_COLUMNS: list[str] = [
@@ -113,3 +114,48 @@ def check_report(staged: DataFrame, severity: str = SEVERITY_WARN) -> DataFrame:
 
 def failing_checks(report_rows: list) -> list[str]:
     return [f"{r['check']}({r['column']}): {r['failures']}" for r in report_rows if r["status"] != "pass"]
+
+
+# Reference SQL (DuckDB, over raw_fraud) for the checks.
+_STG_CTE_SQL = f"WITH stg AS ({STAGED_SELECT_SQL})\n"
+REPEATED_IDS_SQL = _STG_CTE_SQL + """
+SELECT id_transaction, count(*) AS occurrences FROM stg
+WHERE id_transaction IS NOT NULL GROUP BY id_transaction HAVING count(*) > 1
+"""
+NULL_COUNTS_SQL = _STG_CTE_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows FROM stg"
+    for c in NOT_NULL_COLUMNS
+)
+UNACCEPTED_VALUES_SQL = _STG_CTE_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value, count(*) AS \"rows\" FROM stg "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in values)}) GROUP BY {c}"
+    for c, values in ACCEPTED_VALUES.items()
+)
+
+
+def check_report_sql(severity: str = SEVERITY_WARN) -> str:
+    """Reference SQL for ``check_report`` at the given severity."""
+    rows = [
+        "SELECT 'unique' AS \"check\", 'id_transaction' AS \"column\", "
+        "(SELECT count(*) FROM (SELECT id_transaction FROM stg WHERE id_transaction IS NOT NULL "
+        "GROUP BY id_transaction HAVING count(*) > 1)) AS failures"
+    ]
+    rows += [
+        f"SELECT 'not_null', '{c}', (SELECT count(*) FROM stg WHERE {c} IS NULL)" for c in NOT_NULL_COLUMNS
+    ]
+    rows += [
+        f"SELECT 'accepted_values', '{c}', (SELECT count(DISTINCT {c}) FROM stg WHERE {c} IS NOT NULL "
+        f"AND {c} NOT IN ({', '.join(repr(v) for v in values)}))"
+        for c, values in ACCEPTED_VALUES.items()
+    ]
+    return (
+        _STG_CTE_SQL
+        + "SELECT \"check\", \"column\", CAST(failures AS BIGINT) AS failures, "
+        + f"'{severity}' AS severity, CASE WHEN failures = 0 THEN 'pass' ELSE '{severity}' END AS status FROM ("
+        + "\nUNION ALL\n".join(rows)
+        + ") r"
+    )
+
+
+CHECK_REPORT_SQL = check_report_sql(SEVERITY_WARN)
+QUALITY_GATE_SQL = check_report_sql(SEVERITY_ERROR)

@@ -85,3 +85,58 @@ __all__ = [
     "in_time_order",
     "is_fraud_label",
 ]
+
+
+# Reference SQL (DuckDB dialect, over a view named raw_fraud) stating what the
+# staging functions return; tests compare the DataFrame results with it.
+STAGED_SELECT_SQL = """
+SELECT transactionID AS id_transaction, step, "timestamp" AS date_transaction,
+       "type" AS payment_type, amount,
+       nameOrig AS name_sender, oldbalanceOrg AS old_balance_sender, newbalanceOrig AS new_balance_sender,
+       nameDest AS name_recipient, oldbalanceDest AS old_balance_recipient, newbalanceDest AS new_balance_recipient,
+       CASE isFraud WHEN 0 THEN 'Not Fraud' WHEN 1 THEN 'Fraud' END AS is_fraud,
+       CASE isFlaggedFraud WHEN 0 THEN 'Not Fraud' WHEN 1 THEN 'Fraud' END AS is_flagged_fraud
+FROM raw_fraud
+"""
+STAGED_TRANSACTIONS_SQL = STAGED_SELECT_SQL
+RENAMED_TRANSACTIONS_SQL = """
+SELECT transactionID AS id_transaction, step, "timestamp" AS date_transaction,
+       "type" AS payment_type, amount,
+       nameOrig AS name_sender, oldbalanceOrg AS old_balance_sender, newbalanceOrig AS new_balance_sender,
+       nameDest AS name_recipient, oldbalanceDest AS old_balance_recipient, newbalanceDest AS new_balance_recipient,
+       isFraud AS is_fraud, isFlaggedFraud AS is_flagged_fraud
+FROM raw_fraud
+"""
+DECODED_FRAUD_LABELS_SQL = """
+SELECT transactionID, isFraud, CASE isFraud WHEN 0 THEN 'Not Fraud' WHEN 1 THEN 'Fraud' END AS is_fraud
+FROM raw_fraud
+"""
+DECODED_FLAG_LABELS_SQL = """
+SELECT transactionID, isFlaggedFraud,
+       CASE isFlaggedFraud WHEN 0 THEN 'Not Fraud' WHEN 1 THEN 'Fraud' END AS is_flagged_fraud
+FROM raw_fraud
+"""
+FACT_BASE_ROWS_SQL = f"""
+SELECT id_transaction, step, date_transaction, amount, name_sender, old_balance_sender,
+       new_balance_sender, name_recipient, old_balance_recipient, new_balance_recipient,
+       is_fraud, is_flagged_fraud
+FROM ({STAGED_SELECT_SQL}) stg
+"""
+FRAUD_TRANSACTIONS_SQL = f"""
+SELECT * FROM ({STAGED_SELECT_SQL}) stg WHERE is_fraud = 'Fraud' OR is_flagged_fraud = 'Fraud'
+"""
+TRANSACTIONS_IN_TIME_ORDER_SQL = f"""
+SELECT * FROM ({STAGED_SELECT_SQL}) stg
+ORDER BY date_transaction NULLS FIRST, id_transaction NULLS FIRST
+"""
+STAGED_LANDING_ROWS_SQL = """
+SELECT transactionID AS id_transaction, step,
+       CASE WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS date_transaction,
+       "type" AS payment_type, amount,
+       nameOrig AS name_sender, oldbalanceOrg AS old_balance_sender, newbalanceOrig AS new_balance_sender,
+       nameDest AS name_recipient, oldbalanceDest AS old_balance_recipient, newbalanceDest AS new_balance_recipient,
+       CASE isFraud WHEN 0 THEN 'Not Fraud' WHEN 1 THEN 'Fraud' END AS is_fraud,
+       CASE isFlaggedFraud WHEN 0 THEN 'Not Fraud' WHEN 1 THEN 'Fraud' END AS is_flagged_fraud
+FROM fraud_online_stream
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystar.operators.keys import NumberedKeys, number_distinct
+from paystar.operators.staging import STAGED_SELECT_SQL
 from paystar.schemas import FACT_BASE_COLUMNS, FACT_COLUMNS
 
 BROADCAST_ROWS_CONF = "paystar.broadcast.maxRows"
@@ -88,3 +89,40 @@ __all__ = [
     "build_fact",
     "dimension_frame",
 ]
+
+
+# Reference SQL (DuckDB, over raw_fraud) for the dimensions, the joins and the fact.
+def _dimension_sql(key: str, id_col: str) -> str:
+    return (
+        f"SELECT CAST(row_number() OVER (ORDER BY {key} NULLS FIRST) AS BIGINT) AS {id_col}, {key} "
+        f"FROM (SELECT DISTINCT {key} FROM stg) d"
+    )
+
+
+_STAR_CTES_SQL = f"""
+WITH stg AS ({STAGED_SELECT_SQL}),
+pt AS ({_dimension_sql("payment_type", "id_payment_type")}),
+sd AS ({_dimension_sql("name_sender", "id_sender")}),
+rp AS ({_dimension_sql("name_recipient", "id_recipient")})
+"""
+DISTINCT_PAYMENT_TYPES_SQL = f"WITH stg AS ({STAGED_SELECT_SQL}) SELECT DISTINCT payment_type FROM stg"
+PAYMENT_TYPE_DIMENSION_SQL = _STAR_CTES_SQL + "SELECT * FROM pt"
+SENDER_DIMENSION_SQL = _STAR_CTES_SQL + "SELECT * FROM sd"
+RECIPIENT_DIMENSION_SQL = _STAR_CTES_SQL + "SELECT * FROM rp"
+ROWS_WITH_PAYMENT_TYPE_ID_SQL = _STAR_CTES_SQL + "SELECT stg.*, pt.id_payment_type FROM stg JOIN pt USING (payment_type)"
+ROWS_WITH_SENDER_ID_SQL = _STAR_CTES_SQL + "SELECT stg.*, sd.id_sender FROM stg JOIN sd USING (name_sender)"
+ROWS_WITH_RECIPIENT_ID_SQL = _STAR_CTES_SQL + "SELECT stg.*, rp.id_recipient FROM stg JOIN rp USING (name_recipient)"
+FACT_SELECT_SQL = (
+    _STAR_CTES_SQL
+    + """
+SELECT stg.id_transaction, stg.step, stg.date_transaction, stg.amount, stg.name_sender,
+       stg.old_balance_sender, stg.new_balance_sender, stg.name_recipient,
+       stg.old_balance_recipient, stg.new_balance_recipient, stg.is_fraud, stg.is_flagged_fraud,
+       pt.id_payment_type, sd.id_sender, rp.id_recipient
+FROM stg
+JOIN pt ON stg.payment_type = pt.payment_type
+JOIN sd ON stg.name_sender = sd.name_sender
+JOIN rp ON stg.name_recipient = rp.name_recipient
+"""
+)
+FACT_SQL = FACT_SELECT_SQL

@@ -23,7 +23,9 @@ from paystar.operators.quality import SEVERITY_ERROR, QualityGateError
 from paystar.plans.batch import ingest_landed_files, run_batch
 from paystar.plans.models import run_models, run_quality_checks
 from paystar.schemas import BATCH_NAMESPACE, FACT_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
-from paystar.session import output_path, read_table, table_path
+from paystar.schemas import RAW_SCHEMA
+from paystar.session import output_path, read_stream_table, read_table, run_folder, table_path
+from paystar.streaming import topic
 from paystar.sources import layouts
 from paystar.sources.csv import csv_files_to_parquet, typed_lines
 from paystar.sources.landed import archive_entries, plain_csv_lines
@@ -408,4 +410,55 @@ def batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.nested_sender
 
 
+# Streams -----------------------------------------------------------------------
+
+
+def _stream_run(spark: SparkSession, purpose: str) -> str:
+    return run_folder(spark, purpose)
+
+
+def subscribed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message topic consumed as a stream in a bounded run."""
+    run = _stream_run(spark, "subscribe")
+    stream = topic.subscribe(topic.messages_stream(spark, table_path(tables_dir, "fraud_messages")))
+    topic.run_available(topic.write_stream_to(stream, f"{run}/delivered", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/delivered")
+
+
+def published_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw transactions streamed out as one JSON message each to a topic folder."""
+    run = _stream_run(spark, "publish")
+    raw = read_stream_table(spark, table_path(tables_dir, "raw_fraud"), RAW_SCHEMA)
+    topic.run_available(topic.publish_transactions(raw, f"{run}/topic", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/topic").select(F.col("data").cast("string").alias("message"))
+
+
+def distinct_delivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "dedup-messages")
+    stream = topic.distinct_messages(topic.messages_stream(spark, table_path(tables_dir, "fraud_messages")))
+    topic.run_available(topic.write_stream_to(stream, f"{run}/messages", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/messages")
+
+
+def first_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "dedup-transactions")
+    stream = topic.first_in_window(topic.messages_stream(spark, table_path(tables_dir, "fraud_messages")))
+    topic.run_available(topic.write_stream_to(stream, f"{run}/kept", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/kept")
+
+
+def hourly_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "hourly-counts")
+    counts = topic.hourly_counts(topic.messages_stream(spark, table_path(tables_dir, "fraud_messages")))
+    topic.run_available(topic.write_updates(counts, f"{run}/windows", f"{run}/checkpoint"))
+    schema = T.StructType(
+        [
+            T.StructField("window_start", T.TimestampNTZType(), True),
+            T.StructField("messages", T.LongType(), True),
+            T.StructField("fraud", T.LongType(), True),
+        ]
+    )
+    return topic.latest_updates(spark, f"{run}/windows", schema, ["window_start"])
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])]

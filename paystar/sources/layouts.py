@@ -118,3 +118,17 @@ def read_day_label(
         & (F.to_date(F.col(time_col)) == F.lit(day))
         & (F.col(label_col) == F.lit(label))
     ).select(*schema.fieldNames())
+
+
+# Reference SQL (DuckDB, over raw_fraud) for the two pruned reads with the
+# parameters of the shipped jobs.
+def _fact_where(condition: str) -> str:
+    from paystar.operators.warehouse import FACT_SELECT_SQL
+
+    return f"SELECT * FROM ({FACT_SELECT_SQL}) fact WHERE {condition}"
+
+
+TIME_RANGE_ROWS_SQL = _fact_where(
+    "date_transaction >= TIMESTAMP '2025-03-10 00:00:00' AND date_transaction < TIMESTAMP '2025-03-12 06:00:00'"
+)
+FRAUD_OF_DAY_ROWS_SQL = _fact_where("is_fraud = 'Fraud' AND CAST(date_transaction AS DATE) = DATE '2025-03-15'")
