@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paystar.functions.parsing import parse_timestamp_ntz
 from paystar.operators.warehouse import broadcast_limit
 from paystar.schemas import RAW_COLUMNS
+from paystar.session import materialize
 
 SERVING_COLUMNS = [
     "step",
@@ -84,3 +85,21 @@ def first_by_id(raw: DataFrame, n: int = 35) -> DataFrame:
     Planned as a per-partition top-n and one merge of n rows per partition.
     """
     return raw.where(F.col("transactionID").isNotNull()).orderBy(F.col("transactionID").asc()).limit(n)
+
+
+def merge_missing_transactions(target_table: str, landing: DataFrame) -> DataFrame:
+    """Insert into the catalog table ``target_table`` the distinct landing rows
+    whose transaction id it lacks; existing rows are never changed or removed.
+
+    Running the merge again inserts nothing, since every id it could insert
+    is then held by the target.
+    """
+    spark = landing.sparkSession
+    target = spark.table(target_table)
+    new_rows = rows_missing_from(target, landing)
+    # The new rows are computed from the target itself, so cut that dependency
+    # (a reliable checkpoint) before writing into it.
+    staged = materialize(new_rows)
+    staged.select(*RAW_COLUMNS).write.insertInto(target_table)
+    spark.catalog.refreshTable(target_table)
+    return spark.table(target_table)

@@ -23,8 +23,8 @@ def rename_raw(raw: DataFrame) -> DataFrame:
     return raw.select(*[F.col(src).alias(dst) for dst, src in STAGED_FROM_RAW])
 
 
-def _staged(raw: DataFrame, time: Column) -> DataFrame:
-    cols = []
+def _staged(raw: DataFrame, time: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    cols = [F.col(c) for c in keep]
     for dst, src in STAGED_FROM_RAW:
         if dst in LABEL_COLUMNS:
             cols.append(decode_label(src).alias(dst))
@@ -44,9 +44,10 @@ def stage(raw: DataFrame) -> DataFrame:
     return _staged(raw, F.col("timestamp"))
 
 
-def stage_landing(landing: DataFrame) -> DataFrame:
-    """Stage stream landing rows like batch rows, parsing the text time."""
-    return _staged(landing, parse_timestamp_ntz("timestamp"))
+def stage_landing(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stage stream landing rows like batch rows, parsing the text time;
+    ``keep`` columns are passed through in front."""
+    return _staged(landing, parse_timestamp_ntz("timestamp"), keep)
 
 
 def fact_base_columns(staged: DataFrame) -> DataFrame:

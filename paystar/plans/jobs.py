@@ -461,4 +461,42 @@ def hourly_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.latest_updates(spark, f"{run}/windows", schema, ["window_start"])
 
 
+# Fraud model ----------------------------------------------------------------------
+
+TRAIN_LAST_STEP = 600
+
+
+def _train_and_score(spark: SparkSession, staged: DataFrame):
+    from paystar.operators import classifier
+
+    usable = staged.where(F.col("step").isNotNull() & F.col("is_fraud").isin("Fraud", "Not Fraud"))
+    model = classifier.train(usable.where(F.col("step") <= TRAIN_LAST_STEP))
+    return model, classifier.score(model, usable.where(F.col("step") > TRAIN_LAST_STEP))
+
+
+def fraud_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on steps up to 600, score every later labelled row; the model and
+    the scores are saved under the output folder."""
+    model, scores = _train_and_score(spark, _staged(spark, tables_dir))
+    model.write().overwrite().save(_out(spark, "fraud_model"))
+    location = _out(spark, "fraud_scores")
+    scores.write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
+
+
+def streamed_fraud_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score each good streamed message with the model trained on the batch
+    history, landing (message_id, id_transaction, fraud_probability)."""
+    from paystar.operators import classifier
+
+    model = classifier.train(_staged(spark, tables_dir))
+    run = _stream_run(spark, "scoring")
+    messages = topic.messages_stream(spark, table_path(tables_dir, "fraud_messages"))
+    parsed = decode_messages(messages, keep=["message_id"]).where(F.col("good"))
+    staged = staging.stage_landing(parsed, keep=("message_id",))
+    scores = classifier.score(model, staged, keep=["message_id", "id_transaction"])
+    topic.run_available(topic.write_stream_to(scores, f"{run}/scores", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/scores")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])]

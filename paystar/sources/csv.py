@@ -43,25 +43,46 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
 
 
 def parse_fields(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
-    """Add the 13 typed raw columns and ``reason`` (NULL for a good line) to each line."""
+    """Add the 13 typed raw columns and ``reason`` (NULL for a good line) to each line.
+
+    Done in three projections (split, unquote, convert) so each field's text
+    is computed once and the generated code stays small.
+    """
     fields = F.split(F.col(line_col), FIELD_SEPARATOR, -1)
-    staged = lines.select(*keep, F.col(line_col), fields.alias("_f"))
-    texts, values, problems = [], [], []
-    for i, (name, dtype) in enumerate(RAW_FIELDS):
-        raw_field = F.try_element_at(F.col("_f"), F.lit(i + 1))
+    split = lines.select(*keep, F.col(line_col), fields.alias("_f"))
+    split = split.select(
+        *keep,
+        line_col,
+        F.size("_f").alias("_n"),
+        *[F.try_element_at(F.col("_f"), F.lit(i + 1)).alias(f"_raw{i}") for i in range(len(RAW_FIELDS))],
+    )
+    texts = []
+    for i in range(len(RAW_FIELDS)):
+        raw_field = F.col(f"_raw{i}")
         text = _unquote(raw_field)
-        text = F.when((text != F.lit("")) & (text != F.lit(NULL_TOKEN)), text)
+        texts.append(F.when((text != F.lit("")) & (text != F.lit(NULL_TOKEN)), text).alias(f"_text{i}"))
+        texts.append(_well_formed(raw_field).alias(f"_ok{i}"))
+    unquoted = split.select(*keep, line_col, "_n", *texts)
+    values, problems = [], []
+    for i, (name, dtype) in enumerate(RAW_FIELDS):
+        text = F.col(f"_text{i}")
         value = _convert(text, dtype)
-        texts.append(raw_field)
         values.append(value.alias(name))
         problems.append(
-            F.when(~_well_formed(raw_field), F.lit(f"bad quoting in {name}"))
-            .when(text.isNotNull() & value.isNull(), F.lit(f"bad {dtype.simpleString()} in {name}"))
+            F.when(~F.coalesce(F.col(f"_ok{i}"), F.lit(True)), F.lit(f"bad quoting in {name}")).when(
+                text.isNotNull() & value.isNull(), F.lit(f"bad {dtype.simpleString()} in {name}")
+            )
         )
-    reason = F.when(F.size("_f") != F.lit(len(RAW_FIELDS)), F.concat(F.lit("expected 13 fields, got "), F.size("_f").cast("string"))).otherwise(
-        F.coalesce(*problems)
-    )
-    return staged.select(*keep, F.col(line_col), reason.alias("reason"), *values)
+    converted = unquoted.select(*keep, line_col, "_n", *problems_columns(problems), *values)
+    reason = F.when(
+        F.col("_n") != F.lit(len(RAW_FIELDS)),
+        F.concat(F.lit("expected 13 fields, got "), F.col("_n").cast("string")),
+    ).otherwise(F.coalesce(*[F.col(f"_problem{i}") for i in range(len(RAW_FIELDS))]))
+    return converted.select(*keep, line_col, reason.alias("reason"), *RAW_COLUMNS)
+
+
+def problems_columns(problems: list[Column]) -> list[Column]:
+    return [p.alias(f"_problem{i}") for i, p in enumerate(problems)]
 
 
 def typed_lines(lines: DataFrame, keep: list[str], skip_header: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -84,22 +105,24 @@ def require_csv_path(path: str) -> str:
     return path
 
 
-def read_csv_inferred(spark: SparkSession, path: str, null_value: str = NULL_TOKEN) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str | list[str], null_value: str = NULL_TOKEN) -> DataFrame:
     """Read CSV with a header and types inferred from the values, refusing
     paths that do not end in '.csv'.
 
     Inference costs an extra pass over the data, so prefer an explicit
     schema (``typed_lines``) for large inputs.
     """
-    require_csv_path(path)
-    return spark.read.csv(
-        path,
-        header=True,
-        inferSchema=True,
-        nullValue=null_value,
-        escape='"',
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-        preferDate=False,
+    paths = [path] if isinstance(path, str) else list(path)
+    for p in paths:
+        require_csv_path(p)
+    return (
+        spark.read.option("header", "true")
+        .option("inferSchema", "true")
+        .option("nullValue", null_value)
+        .option("escape", '"')
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("preferDate", "false")
+        .csv(paths)
     )
 
 

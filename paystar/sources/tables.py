@@ -104,10 +104,15 @@ def ensure_typed_table(spark: SparkSession, name: str, schema: T.StructType, loc
     namespace, _, _ = name.rpartition(".")
     if namespace:
         ensure_namespace(spark, namespace)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({_ddl(schema)}) USING parquet "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'"
-    )
+    if spark.catalog.tableExists(name):
+        current = table_location(spark, name)
+        if current is not None and current.rstrip("/") != _qualified(spark, location).rstrip("/"):
+            spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+    else:
+        spark.sql(
+            f"CREATE TABLE {_quote(name)} ({_ddl(schema)}) USING parquet "
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'"
+        )
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
