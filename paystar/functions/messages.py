@@ -60,21 +60,9 @@ def _json_type_ok(kind: Column, dtype: T.DataType) -> Column:
     return kind == F.lit("STRING")
 
 
-def decode_message(data: Column | str) -> Column:
-    """Parse a message payload into a struct ``(good, reason, <13 landing columns>)``.
-
-    A payload is good when it is valid UTF-8 holding one JSON object whose
-    present, non-null keys among the 13 have the declared JSON type: integer
-    (no fraction or exponent) for the four integer keys, any number for the
-    five doubles and string for the text keys and the time. Missing keys and
-    JSON null give NULL; other keys are ignored. Otherwise ``good`` is false,
-    the columns are NULL and ``reason`` is 'encoding', 'syntax' or 'type'.
-    """
-    text = _col(data).cast("string")
+def _decoded_fields(text: Column, variant: Column) -> list[Column]:
     valid_utf8 = F.is_valid_utf8(text)
-    variant = F.try_parse_json(F.when(valid_utf8, text))
     is_object = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
-
     values = []
     type_checks = []
     for field in LANDING_SCHEMA.fields:
@@ -84,26 +72,48 @@ def decode_message(data: Column | str) -> Column:
         kind = F.schema_of_variant(element)
         type_checks.append(~present | _json_type_ok(kind, field.dataType))
         values.append((field.name, F.when(present, F.variant_get(variant, path, field.dataType.simpleString()))))
-
     all_types_ok = type_checks[0]
     for check in type_checks[1:]:
         all_types_ok = all_types_ok & check
-
     reason = (
         F.when(~valid_utf8, F.lit(REASON_ENCODING))
         .when(~is_object, F.lit(REASON_SYNTAX))
         .when(~all_types_ok, F.lit(REASON_TYPE))
     )
     good = reason.isNull()
-    return F.struct(
-        good.alias("good"),
-        reason.alias("reason"),
-        *[F.when(good, value).alias(name) for name, value in values],
-    )
+    return [good.alias("good"), reason.alias("reason"), *[F.when(good, v).alias(n) for n, v in values]]
+
+
+def decode_message(data: Column | str) -> Column:
+    """Parse a message payload into a struct ``(good, reason, <13 landing columns>)``.
+
+    A payload is good when it is valid UTF-8 holding one JSON object whose
+    present, non-null keys among the 13 have the declared JSON type: integer
+    (no fraction or exponent) for the four integer keys, any number for the
+    five doubles and string for the text keys and the time. Missing keys and
+    JSON null give NULL; other keys are ignored. Otherwise ``good`` is false,
+    the columns are NULL and ``reason`` is 'encoding', 'syntax' or 'type'.
+
+    As a single expression this parses the payload once per field; on whole
+    DataFrames prefer ``decode_messages``, which parses it once.
+    """
+    text = _col(data).cast("string")
+    variant = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
+    return F.struct(*_decoded_fields(text, variant))
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Add ``good``, ``reason`` and the 13 landing columns to each message row."""
+    """Add ``good``, ``reason`` and the 13 landing columns to each message row
+    (rules as ``decode_message``).
+
+    The payload is parsed once, in its own projection; Catalyst keeps that
+    projection apart because the parse is not cheap to repeat.
+    """
     keep = keep if keep is not None else list(messages.columns)
-    parsed = messages.select(*keep, decode_message("data").alias("_m"))
-    return parsed.select(*keep, "_m.*")
+    text = F.col("data").cast("string")
+    parsed = messages.select(
+        *keep,
+        text.alias("_text"),
+        F.try_parse_json(F.when(F.is_valid_utf8(text), text)).alias("_variant"),
+    )
+    return parsed.select(*keep, *_decoded_fields(F.col("_text"), F.col("_variant")))
