@@ -106,6 +106,54 @@ def all_rows_by_recipient(fact: DataFrame) -> DataFrame:
     )
 
 
+def chunked_rows_by_recipient(fact: DataFrame, chunk_size: int = 100_000, ranges: int | None = None) -> DataFrame:
+    """Every fact row of each recipient as aligned arrays, in chunks of at most
+    ``chunk_size`` elements: (name_recipient, chunk, first_position, n_rows,
+    id_transaction, date_transaction, amount, id_sender).
+
+    Concatenating a recipient's chunks in chunk order gives the arrays of
+    ``all_rows_by_recipient``. Rows are range-partitioned and sorted on
+    (recipient, time, id, amount, sender), so even a merchant holding a third of
+    all rows is sorted by many tasks. Each row's position comes from its range's
+    offset, as for dense keys, and no group or row grows beyond ``chunk_size``.
+    """
+    from pyspark.sql import Window
+
+    from paystar.session import materialize
+
+    fields = ["date_transaction", "id_transaction", "amount", "id_sender"]
+    order = [F.col(c).asc_nulls_first() for c in ["name_recipient", *fields]]
+    n = ranges or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(
+        fact.select("name_recipient", *fields)
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_seq"))
+    )
+    spans = ranged.groupBy("_range", "name_recipient").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")
+    )
+    earlier = Window.partitionBy("name_recipient").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        "_range", "name_recipient", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    positioned = ranged.join(spans, ["_range", "name_recipient"], "inner").select(
+        "name_recipient", *fields, (F.col("_offset") + F.col("_seq") - F.col("_first")).alias("_pos")
+    )
+    chunked = positioned.withColumn("chunk", (F.col("_pos") / F.lit(chunk_size)).cast("long"))
+    grouped = chunked.groupBy("name_recipient", "chunk").agg(
+        F.min("_pos").alias("first_position"),
+        F.sort_array(F.collect_list(F.struct(*fields))).alias("_items"),
+    )
+    return grouped.select(
+        "name_recipient",
+        "chunk",
+        (F.col("first_position") + 1).alias("first_position"),
+        F.size("_items").cast("long").alias("n_rows"),
+        *[F.col("_items")[f].alias(f) for f in ["id_transaction", "date_transaction", "amount", "id_sender"]],
+    )
+
+
 # Reference SQL (DuckDB, over raw_fraud) for the nested marts.
 def _history_sql(account: str, other: str) -> str:
     fields = ["date_transaction", "id_payment_type", other, "is_fraud", "is_flagged_fraud"]

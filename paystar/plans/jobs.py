@@ -198,6 +198,11 @@ def recipient_row_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.all_rows_by_recipient(_fact(spark, tables_dir))
 
 
+def recipient_row_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact row of each recipient as ordered arrays in bounded chunks."""
+    return marts.chunked_rows_by_recipient(_fact(spark, tables_dir), chunk_size=1000)
+
+
 # Checks ---------------------------------------------------------------------
 
 
@@ -461,6 +466,24 @@ def hourly_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.latest_updates(spark, f"{run}/windows", schema, ["window_start"])
 
 
+def sender_history_kept_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-sender fraud history built in batch from raw_fraud, then kept
+    current by merging the fraud rows of the message stream into it."""
+    from paystar.streaming import history
+
+    run = _stream_run(spark, "sender-history")
+    staged = _staged(spark, tables_dir)
+    dims = warehouse.build_dimensions(staged)
+    fact = warehouse.build_fact(staged, dims)
+    mart, pt, rc = f"{run}/nested_sender", f"{run}/dim_payment_type", f"{run}/dim_recipient"
+    history.write_bucketed_history(marts.fraud_history(fact, "sender"), mart)
+    history.write_dimension(warehouse.dimension_frame(dims.payment_type), pt)
+    history.write_dimension(warehouse.dimension_frame(dims.recipient), rc)
+    messages = topic.messages_stream(spark, table_path(tables_dir, "fraud_messages"))
+    topic.run_available(history.keep_history_current(messages, mart, pt, rc, f"{run}/checkpoint"))
+    return history.read_history(spark, mart)
+
+
 # Fraud model ----------------------------------------------------------------------
 
 TRAIN_LAST_STEP = 600

@@ -279,3 +279,23 @@ def test_layout_reads_prune_partitions(spark, data_dir, tmp_path):
     ).count()
     days = {p.name for p in (tmp_path / "by_day").iterdir() if p.name.startswith("txn_date=")}
     assert len(days) >= 28
+
+
+@pytest.mark.parametrize("chunk_size", [1, 7, 1000])
+def test_chunks_concatenate_to_recipient_arrays(spark, data_dir, chunk_size):
+    raw = spark.read.parquet(f"{data_dir}/odd/raw_fraud.parquet")
+    staged = staging.stage(raw)
+    fact = warehouse.build_fact(staged, warehouse.build_dimensions(staged))
+    whole = {r.name_recipient: r for r in marts.all_rows_by_recipient(fact).collect()}
+    pieces = defaultdict(list)
+    for r in marts.chunked_rows_by_recipient(fact, chunk_size=chunk_size, ranges=5).collect():
+        assert r.n_rows <= chunk_size
+        pieces[r.name_recipient].append(r)
+    assert set(pieces) == set(whole)
+    for name, chunks in pieces.items():
+        chunks.sort(key=lambda r: r.chunk)
+        assert [c.chunk for c in chunks] == list(range(len(chunks)))
+        ids = [x for c in chunks for x in c.id_transaction]
+        amounts = [x for c in chunks for x in c.amount]
+        assert ids == list(whole[name].id_transaction)
+        assert [str(a) for a in amounts] == [str(a) for a in whole[name].amount]

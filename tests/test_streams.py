@@ -72,3 +72,28 @@ def test_classifier_auc(spark, data_dir):
     scores = jobs.fraud_model_scores(spark, f"{data_dir}/sf0.01")
     assert scores.where(~F.col("fraud_probability").between(0, 1)).count() == 0
     assert area_under_roc(scores) >= 0.85
+
+
+def test_sender_history_update_merges_stream_fraud(spark, data_dir):
+    from paystar.operators import marts, staging, warehouse
+
+    tables = f"{data_dir}/sf0.001"
+    updated = {r.name_sender: r for r in jobs.sender_history_kept_current(spark, tables).collect()}
+    raw = spark.read.parquet(f"{tables}/raw_fraud.parquet")
+    staged = staging.stage(raw)
+    batch = {r.name_sender: r for r in marts.fraud_history(
+        warehouse.build_fact(staged, warehouse.build_dimensions(staged)), "sender").collect()}
+    # Every batch tuple is still there (ids of batch names are unchanged).
+    for name, row in batch.items():
+        kept = set(zip(updated[name].date_transaction, updated[name].is_fraud, updated[name].id_recipient))
+        assert set(zip(row.date_transaction, row.is_fraud, row.id_recipient)) <= kept
+    # Every streamed fraud row with all keys present shows up under its sender.
+    streamed = staging.stage_landing(_good_messages(spark, tables).drop("message_id", "publish_time", "good", "reason"))
+    fraud = staging.fraud_rows(streamed).where(
+        "payment_type IS NOT NULL AND name_sender IS NOT NULL AND name_recipient IS NOT NULL"
+    ).collect()
+    assert fraud, "the stream holds fraud rows"
+    for r in fraud:
+        assert (r.date_transaction, r.is_fraud) in set(
+            zip(updated[r.name_sender].date_transaction, updated[r.name_sender].is_fraud)
+        )
