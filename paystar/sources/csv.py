@@ -45,44 +45,36 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
 def parse_fields(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
     """Add the 13 typed raw columns and ``reason`` (NULL for a good line) to each line.
 
-    Done in three projections (split, unquote, convert) so each field's text
-    is computed once and the generated code stays small.
+    Unquoting and the quoting check run once over the array of fields as
+    higher-order functions, which keeps the generated code small; the typed
+    conversions then read fields by position.
     """
     fields = F.split(F.col(line_col), FIELD_SEPARATOR, -1)
-    split = lines.select(*keep, F.col(line_col), fields.alias("_f"))
-    split = split.select(
+    texts = F.transform(
+        fields, lambda f: F.when((_unquote(f) != F.lit("")) & (_unquote(f) != F.lit(NULL_TOKEN)), _unquote(f))
+    )
+    split = lines.select(
         *keep,
-        line_col,
-        F.size("_f").alias("_n"),
-        *[F.try_element_at(F.col("_f"), F.lit(i + 1)).alias(f"_raw{i}") for i in range(len(RAW_FIELDS))],
+        F.col(line_col),
+        F.size(fields).alias("_n"),
+        F.forall(fields, _well_formed).alias("_quoting_ok"),
+        texts.alias("_texts"),
     )
-    texts = []
-    for i in range(len(RAW_FIELDS)):
-        raw_field = F.col(f"_raw{i}")
-        text = _unquote(raw_field)
-        texts.append(F.when((text != F.lit("")) & (text != F.lit(NULL_TOKEN)), text).alias(f"_text{i}"))
-        texts.append(_well_formed(raw_field).alias(f"_ok{i}"))
-    unquoted = split.select(*keep, line_col, "_n", *texts)
     values, problems = [], []
     for i, (name, dtype) in enumerate(RAW_FIELDS):
-        text = F.col(f"_text{i}")
+        text = F.try_element_at(F.col("_texts"), F.lit(i + 1))
         value = _convert(text, dtype)
         values.append(value.alias(name))
-        problems.append(
-            F.when(~F.coalesce(F.col(f"_ok{i}"), F.lit(True)), F.lit(f"bad quoting in {name}")).when(
-                text.isNotNull() & value.isNull(), F.lit(f"bad {dtype.simpleString()} in {name}")
-            )
+        problems.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"bad {dtype.simpleString()} in {name}")))
+    reason = (
+        F.when(
+            F.col("_n") != F.lit(len(RAW_FIELDS)),
+            F.concat(F.lit("expected 13 fields, got "), F.col("_n").cast("string")),
         )
-    converted = unquoted.select(*keep, line_col, "_n", *problems_columns(problems), *values)
-    reason = F.when(
-        F.col("_n") != F.lit(len(RAW_FIELDS)),
-        F.concat(F.lit("expected 13 fields, got "), F.col("_n").cast("string")),
-    ).otherwise(F.coalesce(*[F.col(f"_problem{i}") for i in range(len(RAW_FIELDS))]))
-    return converted.select(*keep, line_col, reason.alias("reason"), *RAW_COLUMNS)
-
-
-def problems_columns(problems: list[Column]) -> list[Column]:
-    return [p.alias(f"_problem{i}") for i, p in enumerate(problems)]
+        .when(~F.col("_quoting_ok"), F.lit("bad quoting"))
+        .otherwise(F.coalesce(*problems))
+    )
+    return split.select(*keep, line_col, reason.alias("reason"), *values)
 
 
 def typed_lines(lines: DataFrame, keep: list[str], skip_header: bool = True) -> tuple[DataFrame, DataFrame]:
