@@ -5,7 +5,8 @@ single task. Instead the distinct keys are range-partitioned and sorted within
 each range; each row's position inside its range is read from
 ``monotonically_increasing_id`` (whose low 33 bits count rows within a
 partition), and each range's offset is the number of keys in earlier ranges.
-Only one small row per range ever reaches the driver.
+Only one small row per range reaches the driver; the per-range shifts go
+back to the executors as a broadcast table of at most that many rows.
 
 Range boundaries are sampled, so the ranged keys are checkpointed before the
 per-range counts are taken: a recomputation after an executor loss then reads
@@ -61,31 +62,17 @@ def number_distinct(
     )
     ranged = materialize(ranged)
 
-    per_range = (
-        ranged.groupBy("_range")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-        .collect()
-    )
-    offsets: dict[int, tuple[int, int]] = {}
+    per_range = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    # At most one row per range reaches the driver, whatever the data size.
+    shifts = []
     running = 0
-    for row in sorted(per_range, key=lambda r: r["_range"]):
-        offsets[row["_range"]] = (running, row["_first"])
+    for row in sorted(per_range.collect(), key=lambda r: r["_range"]):
+        shifts.append((row["_range"], running - row["_first"] + 1))
         running += row["_n"]
-
-    # One (range, offset - first position) pair per range: a literal map of at
-    # most `ranges` entries, evaluated inside the projection.
-    if offsets:
-        shift = F.create_map(
-            *[
-                item
-                for rng, (offset, first) in sorted(offsets.items())
-                for item in (F.lit(rng), F.lit(offset - first + 1))
-            ]
-        )
-        ident = (F.col("_seq") + shift[F.col("_range")]).cast("long")
-    else:
-        ident = F.lit(None).cast("long")
-    frame = ranged.select(ident.alias(id_col), F.col(key))
+    shift_frame = spark.createDataFrame(shifts, "_range int, _shift long")
+    frame = ranged.join(F.broadcast(shift_frame), "_range").select(
+        (F.col("_seq") + F.col("_shift")).cast("long").alias(id_col), F.col(key)
+    )
     return NumberedKeys(frame=frame, key=key, id_col=id_col, size=running)
 
 
