@@ -38,23 +38,25 @@ def _key_order(key: str) -> Column:
     return F.col(key).asc_nulls_first()
 
 
-def number_distinct(
-    values: DataFrame, key: str, id_col: str, partitions: int | None = None
-) -> NumberedKeys:
-    """Number the distinct values of ``values[key]`` 1..N: NULL first, then ascending.
-
-    The result is the same for any partition count. ``partitions`` sets the
-    number of ranges (default: ``spark.sql.shuffle.partitions``).
+def number_distinct_by_group(
+    values: DataFrame, group: str, key: str, id_col: str, partitions: int | None = None
+) -> tuple[DataFrame, dict]:
+    """Number the distinct ``key`` values within each ``group`` 1..N (NULL
+    first, then ascending), for several groups in one pass.
+
+    Returns (frame of group, key, id_col; {group value: number of keys}).
+    One distinct, one range shuffle and one checkpoint serve every group.
     """
     spark = values.sparkSession
     ranges = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = _key_order(key)
+    order = [F.col(group).asc(), _key_order(key)]
     ranged = (
-        values.select(key)
+        values.select(group, key)
         .distinct()
-        .repartitionByRange(ranges, order)
-        .sortWithinPartitions(order)
+        .repartitionByRange(ranges, *order)
+        .sortWithinPartitions(*order)
         .select(
+            group,
             key,
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_seq"),
@@ -62,18 +64,33 @@ def number_distinct(
     )
     ranged = materialize(ranged)
 
-    per_range = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    # At most one row per range reaches the driver, whatever the data size.
+    per_range = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    # At most one row per range and group reaches the driver, whatever the data size.
     shifts = []
-    running = 0
-    for row in sorted(per_range.collect(), key=lambda r: r["_range"]):
-        shifts.append((row["_range"], running - row["_first"] + 1))
-        running += row["_n"]
-    shift_frame = spark.createDataFrame(shifts, "_range int, _shift long")
-    frame = ranged.join(F.broadcast(shift_frame), "_range").select(
-        (F.col("_seq") + F.col("_shift")).cast("long").alias(id_col), F.col(key)
+    sizes: dict = {}
+    for row in sorted(per_range.collect(), key=lambda r: (r[group], r["_range"])):
+        before = sizes.get(row[group], 0)
+        shifts.append((row[group], row["_range"], before - row["_first"] + 1))
+        sizes[row[group]] = before + row["_n"]
+    group_type = values.schema[group].dataType.simpleString()
+    shift_frame = spark.createDataFrame(shifts, f"`{group}` {group_type}, _range int, _shift long")
+    frame = ranged.join(F.broadcast(shift_frame), [group, "_range"]).select(
+        group, (F.col("_seq") + F.col("_shift")).cast("long").alias(id_col), F.col(key)
     )
-    return NumberedKeys(frame=frame, key=key, id_col=id_col, size=running)
+    return frame, sizes
+
+
+def number_distinct(
+    values: DataFrame, key: str, id_col: str, partitions: int | None = None
+) -> NumberedKeys:
+    """Number the distinct values of ``values[key]`` 1..N: NULL first, then ascending.
+
+    The result is the same for any partition count. ``partitions`` sets the
+    number of ranges (default: ``spark.sql.shuffle.partitions``).
+    """
+    tagged = values.select(F.lit(0).alias("_group"), key)
+    frame, sizes = number_distinct_by_group(tagged, "_group", key, id_col, partitions)
+    return NumberedKeys(frame=frame.select(id_col, key), key=key, id_col=id_col, size=sizes.get(0, 0))
 
 
 def account_keys(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystar.operators.keys import NumberedKeys, number_distinct
+from paystar.operators.keys import NumberedKeys, number_distinct, number_distinct_by_group
 from paystar.operators.staging import STAGED_SELECT_SQL
 from paystar.schemas import FACT_BASE_COLUMNS, FACT_COLUMNS
 
@@ -42,9 +42,19 @@ def build_dimension(staged: DataFrame, key: str, id_col: str) -> NumberedKeys:
 
 
 def build_dimensions(staged: DataFrame) -> StarDimensions:
-    return StarDimensions(
-        **{name: build_dimension(staged, key, id_col) for name, (key, id_col) in DIMENSIONS.items()}
+    """All three dimensions from one scan of staging and one numbering pass."""
+    pairs = F.array(
+        *[F.struct(F.lit(name).alias("dimension"), F.col(key).alias("key")) for name, (key, _) in DIMENSIONS.items()]
     )
+    tagged = staged.select(F.inline(pairs))
+    frame, sizes = number_distinct_by_group(tagged, "dimension", "key", "id")
+    built = {}
+    for name, (key, id_col) in DIMENSIONS.items():
+        part = frame.where(F.col("dimension") == F.lit(name)).select(
+            F.col("id").alias(id_col), F.col("key").alias(key)
+        )
+        built[name] = NumberedKeys(frame=part, key=key, id_col=id_col, size=sizes.get(name, 0))
+    return StarDimensions(**built)
 
 
 def broadcast_limit(df: DataFrame) -> int:

@@ -18,7 +18,9 @@ not comparable across runs on different inputs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,18 +86,27 @@ def run_models(
     publish_frame(dimension_frame(dims.recipient), "dim__recipient")
 
     fact = store_table(build_fact(staging, dims), f"{namespace}.fact__tables", f"{location}/fact__tables")
-    nested_sender = store_table(
-        fraud_history(fact, "sender"), f"{namespace}.nested__sender", f"{location}/nested__sender"
-    )
-    nested_recipient = store_table(
-        fraud_history(fact, "recipient"), f"{namespace}.nested__recipient", f"{location}/nested__recipient"
-    )
+
+    # The marts and layouts all read the stored fact and not each other, so
+    # their jobs are submitted together and share the cluster.
+    tasks = {
+        "nested__sender": lambda: store_table(
+            fraud_history(fact, "sender"), f"{namespace}.nested__sender", f"{location}/nested__sender"
+        ),
+        "nested__recipient": lambda: store_table(
+            fraud_history(fact, "recipient"), f"{namespace}.nested__recipient", f"{location}/nested__recipient"
+        ),
+    }
     written: dict[str, str] = {}
     if layouts:
         for name, (granularity, cluster_by) in LAYOUTS.items():
             path = f"{location}/{name}"
-            write_layout(fact, path, granularity=granularity, cluster_by=cluster_by)
+            tasks[name] = partial(write_layout, fact, path, granularity=granularity, cluster_by=cluster_by)
             written[name] = path
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        results = {name: future.result() for name, future in futures.items()}
+    nested_sender, nested_recipient = results["nested__sender"], results["nested__recipient"]
     return ModelRun(
         staging=staging,
         report=report,
