@@ -58,10 +58,12 @@ def split_lines(text: str) -> list[str]:
     """Split decoded CSV text into lines by the rules above."""
     if text.startswith(BOM):
         text = text[1:]
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    return [line[:-1] if line.endswith("\r") else line for line in lines]
+    pieces = text.split("\n")
+    # Every piece but the last ended at an LF; only a CR right before it goes.
+    lines = [p[:-1] if p.endswith("\r") else p for p in pieces[:-1]]
+    if pieces[-1] != "":
+        lines.append(pieces[-1])
+    return lines
 
 
 def _archive_batches(path: str, blob: bytes) -> Iterator[pa.RecordBatch]:
@@ -129,10 +131,11 @@ def plain_csv_lines(files: DataFrame) -> DataFrame:
     pieces = csv.select("path", F.split(text, "\n", -1).alias("_lines"))
     exploded = pieces.select("path", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("_pos", "_line"))
     kept = exploded.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("_line") == F.lit(""))))
+    ended_by_lf = F.col("_pos") < F.col("_n") - 1
     return kept.select(
         "path",
         (F.col("_pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace("_line", "\r$", "").alias("line"),
+        F.when(ended_by_lf, F.regexp_replace("_line", "\r$", "")).otherwise(F.col("_line")).alias("line"),
     )
 
 

@@ -299,3 +299,25 @@ def test_chunks_concatenate_to_recipient_arrays(spark, data_dir, chunk_size):
         amounts = [x for c in chunks for x in c.amount]
         assert ids == list(whole[name].id_transaction)
         assert [str(a) for a in amounts] == [str(a) for a in whole[name].amount]
+
+
+def test_line_splitting_rules(spark):
+    from paystar.sources.landed import plain_csv_lines, split_lines
+
+    # Made-up file contents: BOM, CRLF, a final line without LF, a lone CR.
+    contents = {
+        "a.csv": "\ufeffh1\r\nx\r\ny\n",
+        "b.csv": "h\nlast\r",
+        "c.csv": "h\n\nz\n",
+    }
+    expected = {name: split_lines(text) for name, text in contents.items()}
+    assert expected["a.csv"] == ["h1", "x", "y"]
+    assert expected["b.csv"] == ["h", "last\r"]
+    assert expected["c.csv"] == ["h", "", "z"]
+    files = spark.createDataFrame(
+        [(name, bytearray(text.encode("utf-8"))) for name, text in contents.items()], "path string, content binary"
+    )
+    got = defaultdict(list)
+    for r in plain_csv_lines(files).orderBy("path", "line_no").collect():
+        got[r.path].append(r.line)
+    assert dict(got) == expected
