@@ -5,7 +5,7 @@ single task. Instead the distinct keys are range-partitioned and sorted within
 each range; each row's position inside its range is read from
 ``monotonically_increasing_id`` (whose low 33 bits count rows within a
 partition), and each range's offset is the number of keys in earlier ranges.
-Only one small row per range reaches the driver; the per-range shifts go
+Only one small row per range reaches the Spark driver; the per-range shifts go
 back to the executors as a broadcast table of at most that many rows.
 
 Range boundaries are sampled, so the ranged keys are checkpointed before the
@@ -65,7 +65,7 @@ def number_distinct_by_group(
     ranged = materialize(ranged)
 
     per_range = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    # At most one row per range and group reaches the driver, whatever the data size.
+    # At most one row per range and group reaches the Spark driver, whatever the data size.
     shifts = []
     sizes: dict = {}
     for row in sorted(per_range.collect(), key=lambda r: (r[group], r["_range"])):
