@@ -10,34 +10,57 @@ from paystar.session import materialize
 CHAIN_WINDOW_SECONDS = 3600
 
 
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def _epoch_seconds(ts: str):
+    # Zone-free seconds since the epoch for a zoneless time.
+    return F.timestamp_diff("SECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), F.col(ts))
+
+
 def transfer_cashout_chains(raw: DataFrame, window_seconds: int = CHAIN_WINDOW_SECONDS) -> DataFrame:
     """Pairs of a TRANSFER into an account and a CASH_OUT of the same amount
     from that account within ``window_seconds`` after it.
 
-    An equi-join on (account, amount) followed by a time-range filter: the
-    amount in the key spreads even the busiest account over many join keys,
-    so no pair list per account is ever built.
+    A range join done as an equi-join: times are cut into buckets of
+    ``window_seconds``, each cash-out is offered to its own bucket and the one
+    before, and rows join on (account, amount, bucket) before the exact time
+    filter. A transfer therefore only meets cash-outs of its own and the next
+    bucket, so even an account holding a third of all rows never forms all
+    its pairs. Exact repeats are dropped first; they cannot add a pair.
     """
     needed = ["transactionID", "type", "amount", "nameOrig", "nameDest", "timestamp"]
     present = F.col(needed[0]).isNotNull()
     for c in needed[1:]:
         present = present & F.col(c).isNotNull()
     base = raw.where(present)
-    transfers = base.where(F.col("type") == F.lit("TRANSFER")).select(
-        F.col("transactionID").alias("transfer_id"),
-        F.col("nameDest").alias("account"),
-        "amount",
-        F.col("timestamp").alias("_t"),
+    transfers = (
+        base.where(F.col("type") == F.lit("TRANSFER"))
+        .select(
+            F.col("transactionID").alias("transfer_id"),
+            F.col("nameDest").alias("account"),
+            "amount",
+            F.col("timestamp").alias("_t"),
+        )
+        .distinct()
+        .withColumn("_bucket", F.floor(_epoch_seconds("_t") / F.lit(window_seconds)))
     )
-    cashouts = base.where(F.col("type") == F.lit("CASH_OUT")).select(
-        F.col("transactionID").alias("cashout_id"),
-        F.col("nameOrig").alias("account"),
-        "amount",
-        F.col("timestamp").alias("_c"),
+    cashouts = (
+        base.where(F.col("type") == F.lit("CASH_OUT"))
+        .select(
+            F.col("transactionID").alias("cashout_id"),
+            F.col("nameOrig").alias("account"),
+            "amount",
+            F.col("timestamp").alias("_c"),
+        )
+        .distinct()
+        .withColumn("_own", F.floor(_epoch_seconds("_c") / F.lit(window_seconds)))
+        .select("*", F.explode(F.array(F.col("_own"), F.col("_own") - 1)).alias("_bucket"))
+        .drop("_own")
     )
     lag = F.timestamp_diff("SECOND", F.col("_t"), F.col("_c"))
     pairs = (
-        transfers.join(cashouts, ["account", "amount"])
+        transfers.join(cashouts, ["account", "amount", "_bucket"])
         .where(
             (F.col("_c") >= F.col("_t"))
             & (F.col("_c") <= F.col("_t") + F.make_dt_interval(secs=F.lit(window_seconds)))
@@ -45,7 +68,8 @@ def transfer_cashout_chains(raw: DataFrame, window_seconds: int = CHAIN_WINDOW_S
         )
         .select("transfer_id", "cashout_id", "account", "amount", lag.alias("lag_seconds"))
     )
-    # Repeated rows can give one id pair several times; keep the shortest lag.
+    # Rows repeating an id with other values can give one id pair several
+    # times; keep the shortest lag.
     best = pairs.groupBy("transfer_id", "cashout_id").agg(
         F.min(F.struct("lag_seconds", "account", "amount")).alias("_best")
     )
