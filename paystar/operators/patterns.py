@@ -116,13 +116,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge joins a leaf to the single smallest node of its
-    component: no node is both a leaf and a centre, and each leaf has one centre."""
+    component: no node is both a leaf and a centre, and each leaf has one
+    centre. One small aggregate, one action."""
     oriented = edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
-    stats = oriented.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.coalesce(F.max("n"), F.lit(0)).alias("most")
-    )
-    both = oriented.select(F.col("hi").alias("x")).intersect(oriented.select(F.col("lo").alias("x")))
-    return stats.first()["most"] <= 1 and both.isEmpty()
+    centres = oriented.select(F.col("lo").alias("hi")).distinct().withColumn("_centre", F.lit(True))
+    per_leaf = oriented.groupBy("hi").agg(F.count(F.lit(1)).alias("n"))
+    summary = per_leaf.join(centres, "hi", "left").agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("most"),
+        F.count_if(F.col("_centre").isNotNull()).alias("both"),
+    ).first()
+    return summary["most"] <= 1 and summary["both"] == 0
 
 
 def connected_components(

@@ -22,13 +22,12 @@ from paystar.operators.keys import account_keys
 from paystar.operators.quality import SEVERITY_ERROR, QualityGateError
 from paystar.plans.batch import ingest_landed_files, run_batch
 from paystar.plans.models import run_models, run_quality_checks
-from paystar.schemas import BATCH_NAMESPACE, FACT_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
-from paystar.schemas import RAW_SCHEMA
+from paystar.schemas import BATCH_NAMESPACE, FACT_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS
 from paystar.session import output_path, read_stream_table, read_table, run_folder, table_path
 from paystar.streaming import topic
 from paystar.sources import layouts
 from paystar.sources.csv import csv_files_to_parquet, typed_lines
-from paystar.sources.landed import archive_entries, plain_csv_lines
+from paystar.sources.landed import archive_entries, csv_lines, plain_csv_lines
 from paystar.sources.tables import publish_view, register_external_parquet, staging_sql, store_table
 
 ACCOUNT = "C48151623420"
@@ -391,8 +390,6 @@ def plain_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from paystar.sources.landed import csv_lines
-
     accepted, _ = typed_lines(csv_lines(_files(spark, tables_dir)), ["source", "line_no"])
     return accepted
 
@@ -521,5 +518,3 @@ def streamed_fraud_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic.run_available(topic.write_stream_to(scores, f"{run}/scores", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/scores")
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])]

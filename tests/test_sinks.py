@@ -102,3 +102,27 @@ def test_first_n_by_id(spark, data_dir):
     ids = sorted(r.transactionID for r in spark.read.parquet(f"{data_dir}/odd/raw_fraud.parquet")
                  .where(F.col("transactionID").isNotNull()).select("transactionID").collect())
     assert sorted(r.transactionID for r in rows) == ids[:35]
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.staged_transactions,
+        jobs.stored_fact,
+        jobs.sender_fraud_history,
+        jobs.check_report,
+        jobs.hourly_fraud_rollup,
+        jobs.transfer_cashout_chains,
+        jobs.batch_and_stream_view,
+        jobs.decoded_messages,
+        jobs.plain_csv_rows,
+        jobs.fraud_of_day_from_hour_layout,
+    ],
+)
+def test_core_jobs_stay_in_the_jvm(spark, data_dir, job):
+    df = job(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in PYTHON_NODES), plan
