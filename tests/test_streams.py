@@ -97,3 +97,12 @@ def test_sender_history_update_merges_stream_fraud(spark, data_dir):
         assert (r.date_transaction, r.is_fraud) in set(
             zip(updated[r.name_sender].date_transaction, updated[r.name_sender].is_fraud)
         )
+
+
+def test_streamed_scores_cover_good_messages(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    scores = jobs.streamed_fraud_scores(spark, tables)
+    good = _good_messages(spark, tables)
+    assert scores.count() == good.count()
+    assert scores.where(~F.col("fraud_probability").between(0, 1)).count() == 0
+    assert scores.join(good.select("message_id"), "message_id", "left_anti").count() == 0
