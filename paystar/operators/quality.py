@@ -112,6 +112,27 @@ def check_report(staged: DataFrame, severity: str = SEVERITY_WARN) -> DataFrame:
     )
 
 
+STEP_ORIGIN = "2025-03-01 00:00:00"
+
+
+def step_time_mismatches(raw, origin: str = STEP_ORIGIN):
+    """Rows whose time lies outside the hour their step names.
+
+    Step s covers [origin + (s - 1) hours, origin + s hours). ``hours_off`` is
+    how many whole hours the time lies after the start of that hour (negative
+    for rows timed before their step, as late deliveries are). Rows with a NULL
+    step or time are not considered.
+    """
+    start = F.lit(origin).cast("timestamp_ntz")
+    offset = F.timestamp_diff("SECOND", start, F.col("timestamp")) - (F.col("step") - 1) * 3600
+    hours_off = F.floor(offset / F.lit(3600)).cast("long")
+    return (
+        raw.where(F.col("step").isNotNull() & F.col("timestamp").isNotNull())
+        .select("transactionID", "step", "timestamp", hours_off.alias("hours_off"))
+        .where(F.col("hours_off") != 0)
+    )
+
+
 def failing_checks(report_rows: list) -> list[str]:
     return [f"{r['check']}({r['column']}): {r['failures']}" for r in report_rows if r["status"] != "pass"]
 
@@ -159,3 +180,11 @@ def check_report_sql(severity: str = SEVERITY_WARN) -> str:
 
 CHECK_REPORT_SQL = check_report_sql(SEVERITY_WARN)
 QUALITY_GATE_SQL = check_report_sql(SEVERITY_ERROR)
+STEP_TIME_MISMATCHES_SQL = """
+SELECT transactionID, step, "timestamp",
+       CAST(floor((date_diff('second', TIMESTAMP '2025-03-01 00:00:00', "timestamp") - (step - 1) * 3600) / 3600.0)
+            AS BIGINT) AS hours_off
+FROM raw_fraud
+WHERE step IS NOT NULL AND "timestamp" IS NOT NULL
+  AND floor((date_diff('second', TIMESTAMP '2025-03-01 00:00:00', "timestamp") - (step - 1) * 3600) / 3600.0) <> 0
+"""

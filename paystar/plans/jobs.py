@@ -217,6 +217,11 @@ def unaccepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unaccepted_values(_staged(spark, tables_dir))
 
 
+def step_time_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions timed outside the hour their step names, with the offset in hours."""
+    return quality.step_time_mismatches(_raw(spark, tables_dir))
+
+
 def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 16 checks at 'warn' severity, written as final_project_data.check_report."""
     staged = _staged(spark, tables_dir)
