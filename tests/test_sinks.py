@@ -126,3 +126,30 @@ def test_core_jobs_stay_in_the_jvm(spark, data_dir, job):
     df = job(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES), plan
+
+
+def test_landing_folder_through_ingest(spark, tmp_path):
+    import zipfile
+
+    from paystar.plans.batch import ingest_landed_files
+    from paystar.sources.landed import read_landing_folder
+
+    # Made-up export files: a plain CSV with CRLF and a BOM, a zip holding a CSV
+    # and a note, a broken archive and a stray text file.
+    header = "transactionID,step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,nameDest,oldbalanceDest,newbalanceDest,isFraud,isFlaggedFraud,timestamp"
+    good = "1,1,TRANSFER,10.0,C1,10.0,0.0,C2,0.0,10.0,1,0,2025-03-01 00:10:00"
+    bad = "2,1,TRANSFER,abc,C1,10.0,0.0,C2,0.0,10.0,1,0,2025-03-01 00:11:00"
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(("\ufeff" + header + "\r\n" + good + "\r\n" + bad + "\r\n").encode())
+    with zipfile.ZipFile(folder / "b.zip", "w") as archive:
+        archive.writestr("raw_fraud.csv", header + "\n" + good.replace("1,1,", "3,1,", 1) + "\n")
+        archive.writestr("README.txt", "not data")
+    (folder / "c.zip").write_bytes(b"PK\x03\x04 truncated")
+    (folder / "note.txt").write_text("not data")
+    files = read_landing_folder(spark, str(folder))
+    result = ingest_landed_files(spark, files, str(tmp_path / "out"), "landing_test_ns")
+    assert sorted(r.transactionID for r in result.raw.collect()) == [1, 3]
+    assert [r.line_no for r in result.rejected.collect()] == [3]
+    refused = {os.path.basename(r.path): r.reason for r in result.refused.collect()}
+    assert refused == {"c.zip": "unreadable archive", "note.txt": "suffix"}
