@@ -139,9 +139,11 @@ def connected_components(
     converge in O(log^2 n) rounds of joins and aggregations. Each round is
     checkpointed, so plans stay short and a lost executor only repeats one round.
     """
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    # The distinct edge set is checkpointed once; nodes and the first round
+    # both read it instead of recomputing the edges' source.
+    pairs = materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    current = materialize(pairs.where(F.col("a") != F.col("b")).distinct())
+    current = pairs.where(F.col("a") != F.col("b"))
     for _ in range(max_rounds):
         current = materialize(_small_star(_large_star(_both_directions(current))))
         if _is_star_forest(current):
