@@ -30,6 +30,9 @@ from paystar.sources.csv import csv_files_to_parquet, typed_lines
 from paystar.sources.landed import archive_entries, csv_lines, plain_csv_lines
 from paystar.sources.tables import publish_view, register_external_parquet, staging_sql, store_table
 
+# Default parameters of the ready-made jobs: the account looked up in both
+# histories, the time range read from the day layout, the day read from the
+# hourly fraud layout, and the size of the first-transactions sample.
 ACCOUNT = "C48151623420"
 RANGE_START = dt.datetime(2025, 3, 10, 0, 0, 0)
 RANGE_END = dt.datetime(2025, 3, 12, 6, 0, 0)
