@@ -153,3 +153,10 @@ def test_landing_folder_through_ingest(spark, tmp_path):
     assert [r.line_no for r in result.rejected.collect()] == [3]
     refused = {os.path.basename(r.path): r.reason for r in result.refused.collect()}
     assert refused == {"c.zip": "unreadable archive", "note.txt": "suffix"}
+
+
+def test_day_read_from_hourly_layout_prunes_partitions(spark, data_dir):
+    df = jobs.fraud_of_day_from_hour_layout(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(txn_date" in plan and "= 2025-03-15" in plan
+    assert "EqualTo(is_fraud,Fraud)" in plan

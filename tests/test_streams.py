@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -106,3 +109,39 @@ def test_streamed_scores_cover_good_messages(spark, data_dir):
     assert scores.count() == good.count()
     assert scores.where(~F.col("fraud_probability").between(0, 1)).count() == 0
     assert scores.join(good.select("message_id"), "message_id", "left_anti").count() == 0
+
+
+def test_ingest_survives_a_failed_batch(spark, data_dir, tmp_path):
+    import os
+    from collections import Counter
+
+    from paystar.schemas import LANDING_SCHEMA
+    from paystar.sources.tables import read_typed_folder
+    from paystar.streaming import topic
+
+    tables = f"{data_dir}/odd"
+    topic_dir, landing, rejects, checkpoint = (str(tmp_path / n) for n in ("topic", "landing", "rejects", "ck"))
+    spark.read.parquet(f"{tables}/fraud_messages.parquet").repartition(4).write.parquet(topic_dir)
+    parts = sorted(
+        (os.path.join(topic_dir, f) for f in os.listdir(topic_dir) if f.endswith(".parquet")),
+        key=lambda p: (os.path.getmtime(p), p),
+    )
+    # Damage one file of the topic (made-up garbage bytes) so its micro-batch fails.
+    victim = parts[2]
+    with open(victim, "rb") as f:
+        original = f.read()
+    with open(victim, "wb") as f:
+        f.write(b"not parquet")
+    query = topic.ingest_messages(topic.messages_stream(spark, topic_dir, 1), landing, rejects, checkpoint)
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    with open(victim, "wb") as f:
+        f.write(original)
+    topic.run_available(topic.ingest_messages(topic.messages_stream(spark, topic_dir, 1), landing, rejects, checkpoint))
+
+    landed = Counter(tuple(r) for r in read_typed_folder(spark, landing, LANDING_SCHEMA).collect())
+    good = _good_messages(spark, tables).select(*[f.name for f in LANDING_SCHEMA.fields])
+    assert landed == Counter(tuple(r) for r in good.collect())
+    rejected = spark.read.option("recursiveFileLookup", "true").parquet(rejects)
+    messages = spark.read.parquet(f"{tables}/fraud_messages.parquet")
+    assert rejected.count() == messages.count() - good.count()
