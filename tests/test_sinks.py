@@ -156,7 +156,13 @@ def test_landing_folder_through_ingest(spark, tmp_path):
 
 
 def test_day_read_from_hourly_layout_prunes_partitions(spark, data_dir):
+    import contextlib
+    import io
+
     df = jobs.fraud_of_day_from_hour_layout(spark, f"{data_dir}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(txn_date" in plan and "= 2025-03-15" in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    plan = out.getvalue()
+    assert "PartitionFilters: [isnotnull(txn_date" in plan and "= 2025-03-15)" in plan
     assert "EqualTo(is_fraud,Fraud)" in plan
