@@ -4,13 +4,14 @@ Order and storage follow the warehouse's design:
 
 1. ``stg__fraud``: a view over the raw table (stores nothing).
 2. The 16 checks, written as ``check_report``. At 'warn' severity the run
-   continues whatever they find; at 'error' severity any failure stops the
-   run here, before any warehouse output is written or replaced.
+   continues whatever they find, and the checks run alongside the steps
+   below; at 'error' severity they run first and any failure stops the run
+   before any warehouse output is written or replaced.
 3. Three dimensions with dense ids, published as views over checkpointed keys.
 4. ``fact__tables``, stored: the marts below read the stored fact, so the
    fraud-label filters reach its Parquet files.
 5. ``nested__sender`` and ``nested__recipient``, stored.
-6. Day and hour layouts of the fact.
+6. Day and hour layouts of the fact (5 and 6 are written concurrently).
 
 Ids come from one numbering per run, so every output of a run agrees; ids are
 not comparable across runs on different inputs.
@@ -47,7 +48,7 @@ LAYOUTS: dict[str, tuple[str, str | None]] = {
 @dataclass
 class ModelRun:
     staging: DataFrame
-    report: DataFrame
+    report: DataFrame | None
     dimensions: StarDimensions | None = None
     fact: DataFrame | None = None
     nested_sender: DataFrame | None = None
@@ -78,8 +79,26 @@ def run_models(
     """Build every model from the catalog table ``raw_table``; outputs go under
     ``location`` and are registered in ``namespace``. Reruns replace them."""
     staging = publish_view(spark, f"{namespace}.stg__fraud", staging_sql(raw_table))
-    report = run_quality_checks(spark, staging, location, namespace, severity)
-
+    if severity == SEVERITY_ERROR:
+        # The gate: nothing below runs unless every check passes.
+        report = run_quality_checks(spark, staging, location, namespace, severity)
+        return _build_warehouse(spark, staging, report, location, namespace, layouts)
+    # Warnings stop nothing, so the checks run alongside the warehouse build.
+    with ThreadPoolExecutor(max_workers=1) as checks:
+        pending = checks.submit(run_quality_checks, spark, staging, location, namespace, severity)
+        run = _build_warehouse(spark, staging, None, location, namespace, layouts)
+        run.report = pending.result()
+    return run
+
+
+def _build_warehouse(
+    spark: SparkSession,
+    staging: DataFrame,
+    report: DataFrame | None,
+    location: str,
+    namespace: str,
+    layouts: bool,
+) -> ModelRun:
     dims = build_dimensions(staging)
     publish_frame(dimension_frame(dims.payment_type), "dim__payment_type")
     publish_frame(dimension_frame(dims.sender), "dim__sender")
@@ -106,14 +125,13 @@ def run_models(
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
         results = {name: future.result() for name, future in futures.items()}
-    nested_sender, nested_recipient = results["nested__sender"], results["nested__recipient"]
     return ModelRun(
         staging=staging,
         report=report,
         dimensions=dims,
         fact=fact,
-        nested_sender=nested_sender,
-        nested_recipient=nested_recipient,
+        nested_sender=results["nested__sender"],
+        nested_recipient=results["nested__recipient"],
         layouts=written,
     )
 
