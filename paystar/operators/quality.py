@@ -37,7 +37,6 @@ ACCEPTED_VALUES: dict[str, tuple[str, ...]] = {
     "is_fraud": FRAUD_LABELS,
     "is_flagged_fraud": FRAUD_LABELS,
 }
-UNIQUE_COLUMNS: list[str] = ["id_transaction"]
 
 SEVERITY_WARN = "warn"
 SEVERITY_ERROR = "error"

@@ -36,7 +36,7 @@ def build_session(master: str | None = None, app_name: str = "paystar", **conf:
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
-        builder = builder.config(key.replace("__", "."), value)
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
