@@ -154,6 +154,7 @@ def test_message_decoding_rules(spark):
         "string_amount": b'{"amount": "1.5"}',
         "bad_utf8": b'{"type": "PAYMENT"}\xff',
         "nulls": b'{"transactionID": null, "amount": 1.5e3, "nameOrig": "\xc3\xa9"}',
+        "nan_amount": b'{"transactionID": 5, "amount": NaN}',
     }
     df = spark.createDataFrame([(k, bytearray(v)) for k, v in payloads.items()], "message_id string, data binary")
     got = {r["message_id"]: r for r in decode_messages(df, keep=["message_id"]).collect()}
@@ -164,6 +165,8 @@ def test_message_decoding_rules(spark):
     assert got["string_step"]["reason"] == "type" and got["string_amount"]["reason"] == "type"
     assert got["bad_utf8"]["reason"] == "encoding"
     assert got["nulls"]["good"] and got["nulls"]["amount"] == 1500.0 and got["nulls"]["nameOrig"] == "é"
+    # Python's JSON encoder writes a NaN amount as a bare NaN token; it stays a number.
+    assert got["nan_amount"]["good"] and math.isnan(got["nan_amount"]["amount"])
 
 
 def test_json_encode_round_trip(spark, data_dir):
