@@ -4,6 +4,12 @@ Decoding is done with the built-in variant functions: ``try_parse_json``
 gives NULL for text that is not JSON, and ``schema_of_variant`` reports each
 value's JSON type, so an integer key holding ``1.0``, ``1e3`` or ``"1"`` is
 told apart from ``1`` without leaving the JVM.
+
+Producers that write JSON with Python's encoder emit non-finite numbers as
+bare ``NaN``, ``Infinity`` and ``-Infinity`` tokens, which Python's parser
+reads back as numbers. Payloads that fail to parse are parsed a second time
+with such tokens (in value positions) turned into marked strings; a double
+key accepts the mark as the non-finite number, other keys reject it.
 """
 
 from __future__ import annotations
@@ -52,12 +58,33 @@ def utf8_bytes(text: Column | str) -> Column:
     return F.encode(_col(text), "UTF-8")
 
 
-def _json_type_ok(kind: Column, dtype: T.DataType) -> Column:
+# A bare non-finite number in a value position, and the JSON string it becomes
+# on the second parse: the token behind a U+0001 mark.
+NON_FINITE_TOKEN = r"([:\[,]\s*)(NaN|Infinity|-Infinity)(?=\s*[,\]}])"
+NON_FINITE_AS_STRING = r'$1"\\u0001$2"'
+NON_FINITE_MARK = "\u0001"
+
+
+def parse_payload(text: Column) -> Column:
+    """The payload as a variant: NULL unless it is JSON, bare non-finite number
+    tokens allowed (see the module notes)."""
+    return F.coalesce(
+        F.try_parse_json(text),
+        F.try_parse_json(F.regexp_replace(text, NON_FINITE_TOKEN, NON_FINITE_AS_STRING)),
+    )
+
+
+def _is_marked(kind: Column, text_value: Column) -> Column:
+    return (kind == F.lit("STRING")) & F.coalesce(text_value.startswith(NON_FINITE_MARK), F.lit(False))
+
+
+def _json_type_ok(kind: Column, dtype: T.DataType, text_value: Column) -> Column:
     if isinstance(dtype, T.LongType):
         return kind == F.lit("BIGINT")
     if isinstance(dtype, T.DoubleType):
-        return (kind == F.lit("BIGINT")) | (kind == F.lit("DOUBLE")) | kind.startswith("DECIMAL")
-    return kind == F.lit("STRING")
+        number = (kind == F.lit("BIGINT")) | (kind == F.lit("DOUBLE")) | kind.startswith("DECIMAL")
+        return number | _is_marked(kind, text_value)
+    return (kind == F.lit("STRING")) & ~_is_marked(kind, text_value)
 
 
 def _decoded_fields(text: Column, variant: Column) -> list[Column]:
@@ -70,8 +97,15 @@ def _decoded_fields(text: Column, variant: Column) -> list[Column]:
         element = F.variant_get(variant, path, "variant")
         present = element.isNotNull() & ~F.is_variant_null(element)
         kind = F.schema_of_variant(element)
-        type_checks.append(~present | _json_type_ok(kind, field.dataType))
-        values.append((field.name, F.when(present, F.variant_get(variant, path, field.dataType.simpleString()))))
+        text_value = F.variant_get(variant, path, "string")
+        type_checks.append(~present | _json_type_ok(kind, field.dataType, text_value))
+        value = F.variant_get(variant, path, field.dataType.simpleString())
+        if isinstance(field.dataType, T.DoubleType):
+            marked = _is_marked(kind, text_value)
+            value = F.when(marked, F.substring(text_value, 2, 16).cast("double")).otherwise(
+                F.when(~marked, value)
+            )
+        values.append((field.name, F.when(present, value)))
     all_types_ok = type_checks[0]
     for check in type_checks[1:]:
         all_types_ok = all_types_ok & check
@@ -98,7 +132,7 @@ def decode_message(data: Column | str) -> Column:
     DataFrames prefer ``decode_messages``, which parses it once.
     """
     text = _col(data).cast("string")
-    variant = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
+    variant = parse_payload(F.when(F.is_valid_utf8(text), text))
     return F.struct(*_decoded_fields(text, variant))
 
 
@@ -114,6 +148,51 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     parsed = messages.select(
         *keep,
         text.alias("_text"),
-        F.try_parse_json(F.when(F.is_valid_utf8(text), text)).alias("_variant"),
+        parse_payload(F.when(F.is_valid_utf8(text), text)).alias("_variant"),
     )
     return parsed.select(*keep, *_decoded_fields(F.col("_text"), F.col("_variant")))
+
+
+def _decoded_messages_sql() -> str:
+    kinds, checks, values = [], [], []
+    for field in LANDING_SCHEMA.fields:
+        n = field.name
+        kinds.append(f"try(json_type(t, '$.{n}')) AS k_{n}")
+        present = f"(k_{n} IS NOT NULL AND k_{n} <> 'NULL')"
+        if isinstance(field.dataType, T.LongType):
+            ok = f"(k_{n} IN ('UBIGINT', 'BIGINT') AND try_cast(json_extract_string(t, '$.{n}') AS BIGINT) IS NOT NULL)"
+            value = f"try_cast(json_extract_string(t, '$.{n}') AS BIGINT)"
+        elif isinstance(field.dataType, T.DoubleType):
+            ok = f"(k_{n} IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE'))"
+            value = f"CAST(json_extract_string(t, '$.{n}') AS DOUBLE)"
+        else:
+            ok = f"(k_{n} = 'VARCHAR')"
+            value = f"json_extract_string(t, '$.{n}')"
+        checks.append(f"(NOT {present} OR {ok})")
+        values.append(f"CASE WHEN good AND {present} THEN {value} END AS {n}")
+    kinds_sql = ",\n       ".join(kinds)
+    checks_sql = "\n        AND ".join(checks)
+    values_sql = ",\n       ".join(values)
+    return f"""
+WITH m AS (SELECT message_id, try(decode(data)) AS t FROM fraud_messages),
+p AS (SELECT message_id, t, t IS NOT NULL AS utf8_ok,
+             coalesce(t IS NOT NULL AND try(json_valid(t)) AND try(json_type(t)) = 'OBJECT', false) AS obj_ok
+      FROM m),
+k AS (SELECT *,
+       {kinds_sql}
+      FROM p),
+r AS (SELECT *,
+       CASE WHEN NOT utf8_ok THEN 'encoding'
+            WHEN NOT obj_ok THEN 'syntax'
+            WHEN NOT coalesce({checks_sql}, false) THEN 'type' END AS reason
+      FROM k),
+g AS (SELECT *, reason IS NULL AS good FROM r)
+SELECT message_id, good, reason,
+       {values_sql}
+FROM g
+"""
+
+
+# Reference SQL (DuckDB, over fraud_messages) for ``decode_messages`` with the
+# message id kept; DuckDB's JSON reader also takes bare non-finite numbers.
+DECODED_MESSAGES_SQL = _decoded_messages_sql()

@@ -113,8 +113,8 @@ def test_streamed_scores_cover_good_messages(spark, data_dir):
 
 def test_ingest_survives_a_failed_batch(spark, data_dir, tmp_path):
     import os
-    from collections import Counter
 
+    from compare import normalized_rows
     from paystar.schemas import LANDING_SCHEMA
     from paystar.sources.tables import read_typed_folder
     from paystar.streaming import topic
@@ -139,9 +139,9 @@ def test_ingest_survives_a_failed_batch(spark, data_dir, tmp_path):
         f.write(original)
     topic.run_available(topic.ingest_messages(topic.messages_stream(spark, topic_dir, 1), landing, rejects, checkpoint))
 
-    landed = Counter(tuple(r) for r in read_typed_folder(spark, landing, LANDING_SCHEMA).collect())
+    landed = normalized_rows(read_typed_folder(spark, landing, LANDING_SCHEMA).collect())
     good = _good_messages(spark, tables).select(*[f.name for f in LANDING_SCHEMA.fields])
-    assert landed == Counter(tuple(r) for r in good.collect())
+    assert landed == normalized_rows(good.collect())
     rejected = spark.read.option("recursiveFileLookup", "true").parquet(rejects)
     messages = spark.read.parquet(f"{tables}/fraud_messages.parquet")
     assert rejected.count() == messages.count() - good.count()
