@@ -324,3 +324,52 @@ def test_line_splitting_rules(spark):
     for r in plain_csv_lines(files).orderBy("path", "line_no").collect():
         got[r.path].append(r.line)
     assert dict(got) == expected
+
+
+def _python_decode(data):
+    """The message rules written with Python's own JSON reader."""
+    from pyspark.sql import types as PT
+
+    from paystar.schemas import LANDING_SCHEMA
+
+    try:
+        text = bytes(data).decode("utf-8")
+    except UnicodeDecodeError:
+        return ("encoding",)
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return ("syntax",)
+    if not isinstance(obj, dict):
+        return ("syntax",)
+    out = []
+    for field in LANDING_SCHEMA.fields:
+        value = obj.get(field.name)
+        if value is None:
+            out.append(None)
+        elif isinstance(field.dataType, PT.LongType):
+            if not isinstance(value, int) or isinstance(value, bool):
+                return ("type",)
+            out.append(value)
+        elif isinstance(field.dataType, PT.DoubleType):
+            if not isinstance(value, (int, float)) or isinstance(value, bool):
+                return ("type",)
+            out.append("NaN" if math.isnan(float(value)) else float(value))
+        else:
+            if not isinstance(value, str):
+                return ("type",)
+            out.append(value)
+    return (None, *out)
+
+
+def test_message_decoding_matches_python_json(spark, data_dir):
+    from paystar.schemas import LANDING_SCHEMA
+
+    messages = spark.read.parquet(f"{data_dir}/odd/fraud_messages.parquet")
+    for row in decode_messages(messages, keep=["message_id", "data"]).collect():
+        mine = (row.reason,) if not row.good else (
+            None,
+            *["NaN" if isinstance(row[f.name], float) and math.isnan(row[f.name]) else row[f.name]
+              for f in LANDING_SCHEMA.fields],
+        )
+        assert mine == _python_decode(row.data), row.message_id
