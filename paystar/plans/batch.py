@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paystar.plans.models import ModelRun, run_models
 from paystar.schemas import BATCH_NAMESPACE, RAW_COLUMNS
 from paystar.sources.csv import parse_fields
-from paystar.sources.landed import archive_entries, csv_lines, refused_files
+from paystar.sources.landed import csv_lines, file_entries, refused_files
 from paystar.sources.tables import register_external_parquet
 
 
@@ -40,7 +40,7 @@ def ingest_landed_files(
     ``<namespace>.raw_fraud`` over the files, no copy), the rejected lines
     (source, line number, text, reason) and the refused files (path, reason).
     """
-    entries = archive_entries(files).persist(StorageLevel.MEMORY_AND_DISK)
+    entries = file_entries(files).persist(StorageLevel.MEMORY_AND_DISK)
     lines = csv_lines(files, entries)
     parsed = parse_fields(lines.where(F.col("line_no") > 1), ["source", "line_no"]).persist(
         StorageLevel.MEMORY_AND_DISK

@@ -4,12 +4,12 @@ Input is a DataFrame of files with the ``binaryFile`` source's columns
 (path, modificationTime, length, content); ``read_landing_folder`` reads a
 folder that way.
 
-- Plain ``.csv`` files are decoded and split into lines by built-in column
-  functions, entirely in the JVM.
-- Spark has no zip codec, so ``.zip`` archives go through ``mapInArrow``: each
-  task opens the archives of its partition with ``zipfile`` and returns their
-  CSV members' lines in bounded Arrow batches. Archives are spread over tasks,
-  so they are processed in parallel.
+Spark has no zip codec, so files go through ``mapInArrow``: each task opens
+the files of its partition (``zipfile`` for ``.zip`` archives) and returns
+their lines in bounded Arrow batches. Files are spread over tasks, so they are
+processed in parallel, and memory per task stays one file plus one batch of
+lines. (Exploding a split array of a whole file instead would copy the file's
+array into every output row.)
 
 Line rules for both: UTF-8, a leading byte-order mark removed, split at LF,
 one CR before LF removed, no row for the empty text after a final line end,
@@ -66,6 +66,22 @@ def split_lines(text: str) -> list[str]:
     return lines
 
 
+def _line_batches(path: str, member: str | None, text: str) -> Iterator[pa.RecordBatch]:
+    lines = split_lines(text)
+    for start in range(0, len(lines), LINES_PER_BATCH):
+        chunk = lines[start : start + LINES_PER_BATCH]
+        yield pa.RecordBatch.from_pydict(
+            {
+                "path": [path] * len(chunk),
+                "member": [member] * len(chunk),
+                "line_no": list(range(start + 1, start + 1 + len(chunk))),
+                "line": chunk,
+                "error": [None] * len(chunk),
+            },
+            schema=ARCHIVE_LINE_ARROW,
+        )
+
+
 def _archive_batches(path: str, blob: bytes) -> Iterator[pa.RecordBatch]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(blob))
@@ -82,68 +98,59 @@ def _archive_batches(path: str, blob: bytes) -> Iterator[pa.RecordBatch]:
         return
     with archive:
         for member in members:
-            lines = split_lines(archive.read(member).decode("utf-8", errors="replace"))
-            for start in range(0, len(lines), LINES_PER_BATCH):
-                chunk = lines[start : start + LINES_PER_BATCH]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "path": [path] * len(chunk),
-                        "member": [member] * len(chunk),
-                        "line_no": list(range(start + 1, start + 1 + len(chunk))),
-                        "line": chunk,
-                        "error": [None] * len(chunk),
-                    },
-                    schema=ARCHIVE_LINE_ARROW,
-                )
-
-
-def _archives_to_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _line_batches(path, member, archive.read(member).decode("utf-8", errors="replace"))
+
+
+def _files_to_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
-            yield from _archive_batches(path, contents[i].as_py())
+            blob = contents[i].as_py()
+            if path.endswith(ARCHIVE_SUFFIX):
+                yield from _archive_batches(path, blob)
+            else:
+                yield from _line_batches(path, None, blob.decode("utf-8", errors="replace"))
 
 
 ship_module_by_value(__name__)
 
 
+def file_entries(files: DataFrame) -> DataFrame:
+    """(path, member, line_no, line, error) for every '.zip' and '.csv' file:
+    one row per line of a plain file (member NULL) or of each '.csv' archive
+    member, or one row with ``error`` set for an archive that cannot be read."""
+    wanted = files.where(F.col("path").endswith(ARCHIVE_SUFFIX) | F.col("path").endswith(CSV_SUFFIX))
+    return wanted.select("path", "content").mapInArrow(_files_to_lines, ARCHIVE_LINE_SCHEMA)
+
+
 def archive_entries(files: DataFrame) -> DataFrame:
-    """(path, member, line_no, line, error) for every '.zip' file: one row per
-    line of each '.csv' member, or one row with ``error`` set for an archive
-    that cannot be read."""
-    archives = files.where(F.col("path").endswith(ARCHIVE_SUFFIX)).select("path", "content")
-    return archives.mapInArrow(_archives_to_lines, ARCHIVE_LINE_SCHEMA)
+    """``file_entries`` of the '.zip' files only."""
+    return file_entries(files.where(F.col("path").endswith(ARCHIVE_SUFFIX)))
 
 
 def archive_lines(files: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Lines of the '.csv' members of readable '.zip' archives, header included.
-    ``entries`` may pass in an already computed ``archive_entries(files)``."""
+    ``entries`` may pass in an already computed ``file_entries(files)``."""
     entries = archive_entries(files) if entries is None else entries
-    return entries.where(F.col("error").isNull()).select("path", "member", "line_no", "line")
-
-
-def plain_csv_lines(files: DataFrame) -> DataFrame:
-    """(path, line_no, line) for every plain '.csv' file, header included."""
-    csv = files.where(F.col("path").endswith(CSV_SUFFIX))
-    # Invalid UTF-8 sequences become U+FFFD, as in the archive path.
-    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "^" + BOM, "")
-    pieces = csv.select("path", F.split(text, "\n", -1).alias("_lines"))
-    exploded = pieces.select("path", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("_pos", "_line"))
-    kept = exploded.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("_line") == F.lit(""))))
-    ended_by_lf = F.col("_pos") < F.col("_n") - 1
-    return kept.select(
-        "path",
-        (F.col("_pos") + 1).cast("long").alias("line_no"),
-        F.when(ended_by_lf, F.regexp_replace("_line", "\r$", "")).otherwise(F.col("_line")).alias("line"),
+    return entries.where(F.col("member").isNotNull() & F.col("error").isNull()).select(
+        "path", "member", "line_no", "line"
     )
 
 
+def plain_csv_lines(files: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """(path, line_no, line) for every plain '.csv' file, header included.
+    ``entries`` may pass in an already computed ``file_entries(files)``."""
+    entries = file_entries(files.where(F.col("path").endswith(CSV_SUFFIX))) if entries is None else entries
+    return entries.where(F.col("member").isNull() & F.col("error").isNull()).select("path", "line_no", "line")
+
+
 def csv_lines(files: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Lines of every CSV source, plain files and archive members alike:
     (source, line_no, line), ``source`` being the path, with '!' and the member
     name appended for archive members."""
-    plain = plain_csv_lines(files).select(F.col("path").alias("source"), "line_no", "line")
+    entries = file_entries(files) if entries is None else entries
+    plain = plain_csv_lines(files, entries).select(F.col("path").alias("source"), "line_no", "line")
     members = archive_lines(files, entries).select(
         F.concat(F.col("path"), F.lit("!"), F.col("member")).alias("source"), "line_no", "line"
     )

@@ -118,7 +118,6 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas
         jobs.transfer_cashout_chains,
         jobs.batch_and_stream_view,
         jobs.decoded_messages,
-        jobs.plain_csv_rows,
         jobs.fraud_of_day_from_hour_layout,
     ],
 )
