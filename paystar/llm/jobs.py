@@ -6,11 +6,36 @@ and returns one row per document, page or piece.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm import quality_rules
-from paystar.session import read_table
+from paystar.llm import packing, quality_rules, token_files
+from paystar.session import read_table, run_folder
+
+TOKENIZER = "word_bpe_49k.json"
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The tokenizer file in ``folder``, by default the folder TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 4096 tokens, one row per piece."""
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of all documents written to compact files and read back, one row per document."""
+    folder = run_folder(spark, "tokens")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer_path())
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
