@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm import packing, quality_rules, token_files
+from paystar.llm import decontamination, language, packing, quality_classifier, quality_rules, secrets, token_files
+from paystar.llm.sampling import fold
 from paystar.session import read_table, run_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -45,3 +46,59 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "broken_rules",
     )
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in passages of the benchmark, and from which items."""
+    passages = decontamination.find_benchmark_passages(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+    return decontamination.judge_contamination(passages).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def secret_ledger(spark: SparkSession, docs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Scan the text versions that ``earlier`` lacks, store them, and return the whole ledger."""
+    folder = run_folder(spark, "secret-ledger")
+    secrets.scan_versions(docs, earlier).write.parquet(folder)
+    new = spark.read.parquet(folder)
+    return new if earlier is None else earlier.unionByName(new)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, access keys and long hexadecimal keys of every document, with their places."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secrets.join_findings(docs, secret_ledger(spark, docs)).drop("text")
+    base = F.filter("findings", lambda f: f["rank"] < len(secrets.BASE_RULES))
+    kinds = F.transform("findings", lambda f: f["kind"])
+    counts = [F.size(kinds) - F.size(F.array_remove(kinds, rule.kind)) for rule in secrets.BASE_RULES]
+    return found.select(
+        "doc_id",
+        *[n.cast("bigint").alias(f"n_{rule.kind}") for n, rule in zip(counts, secrets.BASE_RULES, strict=True)],
+        F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
+        secrets.span_list(F.col("findings")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by a model that never saw a quarter of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 4) == 2
+    model = language.learn_languages(docs.where(~held_out))
+    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, by a model that never saw a fifth of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = quality_classifier.score_quality(docs, quality_classifier.learn_quality(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
