@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm import decontamination, language, packing, quality_classifier, quality_rules, secrets, token_files
+from paystar.llm import (
+    decontamination,
+    language,
+    main_text,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    token_files,
+)
 from paystar.llm.sampling import fold
 from paystar.session import read_table, run_folder
 
@@ -102,3 +111,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(~held_out)
     scored = quality_classifier.score_quality(docs, quality_classifier.learn_quality(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    texts = main_text.extract_main_text(pages, main_text.learn_weights(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
