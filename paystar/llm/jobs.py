@@ -18,6 +18,7 @@ from paystar.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     secrets,
     token_files,
 )
@@ -118,3 +119,16 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages")
     texts = main_text.extract_main_text(pages, main_text.learn_weights(pages))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier in the corpus."""
+    left = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
