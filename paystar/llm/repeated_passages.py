@@ -23,14 +23,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystar.llm.tokens import gather_runs, slices_by_bytes
 from paystar.session import run_folder
 
 LENGTH = 100
-ANCHOR = 20
+ANCHOR = 48
 # Bytes hashed at once, and rows held by a task before it passes them on.
 HASHED_BYTES = 2 << 20
 HELD_ROWS = 2_000_000
@@ -120,16 +120,43 @@ def _later_copies(keys: list[np.ndarray], place: tuple[np.ndarray, np.ndarray])
     return order, (place[0][order] != place[0][lead]) | (place[1][order] != place[1][lead])
 
 
-ROWS = "key bigint, content bigint, doc bigint, first bigint, last bigint, state int"
+# Rows travel between tasks as compressed columns, one blob per task and part.
+COLUMNS = (("key", np.uint64), ("content", np.uint64), ("doc", np.int64), ("first", np.int64), ("last", np.int64), ("state", np.uint8))
+BLOBS = "part int, rows binary"
 OPEN, REPEATED, INSPECT = 0, 1, 2
 
 
-def _rows(key, content, doc, first, last, state) -> pa.RecordBatch:
-    columns = [pa.array(c.view(np.int64)) for c in (key, content)] + [pa.array(c) for c in (doc, first, last)]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(np.asarray(state, np.int32))], ["key", "content", "doc", "first", "last", "state"])
+def _pack(columns: list[np.ndarray]) -> bytes:
+    """Columns byte by byte (all lowest bytes first), compressed."""
+    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns]
+    plain = b"".join(planes)
+    return len(columns[0]).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
 
 
-def _settled(doc, first, last, state: int) -> pa.RecordBatch:
+def _unpack(blob: bytes) -> list[np.ndarray]:
+    n = int.from_bytes(blob[:8], "little")
+    plain = np.frombuffer(pa.decompress(blob[8:], n * sum(np.dtype(t).itemsize for _, t in COLUMNS), "zstd", asbytes=True), np.uint8)
+    columns, at = [], 0
+    for _, kind in COLUMNS:
+        width = np.dtype(kind).itemsize
+        columns.append(np.ascontiguousarray(plain[at : at + n * width].reshape(width, n).T).view(kind).reshape(n))
+        at += n * width
+    return columns
+
+
+def _blobs(pieces: list[tuple], parts: int) -> pa.RecordBatch:
+    """Rows (in the order of COLUMNS) split by key into one blob per part."""
+    columns = [np.concatenate(c).astype(kind) for c, (_, kind) in zip(zip(*pieces, strict=True), COLUMNS, strict=True)]
+    part = (columns[0] % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort((columns[0], part))
+    columns, part = [c[order] for c in columns], part[order]
+    bounds = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+    ranges = list(zip(bounds[:-1], bounds[1:], strict=True))
+    blobs = [_pack([c[a:b] for c in columns]) for a, b in ranges]
+    return pa.RecordBatch.from_arrays([pa.array(part[bounds[:-1]], pa.int32()), pa.array(blobs, pa.binary())], ["part", "rows"])
+
+
+def _settled(doc: np.ndarray, first: np.ndarray, last: np.ndarray, state: int) -> tuple:
     """Rows whose state is known; a key of their own spreads them evenly."""
     order = np.lexsort((first, doc))
     doc, first, last = doc[order], first[order], last[order]
@@ -138,21 +165,54 @@ def _settled(doc, first, last, state: int) -> pa.RecordBatch:
         heads = np.flatnonzero(new)
         doc, first, last = doc[heads], first[heads], np.maximum.reduceat(last, heads)
     key = _mix(doc.astype(np.uint64) * np.uint64(_BASE) + first.astype(np.uint64))
-    return _rows(key, key, doc, first, last, np.full(len(doc), state))
+    return key, np.zeros(len(doc), np.uint64), doc, first, last, np.full(len(doc), state, np.uint8)
 
 
-def _local_pass(anchor, content, doc, first, last) -> Iterator[pa.RecordBatch]:
+def _local_pass(anchor, content, doc, first, last) -> list[tuple]:
     """Settle one task's ranges; pass on at most two contents per anchor."""
     order, later = _later_copies([content, anchor], (doc, first))
-    yield _settled(doc[order[later]], first[order[later]], last[order[later]], REPEATED)
-    kept = order[~later]
+    gone, kept = order[later], order[~later]
     kept = kept[np.lexsort((content[kept], anchor[kept]))]
-    edge = np.concatenate([[True], anchor[kept][1:] != anchor[kept][:-1], [True]]) if len(kept) else np.zeros(1, bool)
+    edge = np.concatenate([[True], anchor[kept][1:] != anchor[kept][:-1], [True]])[: len(kept) + 1]
     passed = edge[:-1] | edge[1:]  # smallest and largest content of each anchor
-    inner = kept[~passed]
-    yield _settled(doc[inner], first[inner], last[inner], INSPECT)
-    out = kept[passed]
-    yield _rows(anchor[out], content[out], doc[out], first[out], last[out], np.zeros(len(out)))
+    inner, out = kept[~passed], kept[passed]
+    return [
+        _settled(doc[gone], first[gone], last[gone], REPEATED),
+        _settled(doc[inner], first[inner], last[inner], INSPECT),
+        (anchor[out], content[out], doc[out], first[out], last[out], np.zeros(len(out), np.uint8)),
+    ]
+
+
+def _judge(key, content, doc, first, last, state) -> pa.RecordBatch:
+    """Rows of one part that are repeated or need a closer look: equal contents
+    under a key leave the first place; different contents leave all open."""
+    settled, opened = np.flatnonzero(state != OPEN), np.flatnonzero(state == OPEN)
+    order, later = _later_copies([key[opened]], (doc[opened], first[opened]))
+    order = opened[order]
+    heads = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]])[: len(order)])
+    if len(order):
+        sizes = np.diff(heads, append=len(order))
+        differ = np.minimum.reduceat(content[order], heads) != np.maximum.reduceat(content[order], heads)
+        verdict = np.where(np.repeat(differ, sizes), INSPECT, np.where(later, REPEATED, OPEN))
+        rows, states = np.concatenate([settled, order[verdict != OPEN]]), np.concatenate([state[settled], verdict[verdict != OPEN]])
+    else:
+        rows, states = settled, state[settled]
+    columns = [pa.array(c[rows]) for c in (doc, first, last)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(states.astype(np.int32))], ["doc", "first", "last", "state"])
+
+
+def _decide(blobs: DataFrame, parts: int) -> DataFrame:
+    """(doc, first, last, state) of repeated and of undecided rows."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {}
+        for batch in batches:
+            for part, blob in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                held.setdefault(part, []).append(blob)
+        for part in sorted(held):
+            yield _judge(*map(np.concatenate, zip(*map(_unpack, held.pop(part)), strict=True)))
+
+    return blobs.repartitionById(parts, F.col("part")).mapInArrow(judge, "doc bigint, first bigint, last bigint, state int")
 
 
 def _texts(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -160,7 +220,7 @@ def _texts(docs: DataFrame, text: str, key: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(key).cast("bigint"), smallest).alias("doc"), F.coalesce(text, F.lit("")).cast("binary").alias("data"))
 
 
-def _ranges(texts: DataFrame, length: int) -> DataFrame:
+def _ranges(texts: DataFrame, length: int, parts: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
@@ -171,12 +231,12 @@ def _ranges(texts: DataFrame, length: int) -> DataFrame:
                     begin = (np.cumsum(sizes) - sizes)[row]
                     held.append((anchor, content, ids[row], first - begin, last - begin))
                 if sum(len(h[0]) for h in held) > HELD_ROWS:
-                    yield from _local_pass(*map(np.concatenate, zip(*held, strict=True)))
+                    yield _blobs(_local_pass(*map(np.concatenate, zip(*held, strict=True))), parts)
                     held = []
         if held:
-            yield from _local_pass(*map(np.concatenate, zip(*held, strict=True)))
+            yield _blobs(_local_pass(*map(np.concatenate, zip(*held, strict=True))), parts)
 
-    return texts.mapInArrow(scan, ROWS)
+    return texts.mapInArrow(scan, BLOBS)
 
 
 def _buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -198,18 +258,19 @@ def _in_parts(data: np.ndarray, sizes: np.ndarray, length: int) -> Iterator[tupl
         yield row, first + at, last + at, anchor, content
 
 
-def _strings(texts: DataFrame, inspect: DataFrame, length: int) -> DataFrame:
+def _strings(texts: DataFrame, inspect: DataFrame, length: int, parts: int) -> DataFrame:
     """Every string of the undecided ranges, hashed; tasks settle their own repeats."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
 
-        def settle() -> Iterator[pa.RecordBatch]:
+        def settle() -> pa.RecordBatch:
             content, doc, first = map(np.concatenate, zip(*held, strict=True))
             order, later = _later_copies([content], (doc, first))
-            yield _settled(doc[order[later]], first[order[later]], first[order[later]], REPEATED)
-            out = order[~later]
-            yield _rows(content[out], content[out], doc[out], first[out], first[out], np.zeros(len(out)))
+            gone, out = order[later], order[~later]
+            none = np.zeros(len(out), np.uint64)
+            passed = (content[out], none, doc[out], first[out], first[out], none.astype(np.uint8))
+            return _blobs([_settled(doc[gone], first[gone], first[gone], REPEATED), passed], parts)
 
         for batch in batches:
             for doc, data, ranges in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
@@ -223,31 +284,15 @@ def _strings(texts: DataFrame, inspect: DataFrame, length: int) -> DataFrame:
                     hashes = RollingHash(data[low:high])
                     counts = part[:, 1] - part[:, 0] + 1
                     first = np.arange(counts.sum()) + np.repeat(part[:, 0] - low - (np.cumsum(counts) - counts), counts)
-                    held.append((hashes.of(first, first + length), np.full(len(first), doc), first + low))
+                    held.append((hashes.of(first, first + length), np.full(len(first), doc, np.int64), first + low))
             if sum(len(h[0]) for h in held) > HELD_ROWS:
-                yield from settle()
+                yield settle()
                 held = []
         if held:
-            yield from settle()
+            yield settle()
 
     ranges = inspect.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    return texts.join(ranges, "doc").mapInArrow(scan, ROWS)
-
-
-def _decide(rows: DataFrame) -> DataFrame:
-    """(doc, first, last, state) of repeated and of undecided rows: equal
-    contents under a key leave the first; different contents leave all open."""
-    group = Window.partitionBy("key")
-    opened = F.col("state") == OPEN
-    judged = rows.select(
-        "doc", "first", "last", "state",
-        F.min(F.when(opened, F.struct("doc", "first"))).over(group).alias("_lead"),
-        F.min(F.when(opened, F.col("content"))).over(group).alias("_low"),
-        F.max(F.when(opened, F.col("content"))).over(group).alias("_high"),
-    )
-    later = (F.col("doc") != F.col("_lead.doc")) | (F.col("first") != F.col("_lead.first"))
-    state = F.when(~opened, F.col("state")).when(F.col("_low") != F.col("_high"), INSPECT).when(later, REPEATED)
-    return judged.select("doc", "first", "last", state.alias("state")).where(F.col("state").isNotNull())
+    return texts.join(ranges, "doc").mapInArrow(scan, BLOBS)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -262,9 +307,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, text: str =
     spark = docs.sparkSession
     texts = _texts(docs, text, key)
     folder = run_folder(spark, "repeated-passages")
-    _decide(_ranges(texts, length)).write.parquet(f"{folder}/ranges")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _decide(_ranges(texts, length, parts), parts).write.parquet(f"{folder}/ranges")
     ranges = spark.read.parquet(f"{folder}/ranges")
-    strings = _decide(_strings(texts, ranges.where(F.col("state") == INSPECT), length))
+    strings = _decide(_strings(texts, ranges.where(F.col("state") == INSPECT), length, parts), parts)
     removed = ranges.where(F.col("state") == REPEATED).unionByName(strings).groupBy("doc")
     spans = removed.agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
