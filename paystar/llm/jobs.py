@@ -15,6 +15,7 @@ from paystar.llm import (
     decontamination,
     language,
     main_text,
+    near_duplicates,
     packing,
     quality_classifier,
     quality_rules,
@@ -132,3 +133,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-duplicate documents that every document belongs to."""
+    return near_duplicates.group_near_duplicates(read_table(spark, tables_dir, "documents"))
