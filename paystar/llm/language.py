@@ -8,8 +8,10 @@ a text add up.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,47 +25,56 @@ from paystar.llm.tokens import slices_by_bytes
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
-REMEMBERED_WORDS = 500_000
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language (columns in the order of ``languages``)."""
+    """Log frequencies: one row per word or n-gram, one column per language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    _seen: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
-
-    def _score(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return known
+    words: dict[str, int]
+    word_rows: np.ndarray
+    grams: dict[str, int]
+    gram_rows: np.ndarray
+
+    def _unseen(self, word: str) -> np.ndarray:
         closed = f"<{word}>"
         for n in range(LONGEST_GRAM, 0, -1):
             found = [g for i in range(len(closed) - n + 1) if (g := self.grams.get(closed[i : i + n])) is not None]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return self.gram_rows[found].sum(axis=0) / len(found)
+        return np.zeros(len(self.languages), np.float32)
 
     def scores(self, words: list[str]) -> np.ndarray:
         """One row per word, one column per language; high is likely."""
-        if len(self._seen) > REMEMBERED_WORDS:
-            self._seen = {}
-        for word in words:
-            if word not in self._seen:
-                self._seen[word] = self._score(word)
-        return np.array([self._seen[word] for word in words]).reshape(len(words), len(self.languages))
+        place = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        result = self.word_rows[place]
+        for i in np.flatnonzero(place < 0).tolist():
+            result[i] = self._unseen(words[i])
+        return result
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts + 0.1) / (counts.sum(axis=0) + 0.1 * len(counts))).astype(np.float32)
 
 
-def _log_shares(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    total = sum(counts.values()) + 1e-9
-    return {k: np.log((v + 0.1) / (total + 0.1 * len(counts))) for k, v in counts.items()}
+def _count_grams(words: list[str], counts: np.ndarray, n: int) -> tuple[list[str], np.ndarray]:
+    """The n-grams of all words, with the words' counts per language added up."""
+    places: dict[str, int] = {}
+    gram, word = array("q"), array("q")
+    for i, text in enumerate(words):
+        closed = f"<{text}>"
+        for k in range(len(closed) - n + 1):
+            gram.append(places.setdefault(closed[k : k + n], len(places)))
+            word.append(i)
+    table = np.zeros((len(places), counts.shape[1]))
+    np.add.at(table, np.frombuffer(gram, np.int64), counts[np.frombuffer(word, np.int64)])
+    return list(places), table
 
 
 def learn_languages(
     docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-    max_documents: int = 20_000, max_words: int = 200_000,
+    max_documents: int = 20_000, max_words: int = 100_000,
 ) -> LanguageModel:
     """Fit on the rows with a text and a language.
 
@@ -75,21 +86,20 @@ def learn_languages(
     labelled = bounded_sample(docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(key, lang, text), key, max_documents)
     words = labelled.select(F.col(lang).alias("lang"), F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word"))
     counts = words.where(F.col("word") != "").groupBy("word", "lang").count()
-    top = counts.orderBy(F.desc("count"), "word", "lang").limit(max_words).collect()
-    languages = sorted({r.lang for r in top})
-    place = {name: i for i, name in enumerate(languages)}
-    by_word: dict[str, np.ndarray] = {}
-    by_gram: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM)]
-    for r in top:
-        by_word.setdefault(r.word, np.zeros(len(languages)))[place[r.lang]] += r["count"]
-        closed = f"<{r.word}>"
-        for n, table in enumerate(by_gram, 1):
-            for i in range(len(closed) - n + 1):
-                table.setdefault(closed[i : i + n], np.zeros(len(languages)))[place[r.lang]] += r["count"]
-    grams: dict[str, np.ndarray] = {}
-    for table in by_gram:
-        grams |= _log_shares(table)
-    return LanguageModel(languages, _log_shares(by_word), grams)
+    top = counts.orderBy(F.desc("count"), "word", "lang").limit(max_words).toPandas()
+    languages, known = sorted(top["lang"].unique()), sorted(top["word"].unique())
+    table = np.zeros((len(known), len(languages)))
+    table[np.searchsorted(known, top["word"]), np.searchsorted(languages, top["lang"])] = top["count"]
+    grams: list[str] = []
+    rows = [np.zeros((0, len(languages)), np.float32)]
+    for n in range(1, LONGEST_GRAM + 1) if known else ():
+        found, counted = _count_grams(known, table, n)
+        grams += found
+        rows.append(_log_shares(counted))
+    word_rows = _log_shares(table) if known else rows[0]
+    return LanguageModel(
+        list(languages), {w: i for i, w in enumerate(known)}, word_rows, {g: i for i, g in enumerate(grams)}, np.concatenate(rows)
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -123,7 +133,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for start, stop in slices_by_bytes(batch.column(at)):
+            for start, stop in slices_by_bytes(batch.column(at), 4 << 20):
                 part = batch.slice(start, stop - start)
                 if model.languages:
                     names, score = predict(part.column(at), model)
