@@ -47,7 +47,7 @@ OTHER_PARTS = re.compile(
 )
 # Bounds of a learned word weight, and weights where no page has taught one.
 WORST_WORD, BEST_WORD = -2.0, 1.0
-UNKNOWN_WORD, UNKNOWN_TAG = 0.5, -0.5
+UNKNOWN_WORD, UNKNOWN_TAG = 0.5, -0.1
 # A part that is left out anyway costs little, so that an article goes on behind an advert.
 LEFT_OUT_RUN = -0.1
 
