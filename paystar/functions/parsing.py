@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paystar.schemas import TIMESTAMP_FORMAT
-
 BIGINT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
@@ -49,8 +47,11 @@ def parse_timestamp_ntz(text: Column | str) -> Column:
 
 
 def format_timestamp(ts: Column | str) -> Column:
-    """A zoneless timestamp as 'yyyy-MM-dd HH:mm:ss' text (NULL stays NULL)."""
-    return F.date_format(_col(ts), TIMESTAMP_FORMAT)
+    """A zoneless timestamp as 'yyyy-MM-dd HH:mm:ss' text (NULL stays NULL).
+
+    A cast writes the fields as they are; ``date_format`` would move them
+    through the session time zone."""
+    return F.substring(_col(ts).cast("string"), 1, 19)
 
 
 def as_utc_instant(ts_ntz: Column | str) -> Column:
@@ -60,3 +61,8 @@ def as_utc_instant(ts_ntz: Column | str) -> Column:
     return F.make_timestamp(
         F.year(c), F.month(c), F.day(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC")
     )
+
+
+def epoch_seconds(ts_ntz: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a zoneless time, whatever the session time zone."""
+    return F.unix_seconds(as_utc_instant(ts_ntz))

@@ -5,19 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystar.functions.parsing import epoch_seconds
 from paystar.session import materialize
 
 CHAIN_WINDOW_SECONDS = 3600
 
 
-EPOCH_NTZ = "1970-01-01 00:00:00"
-
-
-def _epoch_seconds(ts: str):
-    # Zone-free seconds since the epoch for a zoneless time.
-    return F.timestamp_diff("SECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), F.col(ts))
-
-
 def transfer_cashout_chains(raw: DataFrame, window_seconds: int = CHAIN_WINDOW_SECONDS) -> DataFrame:
     """Pairs of a TRANSFER into an account and a CASH_OUT of the same amount
     from that account within ``window_seconds`` after it.
@@ -43,7 +36,7 @@ def transfer_cashout_chains(raw: DataFrame, window_seconds: int = CHAIN_WINDOW_S
             F.col("timestamp").alias("_t"),
         )
         .distinct()
-        .withColumn("_bucket", F.floor(_epoch_seconds("_t") / F.lit(window_seconds)))
+        .withColumn("_bucket", F.floor(epoch_seconds("_t") / F.lit(window_seconds)))
     )
     cashouts = (
         base.where(F.col("type") == F.lit("CASH_OUT"))
@@ -54,11 +47,11 @@ def transfer_cashout_chains(raw: DataFrame, window_seconds: int = CHAIN_WINDOW_S
             F.col("timestamp").alias("_c"),
         )
         .distinct()
-        .withColumn("_own", F.floor(_epoch_seconds("_c") / F.lit(window_seconds)))
+        .withColumn("_own", F.floor(epoch_seconds("_c") / F.lit(window_seconds)))
         .select("*", F.explode(F.array(F.col("_own"), F.col("_own") - 1)).alias("_bucket"))
         .drop("_own")
     )
-    lag = F.timestamp_diff("SECOND", F.col("_t"), F.col("_c"))
+    lag = epoch_seconds("_c") - epoch_seconds("_t")
     pairs = (
         transfers.join(cashouts, ["account", "amount", "_bucket"])
         .where(

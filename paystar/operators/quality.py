@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystar.functions.parsing import epoch_seconds
 from paystar.operators.staging import STAGED_SELECT_SQL
 from paystar.schemas import FRAUD_LABELS, PAYMENT_TYPES
 
@@ -123,7 +124,7 @@ def step_time_mismatches(raw, origin: str = STEP_ORIGIN):
     step or time are not considered.
     """
     start = F.lit(origin).cast("timestamp_ntz")
-    offset = F.timestamp_diff("SECOND", start, F.col("timestamp")) - (F.col("step") - 1) * 3600
+    offset = epoch_seconds("timestamp") - epoch_seconds(start) - (F.col("step") - 1) * 3600
     hours_off = F.floor(offset / F.lit(3600)).cast("long")
     return (
         raw.where(F.col("step").isNotNull() & F.col("timestamp").isNotNull())

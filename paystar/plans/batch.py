@@ -18,7 +18,7 @@ from paystar.plans.models import ModelRun, run_models
 from paystar.schemas import BATCH_NAMESPACE, RAW_COLUMNS
 from paystar.sources.csv import parse_fields
 from paystar.sources.landed import csv_lines, file_entries, refused_files
-from paystar.sources.tables import register_external_parquet
+from paystar.sources.tables import files_as_table, register_external_parquet
 
 
 @dataclass
@@ -57,9 +57,9 @@ def ingest_landed_files(
     finally:
         parsed.unpersist()
         entries.unpersist()
-    raw = register_external_parquet(spark, f"{namespace}.raw_fraud", raw_path)
+    register_external_parquet(spark, f"{namespace}.raw_fraud", raw_path)
     return IngestResult(
-        raw=raw,
+        raw=spark.read.parquet(raw_path),
         rejected=spark.read.parquet(rejected_path),
         refused=spark.read.parquet(refused_path),
     )
@@ -70,5 +70,5 @@ def run_batch(
 ) -> tuple[IngestResult, ModelRun]:
     """Landed files to raw table, then every model and check on it (checks warn)."""
     ingest = ingest_landed_files(spark, files, location, namespace)
-    models = run_models(spark, f"{namespace}.raw_fraud", location, namespace)
+    models = run_models(spark, files_as_table(f"{location}/raw_fraud"), location, namespace)
     return ingest, models

@@ -2,14 +2,17 @@
 
 Each function takes ``(spark, tables_dir)``, reads the tables it needs from
 ``<tables_dir>/<name>.parquet`` and returns the job's result as a DataFrame
-(jobs that write first return what they wrote, read back). Stored outputs go
-under the session's output folder (``paystar.output.dir``, else the warehouse
-folder); streaming jobs use a fresh folder under ``spark.checkpoint.dir``.
+(jobs that write first return what they wrote, read back). Every run stores its
+outputs in a new folder under the session's output folder
+(``paystar.output.dir``, else the warehouse folder) and then points the catalog's
+names at them, so runs may overlap and readers of an earlier run keep their
+files. Streaming jobs use a fresh folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +25,21 @@ from paystar.operators.keys import account_keys
 from paystar.operators.quality import SEVERITY_ERROR, QualityGateError
 from paystar.plans.batch import ingest_landed_files, run_batch
 from paystar.plans.models import run_models, run_quality_checks
-from paystar.schemas import BATCH_NAMESPACE, FACT_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS
+from paystar.schemas import BATCH_NAMESPACE, FACT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS
 from paystar.session import output_path, read_stream_table, read_table, run_folder, table_path
 from paystar.streaming import topic
 from paystar.sources import layouts
-from paystar.sources.csv import csv_files_to_parquet, typed_lines
+from paystar.sources.csv import csv_files_to_parquet, parse_fields
 from paystar.sources.landed import archive_entries, csv_lines, plain_csv_lines
-from paystar.sources.tables import publish_view, register_external_parquet, staging_sql, store_table
+from paystar.sources.tables import (
+    files_as_table,
+    publish_stored_view,
+    publish_view,
+    register_external_parquet,
+    staging_sql,
+    store_table,
+    table_location,
+)
 
 # Default parameters of the ready-made jobs: the account looked up in both
 # histories, the time range read from the day layout, the day read from the
@@ -53,8 +64,20 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.build_fact(staged, warehouse.build_dimensions(staged))
 
 
+def _keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged rows that the fact holds, for reports that use names and no ids:
+    a join with the dimensions only drops rows with a NULL key."""
+    staged = _staged(spark, tables_dir)
+    return staged.dropna(subset=[key for key, _ in warehouse.DIMENSIONS.values()])
+
+
 def _out(spark: SparkSession, name: str) -> str:
-    return output_path(spark, BATCH_NAMESPACE, name)
+    """A new folder for one output of this run."""
+    return output_path(spark, BATCH_NAMESPACE, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def _raw_files(tables_dir: str) -> str:
+    return files_as_table(table_path(tables_dir, "raw_fraud"))
 
 
 def _fact_schema(df: DataFrame) -> T.StructType:
@@ -66,10 +89,8 @@ def _fact_schema(df: DataFrame) -> T.StructType:
 
 def staged_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging model, published as the view final_project_data.stg__fraud
-    over the raw table registered in place."""
-    raw_name = f"{BATCH_NAMESPACE}.raw_fraud"
-    register_external_parquet(spark, raw_name, table_path(tables_dir, "raw_fraud"))
-    return publish_view(spark, f"{BATCH_NAMESPACE}.stg__fraud", staging_sql(raw_name))
+    over the raw table's files in place."""
+    return publish_view(spark, f"{BATCH_NAMESPACE}.stg__fraud", staging_sql(_raw_files(tables_dir)))
 
 
 def renamed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,9 +138,8 @@ def account_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     key, id_col = warehouse.DIMENSIONS[name]
     dim = warehouse.build_dimension(_staged(spark, tables_dir), key, id_col)
-    frame = warehouse.dimension_frame(dim)
-    frame.createOrReplaceTempView(f"dim__{name}")
-    return spark.table(f"dim__{name}")
+    view = f"dim__{name}"
+    return publish_stored_view(warehouse.dimension_frame(dim), f"{BATCH_NAMESPACE}.{view}", _out(spark, view))
 
 
 def payment_type_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,7 +248,7 @@ def step_time_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 16 checks at 'warn' severity, written as final_project_data.check_report."""
     staged = _staged(spark, tables_dir)
-    return run_quality_checks(spark, staged, output_path(spark, BATCH_NAMESPACE), BATCH_NAMESPACE, "warn")
+    return run_quality_checks(spark, staged, _out(spark, "checks"), BATCH_NAMESPACE, "warn")
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,11 +257,9 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     When a check fails the model run stops before any warehouse output is
     written; the written report is returned either way.
     """
-    raw_name = f"{BATCH_NAMESPACE}.raw_fraud"
-    register_external_parquet(spark, raw_name, table_path(tables_dir, "raw_fraud"))
-    location = output_path(spark, BATCH_NAMESPACE)
+    location = _out(spark, "gated-models")
     try:
-        run_models(spark, raw_name, location, BATCH_NAMESPACE, severity=SEVERITY_ERROR)
+        run_models(spark, _raw_files(tables_dir), location, BATCH_NAMESPACE, severity=SEVERITY_ERROR)
     except QualityGateError:
         pass
     return spark.read.parquet(f"{location}/check_report")
@@ -252,10 +270,7 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model and check on the raw table; returns the stored fact."""
-    raw_name = f"{BATCH_NAMESPACE}.raw_fraud"
-    register_external_parquet(spark, raw_name, table_path(tables_dir, "raw_fraud"))
-    run = run_models(spark, raw_name, output_path(spark, BATCH_NAMESPACE), BATCH_NAMESPACE)
-    return run.fact
+    return run_models(spark, _raw_files(tables_dir), _out(spark, "models"), BATCH_NAMESPACE).fact
 
 
 def _layout(spark: SparkSession, tables_dir: str, name: str, granularity: str, cluster_by: str | None):
@@ -265,6 +280,23 @@ def _layout(spark: SparkSession, tables_dir: str, name: str, granularity: str, c
     return location, _fact_schema(fact)
 
 
+def _existing_layout(spark: SparkSession, tables_dir: str, name: str, granularity: str, cluster_by: str | None):
+    """The layout written earlier from the same raw files, else a new one.
+
+    The catalog remembers layouts by the raw files' paths, sizes and times, so
+    changed input never meets an old layout.
+    """
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = _raw(spark, tables_dir).select(file.alias("f")).distinct()
+    version = files.agg(F.sum(F.xxhash64("f").cast("decimal(38,0)")).alias("v")).first()["v"]
+    table = f"{BATCH_NAMESPACE}.{name}_{abs(int(version or 0)):x}"
+    if spark.catalog.tableExists(table):
+        return table_location(spark, table), _fact_schema(spark.table(table))
+    location, schema = _layout(spark, tables_dir, name, granularity, cluster_by)
+    register_external_parquet(spark, table, location)
+    return location, schema
+
+
 def day_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     location, schema = _layout(spark, tables_dir, "partitioned__dates", layouts.DAY, None)
     return layouts.read_layout(spark, location, schema, layouts.DAY).select(*FACT_COLUMNS)
@@ -283,14 +315,14 @@ def hour_layout_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFra
 def time_range_from_day_layout(
     spark: SparkSession, tables_dir: str, start: dt.datetime = RANGE_START, end: dt.datetime = RANGE_END
 ) -> DataFrame:
-    location, schema = _layout(spark, tables_dir, "partitioned__dates", layouts.DAY, None)
+    location, schema = _existing_layout(spark, tables_dir, "partitioned__dates", layouts.DAY, None)
     return layouts.read_time_range(spark, location, schema, layouts.DAY, start, end)
 
 
 def fraud_of_day_from_hour_layout(
     spark: SparkSession, tables_dir: str, day: dt.date = LABEL_DAY, label: str = "Fraud"
 ) -> DataFrame:
-    location, schema = _layout(spark, tables_dir, "clustered__fraud", layouts.HOUR, "is_fraud")
+    location, schema = _existing_layout(spark, tables_dir, "clustered__fraud", layouts.HOUR, "is_fraud")
     return layouts.read_day_label(spark, location, schema, day, "is_fraud", label)
 
 
@@ -310,7 +342,7 @@ def hourly_fraud_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_fraud_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.top_fraud_recipients(_fact(spark, tables_dir), 10)
+    return analytics.top_fraud_recipients(_keyed(spark, tables_dir), 10)
 
 
 def distinct_accounts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,7 +358,7 @@ def transfer_cashout_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fraud_ring_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return patterns.fraud_rings(_fact(spark, tables_dir))
+    return patterns.fraud_rings(_keyed(spark, tables_dir))
 
 
 # Messages ------------------------------------------------------------------------
@@ -387,19 +419,39 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = archive_entries(_files(spark, tables_dir))
+    """Lines of the archives' CSV files. Archives that cannot be read are listed,
+    with the reason, in the view final_project_data.refused_archives."""
+    location = _out(spark, "archive_lines")
+    archive_entries(_files(spark, tables_dir)).write.parquet(location)
+    publish_view(
+        spark,
+        f"{BATCH_NAMESPACE}.refused_archives",
+        f"SELECT path, error FROM {files_as_table(location)} WHERE error IS NOT NULL",
+    )
+    entries = spark.read.parquet(location)
     return entries.where(F.col("error").isNull()).select("path", "member", "line_no", "line")
 
 
+def _accepted_rows(spark: SparkSession, lines: DataFrame, keep: list[str], rejects: str) -> DataFrame:
+    """Parse the lines once; list the malformed ones, with line and reason, in
+    the view ``rejects`` and return the typed rows of the others."""
+    location = _out(spark, rejects)
+    parse_fields(lines.where(F.col("line_no") > 1), keep).write.parquet(location)
+    listed = f"SELECT {', '.join(keep)}, line AS text, reason FROM {files_as_table(location)} WHERE reason IS NOT NULL"
+    publish_view(spark, f"{BATCH_NAMESPACE}.{rejects}", listed)
+    return spark.read.parquet(location).where(F.col("reason").isNull()).select(*keep, *RAW_COLUMNS)
+
+
 def plain_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = plain_csv_lines(_files(spark, tables_dir))
-    accepted, _ = typed_lines(lines, ["path", "line_no"])
-    return accepted
+    """Typed rows of the plain CSV files; malformed lines are listed in
+    final_project_data.rejected_plain_lines."""
+    return _accepted_rows(spark, plain_csv_lines(_files(spark, tables_dir)), ["path", "line_no"], "rejected_plain_lines")
 
 
 def typed_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    accepted, _ = typed_lines(csv_lines(_files(spark, tables_dir)), ["source", "line_no"])
-    return accepted
+    """Typed rows of all CSV sources; malformed lines are listed in
+    final_project_data.rejected_lines."""
+    return _accepted_rows(spark, csv_lines(_files(spark, tables_dir)), ["source", "line_no"], "rejected_lines")
 
 
 def plain_csv_as_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,12 +463,12 @@ def plain_csv_as_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingested_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result = ingest_landed_files(spark, _files(spark, tables_dir), output_path(spark, "batch_ingest"))
+    result = ingest_landed_files(spark, _files(spark, tables_dir), _out(spark, "batch_ingest"))
     return result.raw
 
 
 def batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, models = run_batch(spark, _files(spark, tables_dir), output_path(spark, "batch_run"))
+    _, models = run_batch(spark, _files(spark, tables_dir), _out(spark, "batch_run"))
     return models.nested_sender
 
 
@@ -452,9 +504,9 @@ def distinct_delivered_messages(spark: SparkSession, tables_dir: str) -> DataFra
 
 def first_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _stream_run(spark, "dedup-transactions")
-    stream = topic.first_in_window(topic.messages_stream(spark, table_path(tables_dir, "fraud_messages")))
-    topic.run_available(topic.write_stream_to(stream, f"{run}/kept", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/kept")
+    stream = topic.identified_transactions(topic.messages_stream(spark, table_path(tables_dir, "fraud_messages")))
+    topic.run_available(topic.write_stream_to(stream, f"{run}/seen", f"{run}/checkpoint"))
+    return topic.first_in_window(spark.read.parquet(f"{run}/seen"))
 
 
 def hourly_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ Order and storage follow the warehouse's design:
    continues whatever they find, and the checks run alongside the steps
    below; at 'error' severity they run first and any failure stops the run
    before any warehouse output is written or replaced.
-3. Three dimensions with dense ids, published as views over checkpointed keys.
+3. Three dimensions with dense ids, stored, with catalog views over them.
 4. ``fact__tables``, stored: the marts below read the stored fact, so the
    fraud-label filters reach its Parquet files.
 5. ``nested__sender`` and ``nested__recipient``, stored.
@@ -36,7 +36,7 @@ from paystar.operators.quality import (
 from paystar.operators.warehouse import StarDimensions, build_dimensions, build_fact, dimension_frame
 from paystar.schemas import BATCH_NAMESPACE
 from paystar.sources.layouts import DAY, HOUR, write_layout
-from paystar.sources.tables import publish_frame, publish_view, staging_sql, store_table
+from paystar.sources.tables import publish_stored_view, publish_view, staging_sql, store_table
 
 LAYOUTS: dict[str, tuple[str, str | None]] = {
     "partitioned__dates": (DAY, None),
@@ -76,8 +76,10 @@ def run_models(
     severity: str = SEVERITY_WARN,
     layouts: bool = True,
 ) -> ModelRun:
-    """Build every model from the catalog table ``raw_table``; outputs go under
-    ``location`` and are registered in ``namespace``. Reruns replace them."""
+    """Build every model from ``raw_table`` (a catalog table, or files named by
+    ``files_as_table``); outputs go under ``location`` and are registered in
+    ``namespace``. Runs with the same location replace each other's outputs;
+    give runs that may overlap locations of their own."""
     staging = publish_view(spark, f"{namespace}.stg__fraud", staging_sql(raw_table))
     if severity == SEVERITY_ERROR:
         # The gate: nothing below runs unless every check passes.
@@ -100,9 +102,9 @@ def _build_warehouse(
     layouts: bool,
 ) -> ModelRun:
     dims = build_dimensions(staging)
-    publish_frame(dimension_frame(dims.payment_type), "dim__payment_type")
-    publish_frame(dimension_frame(dims.sender), "dim__sender")
-    publish_frame(dimension_frame(dims.recipient), "dim__recipient")
+    for dim in (dims.payment_type, dims.sender, dims.recipient):
+        view = f"dim__{dim.id_col.removeprefix('id_')}"
+        publish_stored_view(dimension_frame(dim), f"{namespace}.{view}", f"{location}/{view}")
 
     fact = store_table(build_fact(staging, dims), f"{namespace}.fact__tables", f"{location}/fact__tables")
 

@@ -79,7 +79,6 @@ NOT_FRAUD_LABEL = "Not Fraud"
 FRAUD_LABELS: tuple[str, ...] = (FRAUD_LABEL, NOT_FRAUD_LABEL)
 
 # Text form of a transaction time in CSV files, messages and the landing table.
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Namespaces of the batch warehouse and of the stream landing table.
 BATCH_NAMESPACE = "final_project_data"

@@ -1,7 +1,7 @@
 """CSV lines to typed transactions, by field position.
 
-Fields are split per RFC 4180 with a regular expression that only splits on
-commas outside double quotes; a quoted field loses its outer quotes and its
+Fields are split per RFC 4180 at commas outside double quotes, in one pass over
+the line whatever its length; a quoted field loses its outer quotes and its
 doubled quotes are undone. An empty field or exactly ``\\N`` is NULL. Each
 field then converts by the type of its position (see
 ``paystar.functions.parsing``). A line with other than 13 fields, a badly
@@ -18,18 +18,35 @@ from pyspark.sql import types as T
 from paystar.functions.parsing import parse_bigint, parse_double, parse_timestamp_ntz
 from paystar.schemas import RAW_COLUMNS, RAW_FIELDS
 
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-QUOTED_FIELD = r'^"((?:[^"]|"")*)"$'
+# A noncharacter, which valid text never holds, marks the commas between fields.
+FIELD_MARK = "\uffff"
 NULL_TOKEN = "\\N"
 
 
+def _split_fields(line: Column) -> Column:
+    """Fields with their quotes: between quotes lie the pieces at odd places of
+    the line cut at every quote, and only commas in the others separate."""
+    pieces = F.transform(
+        F.split(line, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", FIELD_MARK)).otherwise(piece)
+    )
+    return F.when(line.contains('"'), F.split(F.array_join(pieces, '"'), FIELD_MARK, -1)).otherwise(F.split(line, ",", -1))
+
+
+def _inner(field: Column) -> Column:
+    return F.substring(field, F.lit(2), F.length(field) - 2)
+
+
+def _is_quoted(field: Column) -> Column:
+    inside = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    return inside & ~F.replace(_inner(field), F.lit('""'), F.lit("")).contains('"')
+
+
 def _unquote(field: Column) -> Column:
-    quoted = field.rlike(QUOTED_FIELD)
-    return F.when(quoted, F.regexp_replace(F.regexp_extract(field, QUOTED_FIELD, 1), '""', '"')).otherwise(field)
+    return F.when(_is_quoted(field), F.replace(_inner(field), F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _well_formed(field: Column) -> Column:
-    return field.rlike(QUOTED_FIELD) | ~field.contains('"')
+    return ~field.contains('"') | _is_quoted(field)
 
 
 def _convert(text: Column, dtype: T.DataType) -> Column:
@@ -49,7 +66,8 @@ def parse_fields(lines: DataFrame, keep: list[str], line_col: str = "line") -> D
     higher-order functions, which keeps the generated code small; the typed
     conversions then read fields by position.
     """
-    fields = F.split(F.col(line_col), FIELD_SEPARATOR, -1)
+    lines = lines.select(*keep, line_col, _split_fields(F.col(line_col)).alias("_fields"))
+    fields = F.col("_fields")
     texts = F.transform(
         fields, lambda f: F.when((_unquote(f) != F.lit("")) & (_unquote(f) != F.lit(NULL_TOKEN)), _unquote(f))
     )
@@ -98,8 +116,8 @@ def require_csv_path(path: str) -> str:
 
 
 def read_csv_inferred(spark: SparkSession, path: str | list[str], null_value: str = NULL_TOKEN) -> DataFrame:
-    """Read CSV with a header and types inferred from the values, refusing
-    paths that do not end in '.csv'.
+    """Read CSV with a header and types inferred from the values, numbers in
+    64 bits, refusing paths that do not end in '.csv'.
 
     Inference costs an extra pass over the data, so prefer an explicit
     schema (``typed_lines``) for large inputs.
@@ -107,7 +125,7 @@ def read_csv_inferred(spark: SparkSession, path: str | list[str], null_value: st
     paths = [path] if isinstance(path, str) else list(path)
     for p in paths:
         require_csv_path(p)
-    return (
+    read = (
         spark.read.option("header", "true")
         .option("inferSchema", "true")
         .option("nullValue", null_value)
@@ -116,6 +134,8 @@ def read_csv_inferred(spark: SparkSession, path: str | list[str], null_value: st
         .option("preferDate", "false")
         .csv(paths)
     )
+    wide = {"int": "bigint", "float": "double"}
+    return read.select(*[F.col(f"`{name}`").cast(wide.get(kind, kind)).alias(name) for name, kind in read.dtypes])
 
 
 def csv_files_to_parquet(files: DataFrame, location: str) -> None:

@@ -121,7 +121,8 @@ def file_entries(files: DataFrame) -> DataFrame:
     one row per line of a plain file (member NULL) or of each '.csv' archive
     member, or one row with ``error`` set for an archive that cannot be read."""
     wanted = files.where(F.col("path").endswith(ARCHIVE_SUFFIX) | F.col("path").endswith(CSV_SUFFIX))
-    return wanted.select("path", "content").mapInArrow(_files_to_lines, ARCHIVE_LINE_SCHEMA)
+    spread = wanted.select("path", "content").repartition(F.col("path"))  # a listing of few large files is one partition
+    return spread.mapInArrow(_files_to_lines, ARCHIVE_LINE_SCHEMA)
 
 
 def archive_entries(files: DataFrame) -> DataFrame:
@@ -150,11 +151,8 @@ def csv_lines(files: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     (source, line_no, line), ``source`` being the path, with '!' and the member
     name appended for archive members."""
     entries = file_entries(files) if entries is None else entries
-    plain = plain_csv_lines(files, entries).select(F.col("path").alias("source"), "line_no", "line")
-    members = archive_lines(files, entries).select(
-        F.concat(F.col("path"), F.lit("!"), F.col("member")).alias("source"), "line_no", "line"
-    )
-    return plain.unionByName(members)
+    source = F.concat("path", F.coalesce(F.concat(F.lit("!"), F.col("member")), F.lit("")))
+    return entries.where(F.col("error").isNull()).select(source.alias("source"), "line_no", "line")
 
 
 def refused_files(files: DataFrame, entries: DataFrame | None = None) -> DataFrame:

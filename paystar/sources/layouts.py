@@ -3,9 +3,9 @@
 The layout adds ``txn_date`` (and ``txn_hour``) partition columns derived from
 the time column and writes one folder per day (or day and hour), plus the
 default folder for NULL times. Rows are range-partitioned on the partition
-columns and the clustering column before the write, so a busy day is split
-over several tasks instead of landing in one, and each task's output is
-sorted: every file holds one contiguous run per clustering value, which
+columns, the clustering column, the time and a hash of the row before the write,
+so a busy day, hour or label is split over as many tasks as its size asks for,
+and each task's output is sorted: every file holds one contiguous run per clustering value, which
 Parquet min/max statistics then skip.
 
 Reads filter on the partition columns (pruned from the file listing) and on
@@ -51,7 +51,7 @@ def write_layout(
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (
         with_time_partitions(df, time_col, granularity)
-        .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
+        .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in [*order, time_col]], F.xxhash64(*df.columns))
         .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
     )
     (

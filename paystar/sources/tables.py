@@ -54,28 +54,33 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 
 def store_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Store ``df`` as a table by full rebuild: earlier contents are replaced."""
-    spark = df.sparkSession
-    namespace, _, _ = name.rpartition(".")
-    if namespace:
-        ensure_namespace(spark, namespace)
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    """Store ``df`` in full at ``location`` and then point the table ``name`` at it.
+
+    The result reads the files just written, whatever the name points at later,
+    so runs with locations of their own do not disturb each other.
+    """
+    df.write.mode("overwrite").partitionBy(*partition_by or ()).parquet(location)
+    register_external_parquet(df.sparkSession, name, location)
+    return df.sparkSession.read.parquet(location)
+
+
+def files_as_table(location: str) -> str:
+    """SQL name of the Parquet files at ``location``, for views that must keep
+    reading them whatever the catalog's table names point at."""
+    return f"parquet.`{location}`"
 
 
 def staging_sql(source_table: str) -> str:
-    """SQL text of the staging model over a raw table, for publishing as a view."""
+    """SQL text of the staging model over a raw table (a catalog name, or
+    ``files_as_table``), for publishing as a view."""
     cols = []
     for staged, raw in STAGED_FROM_RAW:
         if staged in ("is_fraud", "is_flagged_fraud"):
             cols.append(f"CASE `{raw}` WHEN 0 THEN 'Not Fraud' WHEN 1 THEN 'Fraud' END AS `{staged}`")
         else:
             cols.append(f"`{raw}` AS `{staged}`")
-    return f"SELECT {', '.join(cols)} FROM {_quote(source_table)}"
+    source = source_table if "`" in source_table else _quote(source_table)
+    return f"SELECT {', '.join(cols)} FROM {source}"
 
 
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
@@ -85,18 +90,20 @@ def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     if namespace:
         ensure_namespace(spark, namespace)
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {sql}")
-    return spark.table(name)
+    return spark.sql(sql)
 
 
-def publish_frame(df: DataFrame, name: str) -> DataFrame:
-    """Publish a computed DataFrame under a session view name."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish_stored_view(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Store ``df`` at ``location`` and publish the catalog view ``name`` over it,
+    which later sessions can read."""
+    df.write.mode("overwrite").parquet(location)
+    return publish_view(df.sparkSession, name, f"SELECT * FROM {files_as_table(location)}")
 
 
 def ensure_typed_table(spark: SparkSession, name: str, schema: T.StructType, location: str) -> DataFrame:
     """Create an append-only Parquet table with ``schema`` if it is absent;
-    an existing table and its rows are kept.
+    an existing table and its rows are kept, and another ``location`` for it is
+    refused with an error.
 
     Files are looked up recursively, so each appended batch can live in its own
     sub-folder and be rewritten whole if its write is repeated.
@@ -107,7 +114,7 @@ def ensure_typed_table(spark: SparkSession, name: str, schema: T.StructType, loc
     if spark.catalog.tableExists(name):
         current = table_location(spark, name)
         if current is not None and current.rstrip("/") != _qualified(spark, location).rstrip("/"):
-            spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+            raise ValueError(f"table {name} holds rows at {current}, not at {location}")
     else:
         spark.sql(
             f"CREATE TABLE {_quote(name)} ({_ddl(schema)}) USING parquet "

@@ -165,3 +165,104 @@ def test_day_read_from_hourly_layout_prunes_partitions(spark, data_dir):
     plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(txn_date" in plan and "= 2025-03-15)" in plan
     assert "EqualTo(is_fraud,Fraud)" in plan
+
+
+def test_busy_day_is_written_by_many_tasks(spark, data_dir, tmp_path):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/raw_fraud.parquet")
+    one_day = staging.stage(raw).withColumn("date_transaction", F.lit("2025-03-10 10:00:00").cast("timestamp_ntz"))
+    layouts.write_layout(one_day, str(tmp_path / "day"), cluster_by="is_fraud", ranges=8)
+    files = [f for _, _, fs in os.walk(tmp_path / "day") for f in fs if f.endswith(".parquet")]
+    assert len(files) >= 6
+
+
+def test_typed_table_keeps_its_rows_and_place(spark, tmp_path):
+    from paystar.schemas import LANDING_SCHEMA
+    from paystar.sources.tables import append_rows, ensure_typed_table
+
+    place = str(tmp_path / "landing")
+    ensure_typed_table(spark, "typed_table_test.landing", LANDING_SCHEMA, place)
+    append_rows(spark.createDataFrame([(1,) + (None,) * 12], LANDING_SCHEMA), "typed_table_test.landing")
+    assert ensure_typed_table(spark, "typed_table_test.landing", LANDING_SCHEMA, place).count() == 1
+    with pytest.raises(ValueError):
+        ensure_typed_table(spark, "typed_table_test.landing", LANDING_SCHEMA, str(tmp_path / "elsewhere"))
+    assert spark.table("typed_table_test.landing").count() == 1
+
+
+def test_overlapping_runs_keep_their_outputs(spark, data_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    tables = f"{data_dir}/sf0.001"
+    runs = [jobs.all_models, jobs.hour_layout_by_label, jobs.fraud_of_day_from_hour_layout, jobs.stored_fact]
+    with ThreadPoolExecutor(len(runs)) as pool:
+        whole, layout, _, fact = [f.result() for f in [pool.submit(run, spark, tables) for run in runs]]
+    rows = normalized_rows(fact.collect())
+    assert normalized_rows(whole.collect()) == rows and normalized_rows(layout.collect()) == rows
+
+
+def test_stored_fact_joins_the_stored_dimension(spark, data_dir):
+    jobs.all_models(spark, f"{data_dir}/sf0.001")
+    other = spark.newSession()  # catalog views outlive the session that made them
+    types = {r.id_payment_type: r.payment_type for r in other.table("final_project_data.dim__payment_type").collect()}
+    used = {r[0] for r in other.table("final_project_data.fact__tables").select("id_payment_type").distinct().collect()}
+    assert used <= set(types) and "TRANSFER" in types.values()
+
+
+def test_sorted_jobs_keep_their_order(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    times = [r.date_transaction for r in jobs.transactions_in_time_order(spark, tables).select("date_transaction").collect()]
+    known = [t for t in times if t is not None]
+    assert known == sorted(known) and len(known) > 100
+    names = [r.name_sender for r in jobs.sender_history_by_name(spark, tables).select("name_sender").collect()]
+    assert names == sorted(names, key=lambda n: n.encode()) and len(names) > 10
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_results_do_not_depend_on_the_session_zone(spark, data_dir, zone):
+    tables = f"{data_dir}/odd"
+    names = [jobs.transaction_messages, jobs.step_time_audit, jobs.transfer_cashout_chains]
+    before = [normalized_rows(job(spark, tables).collect()) for job in names]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        after = [normalized_rows(job(spark, tables).collect()) for job in names]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+
+
+def test_landed_csv_jobs_row_by_row(spark, data_dir):
+    """Every landed line is either a typed row or listed with a reason."""
+    import io
+    import zipfile
+
+    tables, lines, refused = f"{data_dir}/sf0.001", {}, set()
+    for f in spark.read.parquet(f"{tables}/landed_files.parquet").collect():
+        members = {f.path: bytes(f.content)} if f.path.endswith(".csv") else {}
+        if f.path.endswith(".zip"):
+            try:
+                archive = zipfile.ZipFile(io.BytesIO(f.content))
+                members = {f"{f.path}!{m}": archive.read(m) for m in archive.namelist() if m.endswith(".csv")}
+            except zipfile.BadZipFile:
+                refused.add(f.path)
+        for source, data in members.items():
+            text = data.decode("utf-8", "replace").removeprefix("﻿").replace("\r\n", "\n").removesuffix("\n")
+            lines |= {(source, n): line for n, line in enumerate(text.split("\n"), 1)}
+    archived = {(f"{r.path}!{r.member}", r.line_no): r.line for r in jobs.archive_csv_lines(spark, tables).collect()}
+    assert archived == {k: v for k, v in lines.items() if "!" in k[0]}
+    assert {r.path for r in spark.table("final_project_data.refused_archives").collect()} == refused
+    typed = {(r.source, r.line_no) for r in jobs.typed_csv_rows(spark, tables).collect()}
+    listed = {(r.source, r.line_no): r.text for r in spark.table("final_project_data.rejected_lines").collect()}
+    assert not typed & set(listed) and typed | set(listed) == {k for k in lines if k[1] > 1}
+    assert all(lines[k] == text for k, text in listed.items())
+    plain = {(r.path, r.line_no) for r in jobs.plain_csv_rows(spark, tables).collect()}
+    assert plain == {k for k in typed if "!" not in k[0]}
+    assert jobs.plain_csv_as_parquet(spark, tables).count() == len(plain)
+    assert jobs.ingested_raw_table(spark, tables).count() == len(typed)
+
+
+def test_very_long_quoted_field_is_parsed(spark):
+    from paystar.sources.csv import typed_lines
+
+    name = 'x,""' * 30_000
+    line = f'1,1,TRANSFER,10.0,"{name}",10.0,0.0,C2,0.0,10.0,1,0,2025-03-01 00:10:00'
+    accepted, _ = typed_lines(spark.createDataFrame([(2, line)], "line_no bigint, line string"), ["line_no"])
+    assert accepted.first().nameOrig == name.replace('""', '"')

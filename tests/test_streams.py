@@ -145,3 +145,33 @@ def test_ingest_survives_a_failed_batch(spark, data_dir, tmp_path):
     rejected = spark.read.option("recursiveFileLookup", "true").parquet(rejects)
     messages = spark.read.parquet(f"{tables}/fraud_messages.parquet")
     assert rejected.count() == messages.count() - good.count()
+
+
+def test_late_messages_and_restarts_change_no_stream_result(spark, data_dir, tmp_path):
+    """The topic in four files, latest first, against the whole topic at once."""
+    from compare import normalized_rows
+    from paystar.schemas import LANDING_SCHEMA
+    from paystar.sources.tables import read_typed_folder
+    from paystar.streaming import topic
+
+    tables = f"{data_dir}/odd"
+    messages = spark.read.parquet(f"{tables}/fraud_messages.parquet")
+    rows = messages.orderBy("publish_time").collect()
+    folder, size = str(tmp_path / "topic"), -(-len(rows) // 4)
+    for part in (3, 1, 2, 0):
+        piece = spark.createDataFrame(rows[part * size : (part + 1) * size], messages.schema)
+        piece.coalesce(1).write.mode("append").parquet(folder)
+        for name, change in (("distinct", topic.distinct_messages), ("seen", topic.identified_transactions)):
+            stream = change(topic.messages_stream(spark, folder, 1))
+            topic.run_available(topic.write_stream_to(stream, str(tmp_path / name), str(tmp_path / f"{name}-checkpoint")))
+    distinct = spark.read.parquet(str(tmp_path / "distinct"))
+    assert normalized_rows(distinct.collect()) == normalized_rows(messages.distinct().collect())
+    kept = topic.first_in_window(spark.read.parquet(str(tmp_path / "seen")))
+    assert normalized_rows(kept.collect()) == normalized_rows(jobs.first_transaction_messages(spark, tables).collect())
+
+    # Two ingests with checkpoints of their own both keep their rows; a restart adds none.
+    landing, good = str(tmp_path / "landing"), _good_messages(spark, tables).count()
+    for checkpoint, expected in (("a", good), ("b", 2 * good), ("b", 2 * good)):
+        stream = topic.messages_stream(spark, folder)
+        topic.run_available(topic.ingest_messages(stream, landing, str(tmp_path / "rejects"), str(tmp_path / checkpoint)))
+        assert read_typed_folder(spark, landing, LANDING_SCHEMA).count() == expected
