@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from paystar.functions.labels import decode_label
 from paystar.functions.messages import decode_messages, message_object, utf8_bytes, utf8_text
-from paystar.operators import analytics, marts, patterns, quality, serving, staging, warehouse
+from paystar.operators import analytics, marts, patterns, quality, reconciliation, serving, staging, velocity, warehouse
 from paystar.operators.keys import account_keys
 from paystar.operators.quality import SEVERITY_ERROR, QualityGateError
 from paystar.plans.batch import ingest_landed_files, run_batch
@@ -29,7 +29,7 @@ from paystar.schemas import BATCH_NAMESPACE, FACT_COLUMNS, RAW_COLUMNS, RAW_SCHE
 from paystar.session import output_path, read_stream_table, read_table, run_folder, table_path
 from paystar.streaming import topic
 from paystar.sources import layouts
-from paystar.sources.csv import csv_files_to_parquet, parse_fields
+from paystar.sources.csv import csv_files_to_parquet, infer_column_types, parse_fields
 from paystar.sources.landed import archive_entries, csv_lines, plain_csv_lines
 from paystar.sources.tables import (
     files_as_table,
@@ -357,6 +357,11 @@ def transfer_cashout_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.transfer_cashout_chains(_raw(spark, tables_dir))
 
 
+def recent_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction with its accounts' activity in the 24 hours before it."""
+    return velocity.transaction_velocity(_staged(spark, tables_dir))
+
+
 def fraud_ring_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.fraud_rings(_keyed(spark, tables_dir))
 
@@ -396,6 +401,11 @@ def batch_and_stream_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.serving_view(_raw(spark, tables_dir), read_table(spark, tables_dir, "fraud_online_stream"))
 
 
+def streamed_against_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which streamed transactions the batch export lacks, and which fields disagree."""
+    return reconciliation.compare_with_batch(read_table(spark, tables_dir, "fraud_messages"), _raw(spark, tables_dir))
+
+
 # Tables and views ---------------------------------------------------------------
 
 
@@ -454,6 +464,11 @@ def typed_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _accepted_rows(spark, csv_lines(_files(spark, tables_dir)), ["source", "line_no"], "rejected_lines")
 
 
+def landed_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Types that the columns of every landed CSV really hold, beside the declared ones."""
+    return infer_column_types(csv_lines(_files(spark, tables_dir)))
+
+
 def plain_csv_as_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed '.csv' files rewritten as Parquet (replacing earlier output)."""
     files = _files(spark, tables_dir).where(F.col("path").endswith(".csv"))

@@ -95,6 +95,37 @@ def parse_fields(lines: DataFrame, keep: list[str], line_col: str = "line") -> D
     return split.select(*keep, line_col, reason.alias("reason"), *values)
 
 
+def infer_column_types(lines: DataFrame) -> DataFrame:
+    """What each column of each CSV source holds, by all its values, beside the
+    type declared for its position.
+
+    ``lines`` has source, line_no (1 is the header) and line. Lines whose number of
+    fields differs from the header's are skipped; empty fields and \\N are NULL.
+    """
+    split = lines.select("source", "line_no", F.transform(_split_fields(F.col("line")), _unquote).alias("_fields"))
+    headers = split.where(F.col("line_no") == 1).select("source", F.col("_fields").alias("_header"))
+    data = split.where(F.col("line_no") > 1).join(headers, "source").where(F.size("_fields") == F.size("_header"))
+    values = data.select("source", F.posexplode("_fields").alias("_at", "value"))
+    values = values.where(~F.col("value").isin("", NULL_TOKEN))
+    fits = {kind.simpleString(): _convert(F.col("value"), kind).isNotNull() for kind in (T.LongType(), T.DoubleType(), T.TimestampNTZType())}
+    counts = values.groupBy("source", "_at").agg(
+        F.count(F.lit(1)).alias("filled"), *[F.count_if(ok).alias(f"_{kind}") for kind, ok in fits.items()]
+    )
+    columns = headers.select("source", F.posexplode("_header").alias("_at", "column")).join(counts, ["source", "_at"], "left")
+    filled = F.coalesce("filled", F.lit(0))
+    inferred = F.when(filled == 0, F.lit(None).cast("string"))
+    for kind in fits:
+        inferred = inferred.when(F.col(f"_{kind}") == filled, F.lit(kind))
+    declared = F.try_element_at(F.array(*[F.lit(kind.simpleString()) for _, kind in RAW_FIELDS]), F.col("_at") + 1)
+    misfits = F.when(declared == "string", F.lit(0))
+    for kind in fits:
+        misfits = misfits.when(declared == kind, filled - F.coalesce(f"_{kind}", F.lit(0)))
+    return columns.select(
+        "source", (F.col("_at") + 1).alias("position"), "column", declared.alias("declared_type"),
+        inferred.otherwise("string").alias("inferred_type"), filled.alias("filled"), misfits.cast("bigint").alias("misfits"),
+    )
+
+
 def typed_lines(lines: DataFrame, keep: list[str], skip_header: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split data lines into (accepted rows, rejected lines).
 
