@@ -55,6 +55,11 @@ def read_history(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location).drop("bucket")
 
 
+def read_buckets(spark: SparkSession, location: str, buckets: list[int]) -> DataFrame:
+    """The mart's rows in some buckets; the others' files are not opened."""
+    return spark.read.parquet(location).where(F.col("bucket").isin(buckets))
+
+
 def write_dimension(dim: DataFrame, location: str) -> None:
     """Store a dimension (id, key) as the base partition of a growing table."""
     dim.withColumn(BATCH_COLUMN, F.lit(BASE_BATCH)).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(
@@ -102,16 +107,15 @@ def merge_batch(
     rc = _ids_for(fraud, recipients, "name_recipient", "id_recipient", batch_id)
     fields = history_fields("sender")
     tuples = (
-        fraud.join(F.broadcast(pt), "payment_type")
+        fraud.join(pt, "payment_type")
         .join(rc, "name_recipient")
         .select("name_sender", *fields)
         .distinct()
         .withColumn("bucket", bucket_of("name_sender", buckets))
     )
     tuples = materialize(tuples)
-    touched = tuples.select("bucket").distinct()
-    current = spark.read.parquet(mart).join(F.broadcast(touched), "bucket", "left_semi")
-    before = unnest(current, "name_sender", fields).drop("position")
+    touched = [r.bucket for r in tuples.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
+    before = unnest(read_buckets(spark, mart, touched), "name_sender", fields).drop("position")
     merged = nest(before.unionByName(tuples.drop("bucket")).distinct(), "name_sender", fields)
     merged = materialize(merged.withColumn("bucket", bucket_of("name_sender", buckets)))
     (

@@ -175,3 +175,25 @@ def test_late_messages_and_restarts_change_no_stream_result(spark, data_dir, tmp
         stream = topic.messages_stream(spark, folder)
         topic.run_available(topic.ingest_messages(stream, landing, str(tmp_path / "rejects"), str(tmp_path / checkpoint)))
         assert read_typed_folder(spark, landing, LANDING_SCHEMA).count() == expected
+
+
+def test_only_touched_buckets_of_the_history_are_read_and_rewritten(spark, data_dir, tmp_path):
+    import os
+
+    from paystar.operators import marts, staging, warehouse
+    from paystar.streaming import history
+
+    staged = staging.stage(spark.read.parquet(f"{data_dir}/sf0.001/raw_fraud.parquet"))
+    dims = warehouse.build_dimensions(staged)
+    mart, types, names = (str(tmp_path / n) for n in ("mart", "types", "names"))
+    history.write_bucketed_history(marts.fraud_history(warehouse.build_fact(staged, dims), "sender"), mart)
+    history.write_dimension(warehouse.dimension_frame(dims.payment_type), types)
+    history.write_dimension(warehouse.dimension_frame(dims.recipient), names)
+    plan = history.read_buckets(spark, mart, [3, 5])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [bucket" in plan
+
+    files = {b: set(os.listdir(f"{mart}/{b}")) for b in os.listdir(mart) if b.startswith("bucket=")}
+    one = staging.fraud_rows(staged).dropna(subset=["name_sender", "name_recipient", "payment_type"]).limit(1)
+    history.merge_batch(one, mart, types, names, 0)
+    changed = [b for b in files if set(os.listdir(f"{mart}/{b}")) != files[b]]
+    assert len(changed) == 1
