@@ -39,7 +39,7 @@ RULES = (
     Rule("word_length", "mean_word_chars", low=2.0, high=12.0),
     Rule("symbols", "symbols_per_word", high=0.1),
     Rule("stop_words", "stop_word_share", low=0.05),
-    Rule("repeated_lines", "repeated_line_share", high=0.3),
+    Rule("repeated_lines", "repeated_line_share", high=0.5),
 )
 
 
