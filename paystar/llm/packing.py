@@ -27,8 +27,9 @@ CAPACITY = 4096
 # Costs of a cut in padded tokens: at a sentence end, and inside a sentence.
 SENTENCE_CUT = 4
 INNER_CUT = 64
-# Tokens laid end to end before cuts are chosen; bounds a task's memory.
-STREAM_TOKENS = 2_000_000
+# Text bytes encoded and tokens laid end to end at once; they bound a task's memory.
+SLICE_BYTES = 4 << 20
+STREAM_TOKENS = 500_000
 
 
 def sentence_end_ids(tokenizer) -> np.ndarray:
@@ -154,7 +155,7 @@ def pack_documents(
             return batch
 
         for batch in batches:
-            for start, stop in slices_by_bytes(batch.column(1)):
+            for start, stop in slices_by_bytes(batch.column(1), SLICE_BYTES):
                 ids, lengths = encoder.encode_closed(batch.column(1)[start:stop], end_id)
                 held.append((ids, lengths, batch.column(0)[start:stop]))
                 size += len(ids)
