@@ -7,9 +7,12 @@ with a chance equal to their weighted Jaccard similarity; groups of samples
 (bands) select candidates, whose similarity is then computed from the texts.
 
 Documents with the same words are one text from the start. In every band, the
-texts of a bucket are compared with its most central text (the one that meets
-most others in all bands) and with its smallest id, never pair by pair, so the
-work grows with the number of texts even where one group holds most of them.
+texts of a bucket are first compared with its most central text (the one that
+meets most others in all bands) and with its smallest id. That links large
+groups of copies without comparing them pair by pair. All other texts that
+share a bucket and are not linked yet, such as letters written from one
+template, are then compared with each other: first by sketches of 512 bits,
+and by their texts where the sketches leave it open that they are similar.
 """
 
 from __future__ import annotations
@@ -32,6 +35,13 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # 16 bands of 4 samples miss a pair of similarity 0.8 once in 4,600 times.
 BANDS, BAND_SAMPLES = 16, 4
+# One bit from each of so many further samples, kept in 64-bit words. Two texts
+# differ in half of the bits whose samples they do not share; a similar pair
+# exceeds its expected number of different bits by DEVIATIONS once in 20,000 times.
+SKETCH_WORDS = 8
+DEVIATIONS = 4.2
+# Texts of a bucket that one task compares with the whole bucket.
+CELL_TEXTS = 1000
 # Words in fewer than one in RARE documents weigh most; so at most RARE times
 # the mean number of distinct words per document have a weight to look up.
 RARE = 1000
@@ -97,13 +107,13 @@ def shingle_sets(texts: pa.Array, weights: dict[str, float]) -> tuple[np.ndarray
     return np.searchsorted(text[new], np.arange(len(texts) + 1)), mixed[new], times * (1 + rare[new]), digests
 
 
-def band_keys(first: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One row of BANDS keys per text that has shingles."""
+def draw_samples(first: np.ndarray, hashes: np.ndarray, weights: np.ndarray, numbers: range) -> Iterator[np.ndarray]:
+    """For every sample number, 32 bits that name the shingle and weight drawn
+    from each text that has shingles."""
     gamma, log_gamma, uniform = _draws()
     starts = first[:-1][np.diff(first) > 0]
     log_weight = np.log(weights).astype(np.float32)
-    keys = np.zeros((len(starts), BANDS), np.uint64)
-    for sample in range(BANDS * BAND_SAMPLES):
+    for sample in numbers:
         x = (hashes + np.uint64((sample + 1) * 0xA24BAED4963EE407 % (1 << 64))) * np.uint64(0x9FB21C651E98DF25)
         x ^= x >> np.uint64(32)
         x *= np.uint64(0xD6E8FEB86659FD93)
@@ -114,13 +124,31 @@ def band_keys(first: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.
         bits = cost.view(np.int32)
         ordered = (bits ^ ((bits >> 31) & np.int32(0x7FFFFFFF))).astype(np.int64) + (1 << 31)
         identity = (hashes ^ (t.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))) & np.uint64(0xFFFFFFFF)
-        chosen = np.minimum.reduceat((ordered.astype(np.uint64) << np.uint64(32)) | identity, starts) & np.uint64(0xFFFFFFFF)
+        yield np.minimum.reduceat((ordered.astype(np.uint64) << np.uint64(32)) | identity, starts) & np.uint64(0xFFFFFFFF)
+
+
+def band_keys(first: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One row of BANDS keys per text that has shingles."""
+    keys = np.zeros((np.count_nonzero(np.diff(first)), BANDS), np.uint64)
+    for sample, chosen in enumerate(draw_samples(first, hashes, weights, range(BANDS * BAND_SAMPLES))):
         band = sample // BAND_SAMPLES
         keys[:, band] = (keys[:, band] ^ chosen) * np.uint64(0x9E3779B97F4A7C15)
         keys[:, band] ^= keys[:, band] >> np.uint64(31)
     return keys + np.arange(BANDS, dtype=np.uint64)
 
 
+def sketches(first: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One row of SKETCH_WORDS 64-bit words per text that has shingles."""
+    words = np.zeros((np.count_nonzero(np.diff(first)), SKETCH_WORDS), np.uint64)
+    after_bands = BANDS * BAND_SAMPLES
+    numbers = range(after_bands, after_bands + 64 * SKETCH_WORDS)
+    for i, chosen in enumerate(draw_samples(first, hashes, weights, numbers)):
+        mixed = (chosen + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % (1 << 64))) * np.uint64(0xD6E8FEB86659FD93)
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9FB21C651E98DF25)
+        words[:, i // 64] |= (mixed >> np.uint64(63)) << np.uint64(i % 64)
+    return words
+
+
 def _signatures(texts: DataFrame, weights) -> DataFrame:
     """(doc, words digest, band keys); texts without words have no bands."""
 
@@ -139,6 +167,56 @@ def _signatures(texts: DataFrame, weights) -> DataFrame:
     return texts.mapInArrow(sign, "doc bigint, digest binary, bands array<bigint>")
 
 
+def _sketched(texts: DataFrame, weights) -> DataFrame:
+    """(doc, s0, s1, ...) for texts that have words."""
+    names = [f"s{i}" for i in range(SKETCH_WORDS)]
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slices_by_bytes(batch.column(1), 4 << 20):
+                first, hashes, weight, _ = shingle_sets(batch.column(1)[start:stop], weights.value)
+                filled = np.diff(first) > 0
+                if filled.any():
+                    words = sketches(first, hashes, weight).view(np.int64)
+                    docs = batch.column(0)[start:stop].filter(pa.array(filled))
+                    yield pa.RecordBatch.from_arrays([docs, *map(pa.array, words.T.copy())], ["doc", *names])
+
+    return texts.mapInArrow(sketch, ", ".join(["doc bigint", *(f"{name} bigint" for name in names)]))
+
+
+def _unlinked(buckets: DataFrame, linked: DataFrame) -> DataFrame:
+    """(band, doc, part, n) of the texts that share a bucket of n with a text of
+    another part, leaving out the two that all others were compared with."""
+    others = buckets.where((F.col("doc") != F.col("smallest")) & (F.col("doc") != F.col("central"))).select("band", "doc")
+    parts = linked.select(F.col("node").alias("doc"), F.col("component").alias("part"))
+    others = others.join(parts, "doc", "left").select("band", "doc", F.coalesce("part", "doc").alias("part"))
+    mixed = others.groupBy("band").agg(F.count("*").alias("n"), F.min("part").alias("_low"), F.max("part").alias("_high"))
+    return others.join(mixed.where(F.col("_low") < F.col("_high")).select("band", "n"), "band")
+
+
+def _close_sketches(unlinked: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs of texts that share a bucket, belong to different
+    parts and may be similar by their sketches."""
+    bits, share = 64 * SKETCH_WORDS, (1 - similarity) / 2
+    most = bits * share + DEVIATIONS * float(np.sqrt(bits * share * (1 - share)))
+    rows = unlinked.join(sketched, "doc")
+    cells = F.ceil(F.col("n") / CELL_TEXTS)
+    one = rows.withColumn("cell", F.pmod(F.xxhash64("doc"), cells)).drop("n")
+    two = rows.withColumn("cell", F.explode(F.sequence(F.lit(0).cast("bigint"), cells - 1))).drop("n")
+    one, two = (side.select("band", "cell", F.struct("*").alias(name)) for side, name in ((one, "x"), (two, "y")))
+    different = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    met = one.join(two, ["band", "cell"]).where(
+        (F.col("x.doc") < F.col("y.doc")) & (F.col("x.part") != F.col("y.part")) & (different <= most)
+    )
+    return met.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    return pairs.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b").join(
+        texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a"
+    )
+
+
 def _similar(pairs: DataFrame, weights, similarity: float) -> DataFrame:
     """The pairs whose texts reach ``similarity`` in weighted Jaccard."""
 
@@ -186,15 +264,28 @@ def group_near_duplicates(
     central = met.groupBy("doc").agg(F.sum("count").alias("met"))
     ranked = met.join(central, "doc").select("band", "doc", "met")
     chosen = ranked.groupBy("band").agg(F.min("doc").alias("_smallest"), F.min(F.struct(-F.col("met"), "doc")).alias("_central"))
-    partners = F.explode(F.array_distinct(F.array("_smallest", "_central.doc"))).alias("a")
-    pairs = ranked.join(chosen, "band").select(F.col("doc").alias("b"), partners).where(F.col("a") != F.col("b"))
+    led = ranked.join(chosen, "band").select("band", "doc", F.col("_smallest").alias("smallest"), F.col("_central.doc").alias("central"))
+    led.write.parquet(f"{folder}/buckets")
+    buckets = spark.read.parquet(f"{folder}/buckets")
+    partners = F.explode(F.array_distinct(F.array("smallest", "central"))).alias("a")
+    pairs = buckets.select(F.col("doc").alias("b"), partners).where(F.col("a") != F.col("b"))
     pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
+    _similar(_with_texts(pairs, texts), weights, similarity).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    linked = connected_components(links, "a", "b")
 
-    compared = pairs.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b").join(
-        texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a"
-    )
-    linked = connected_components(_similar(compared, weights, similarity), "a", "b")
+    _unlinked(buckets, linked).write.parquet(f"{folder}/unlinked")
+    unlinked = spark.read.parquet(f"{folder}/unlinked")
+    if not unlinked.isEmpty():
+        _sketched(texts.join(unlinked.select("doc").distinct(), "doc", "left_semi"), weights).write.parquet(f"{folder}/sketches")
+        sketched = spark.read.parquet(f"{folder}/sketches").dropDuplicates(["doc"])
+        _close_sketches(unlinked, sketched, similarity).write.parquet(f"{folder}/close")
+        close = spark.read.parquet(f"{folder}/close")
+        _similar(_with_texts(close, texts), weights, similarity).write.parquet(f"{folder}/more-links")
+        more = spark.read.parquet(f"{folder}/more-links")
+        if not more.isEmpty():
+            linked = connected_components(links.union(more), "a", "b")
     classes = leads.select("digest", "lead").join(linked, F.col("lead") == F.col("node"), "left")
     classes = classes.select("digest", F.coalesce("component", "lead").alias("class_id"))
     members = signed.select("doc", F.when(F.size("bands") > 0, F.col("digest")).alias("digest"))

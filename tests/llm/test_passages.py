@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from paystar.llm import decontamination, near_duplicates, repeated_passages
 from rows import documents, odd_texts, sentence
 
@@ -83,3 +85,24 @@ def test_near_duplicates(spark):
     classes = {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(docs.union(docs)).collect()}
     assert classes == {i: 4 if 4 <= i <= 17 else 18 if i >= 18 else i for i in range(len(texts))}
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_near_duplicates_among_texts_of_the_same_passages(spark):
+    rng = random.Random(7)
+    passages = [sentence(rng, 40) for _ in range(20)]
+    texts = [" ".join(passages[k] for k in sorted(rng.sample(range(20), 12))) for _ in range(1000)]
+    docs = documents(spark, texts)
+    first, hashes, weights, _ = near_duplicates.shingle_sets(pa.array(texts), near_duplicates.word_weights(docs))
+    # Brute force: the weight that each text shares with every other.
+    _, codes = np.unique(hashes, return_inverse=True)
+    total, expected, similar = np.add.reduceat(weights, first[:-1]), list(range(len(texts))), 0
+    for i in range(len(texts)):
+        own = np.zeros(codes.max() + 1, np.float32)
+        own[codes[first[i] : first[i + 1]]] = weights[first[i] : first[i + 1]]
+        shared = np.add.reduceat(np.minimum(own[codes], weights), first[:-1])
+        for j in np.flatnonzero(shared >= near_duplicates.SIMILARITY * (total + total[i] - shared)).tolist():
+            similar += i < j
+            low, high = sorted((expected[i], expected[j]))
+            expected = [low if c == high else c for c in expected] if low < high else expected
+    assert similar > 100
+    assert {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(docs).collect()} == dict(enumerate(expected))
