@@ -17,8 +17,13 @@ from paystar.session import read_table, run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in letters; keep the others unchanged."""
+    """Drop documents without any text in letters; keep the others unchanged.
+
+    Documents need no language labels: without any, letters alone decide.
+    """
     model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = docs.select(F.struct("*").alias("row"), F.col("text"))
     found = language.identify_languages(row, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
