@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +38,16 @@ BLOCKS = frozenset(
 )
 LEFT_OUT = frozenset("nav aside footer form button select dialog menu head".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# End tags that may be missing: the opening tag on the left ends the open elements on the right.
+PARAGRAPH = frozenset(["p"])
+ENDS_SIBLING = {
+    "li": frozenset(["li"]), "option": frozenset(["option"]), "body": frozenset(["head"]),
+    "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
+    "tr": frozenset(["tr"]), "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]),
+}
+# Elements whose inner tags end nothing outside them.
+TABLE = frozenset(["table"])
+LISTS = frozenset("ul ol menu dl table select".split())
 # Names of classes, ids and roles that mark something other than the article.
 OTHER_PARTS = re.compile(
     r"(?:^|[\s\"'_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
@@ -63,12 +73,90 @@ class Run:
     block: bool = False
 
 
+def element_ends(tags: list[re.Match]) -> dict[int, tuple[int, bool]]:
+    """For the index of every opening tag, the index of the tag that ends its
+    element, and whether that is its own end tag. An element without one ends
+    at a sibling that cannot stand inside it, with its parent or with the page."""
+    ends: dict[int, tuple[int, bool]] = {}
+    stack: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
+
+    def close(depth: int, at: int, own: bool) -> None:
+        while len(stack) > depth:
+            name, start = stack.pop()
+            opened[name] -= 1
+            ends[start] = (at, own and len(stack) == depth)
+
+    def find(names: frozenset[str], limits: frozenset[str]) -> int | None:
+        if any(opened[name] for name in names):
+            for depth in range(len(stack) - 1, -1, -1):
+                if stack[depth][0] in names:
+                    return depth
+                if stack[depth][0] in limits:
+                    break
+        return None
+
+    for at, tag in enumerate(tags):
+        name = (tag[3] or "").lower()
+        if not name or name in EMPTY:
+            continue
+        if tag[2]:
+            limits = frozenset() if name == "table" else TABLE if name in BLOCKS or name in LEFT_OUT else BLOCKS
+            depth = find(frozenset([name]), limits)
+            if depth is not None:
+                close(depth, at, True)
+            continue
+        if name in BLOCKS and (depth := find(PARAGRAPH, BLOCKS - PARAGRAPH)) is not None:
+            close(depth, at, False)
+        if name in ENDS_SIBLING and (depth := find(ENDS_SIBLING[name], LISTS)) is not None:
+            close(depth, at, False)
+        stack.append((name, at))
+        opened[name] += 1
+    close(0, len(tags), False)
+    return ends
+
+
+def article_range(tags: list[re.Match], ends: dict[int, tuple[int, bool]], words: list[int]) -> tuple[int, int, bool]:
+    """(first tag, last tag, marked) of the longest ``<article>``, of ``<main>``
+    where that holds ten times as much, or of the page where neither has words."""
+    longest = {"article": (0, 0, 0), "main": (0, 0, 0)}
+    for start, (end, _) in ends.items():
+        name = tags[start][3].lower()
+        if name in longest:
+            longest[name] = max(longest[name], (words[end] - words[start], -start, end))
+    size, start, end = longest["article"]
+    if longest["main"][0] > 10 * size:
+        size, start, end = longest["main"]
+    return (-start, end, True) if size else (0, len(tags), False)
+
+
 def read_markup(page: str) -> Iterator[Run]:
-    """The runs of a page in order. Markup need not be closed or nested well."""
-    at, element, skipping, depth, article = 0, "", "", 0, 0
-    for tag in MARKUP.finditer(page):
+    """The runs of a page in order. Markup need not be closed or nested well.
+
+    A part that looks like something other than the article is left out, unless
+    it holds most of the words of the article. Where no article is marked, that
+    is most words of the page, and navigation and the like are always left out.
+    """
+    tags = list(MARKUP.finditer(page))
+    ends = element_ends(tags)
+    words, at = [], 0  # words before each tag, and on the page
+    for tag in tags:
+        words.append((words[-1] if words else 0) + len(page[at : tag.start()].split()))
+        at = tag.end()
+    words.append((words[-1] if words else 0) + len(page[at:].split()))
+    first, last, marked = article_range(tags, ends, words)
+
+    def holds_article(start: int, name: str) -> bool:
+        if name == "head" or not (marked or name == "form" or name not in LEFT_OUT):
+            return False
+        shared = words[min(ends[start][0], last)] - words[max(start, first)]
+        return 2 * shared > words[last] - words[first]
+
+    at, element, article = 0, "", 0
+    skipping, skip_end, own_end = False, 0, False
+    for i, tag in enumerate(tags):
         if tag.start() > at:
-            yield Run(element, page[at : tag.start()], bool(skipping), article > 0)
+            yield Run(element, page[at : tag.start()], skipping, article > 0)
         at = tag.end()
         if not tag[3]:
             continue
@@ -76,20 +164,20 @@ def read_markup(page: str) -> Iterator[Run]:
         marks = " ".join(MARKS.findall(tag[4])) if tag[4] else ""
         if name in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
-        if skipping:
-            depth += (name == skipping) * (-1 if closing else 1)
-            if not depth:
-                skipping = ""
+        if skipping and i == skip_end:
+            skipping = False
+            if own_end:
                 yield Run(name, None, True, article > 0, True)
                 continue
-        elif not closing and name not in EMPTY and name not in ("html", "body", "article", "main"):
-            if name in LEFT_OUT or (name == "header" and not article) or (marks and OTHER_PARTS.search(marks)):
-                skipping, depth = name, 1
+        if not skipping and not closing and name not in EMPTY and name not in ("html", "body", "article", "main"):
+            other = name in LEFT_OUT or (name == "header" and not article) or (marks and OTHER_PARTS.search(marks))
+            if other and not holds_article(i, name):
+                skipping, (skip_end, own_end) = True, ends[i]
         if not closing and name in BLOCKS:
             element = f"{name}.{marks.strip(chr(34) + chr(39)).split(' ')[0]}" if marks else name
-        yield Run(name, None, bool(skipping), article > 0, name in BLOCKS or name == "br")
+        yield Run(name, None, skipping, article > 0, name in BLOCKS or name == "br")
     if at < len(page):
-        yield Run(element, page[at:], bool(skipping), article > 0)
+        yield Run(element, page[at:], skipping, article > 0)
 
 
 def best_region(scores: list[float]) -> tuple[int, int]:
