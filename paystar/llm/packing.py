@@ -54,9 +54,12 @@ def _candidates(total: int, document_ends: np.ndarray, sentence_ends: np.ndarray
     return ordered, [cost[p] for p in ordered]
 
 
-def _binary_tail(start: int, end: int) -> list[int]:
-    """Cuts that split the last tokens into power-of-two lengths: no padding."""
-    cuts = []
+def _tail_cuts(start: int, end: int, capacity: int) -> list[int]:
+    """Cuts of the last tokens, at most ``capacity``: power-of-two lengths, which
+    need no padding, where that saves more padding than the cuts cost; else one sequence."""
+    cuts: list[int] = []
+    if start < end and ((end - start).bit_count() - 1) * INNER_CUT > capacity - (end - start):
+        return [end]
     while start < end:
         start += 1 << ((end - start).bit_length() - 1)
         cuts.append(start)
@@ -71,7 +74,8 @@ def choose_cuts(
     best[j] = penalty[j] + min over i with p[j] - p[i] <= capacity of
     best[i] + capacity - (p[j] - p[i]); the minimum of best[i] + p[i] over the
     sliding range stands at the head of a monotone queue. The tokens after
-    the best cut within the last ``capacity`` become power-of-two sequences.
+    the best cut within the last ``capacity`` become one padded sequence or
+    several of power-of-two lengths, whichever costs less.
     """
     positions, penalties = _candidates(total, document_ends, sentence_ends, capacity)
     previous: list[int] = []
@@ -95,7 +99,7 @@ def choose_cuts(
         cuts.append(positions[j])
         j = previous[j]
     cuts.reverse()
-    return np.array(cuts + _binary_tail(cuts[-1] if cuts else 0, total), np.int64)
+    return np.array(cuts + _tail_cuts(cuts[-1] if cuts else 0, total, capacity), np.int64)
 
 
 def _pieces(ids: np.ndarray, lengths: np.ndarray, doc_ids: pa.Array, ends_sentence: np.ndarray, first: int, capacity: int):

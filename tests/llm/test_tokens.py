@@ -57,6 +57,11 @@ def test_cuts_are_the_cheapest():
         assert near in spent or total <= capacity
 
 
+def test_last_tokens_are_cut_only_where_it_pays():
+    for total, cuts in ((4095, [4095]), (4096, [4096]), (3000, [2048, 2560, 2816, 2944, 2976, 2992, 3000]), (1, [1])):
+        assert packing.choose_cuts(total, np.array([total]), np.array([total])).tolist() == cuts
+
+
 def test_token_files_return_all_ids_in_order(spark, tmp_path):
     texts = odd_texts()
     folder = f"file://{tmp_path}/{uuid.uuid4().hex}"
