@@ -6,6 +6,7 @@ and returns one row per document, page or piece.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ from paystar.llm import (
     repeated_passages,
     secrets,
     token_files,
+    vector_codes,
 )
 from paystar.llm.sampling import fold
+from paystar.operators.warehouse import broadcast_limit
 from paystar.session import read_table, run_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -138,3 +141,20 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near-duplicate documents that every document belongs to."""
     return near_duplicates.group_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def vector_codes_with_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as one byte per part, with its error and that of its whole label."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"))
+    folder = run_folder(spark, "vector-codes")
+    codes.write.parquet(folder)
+    codes = spark.read.parquet(folder)
+    per_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    if per_label.count() <= broadcast_limit(codes):
+        per_label = F.broadcast(per_label)
+    numbers = ",".join(str(n) for book in books for entry in book.tolist() for n in entry)
+    joined = codes.join(per_label, codes["label"].eqNullSafe(per_label["of_label"]), "left")
+    return joined.select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
