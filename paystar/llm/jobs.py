@@ -24,6 +24,7 @@ from paystar.llm import (
     secrets,
     token_files,
     vector_codes,
+    warc,
 )
 from paystar.llm.sampling import fold
 from paystar.operators.warehouse import broadcast_limit
@@ -158,3 +159,18 @@ def vector_codes_with_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", "code", "error", "label_error",
         F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All web pages written to WARC files and read back, one row per record."""
+    folder = run_folder(spark, "archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder)
+    revisit = F.col("type") == "revisit"
+    return records.select(
+        warc.page_of("record_id").alias("page_id"),
+        "payload_bytes",
+        F.when(revisit, F.col("payload_digest")).otherwise(warc.base32_sha1(F.col("payload"))).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        warc.page_of("refers_to").alias("refers_to"),
+    )
