@@ -9,10 +9,11 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.llm import (
+    collocations,
     decontamination,
     language,
     main_text,
@@ -174,3 +175,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("type").alias("record_type"),
         warc.page_of("refers_to").alias("refers_to"),
     )
+
+
+def top_collocations(spark: SparkSession, tables_dir: str, top: int = 2000) -> DataFrame:
+    """The ``top`` collocations of every language, best first."""
+    found = collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
