@@ -8,10 +8,11 @@ phrase lies whole in one chunk, and phrases are counted only at the words a
 chunk owns, so overlaps count once. Repeated passages then cost one row of the
 chunk dictionary, with a frequency, however often they occur.
 
-Phrases are counted length by length. A phrase can only be frequent if it is so
-without its first and without its last word, so each pass skips the others. It
-looks them up in a bitmap of fixed size; different phrases may share a bit,
-which lets more phrases through to the exact count but loses none.
+Phrases are first counted by a hash, length by length, which gives a bitmap of
+the frequent ones. A phrase can only be frequent if it is so without its first
+and without its last word, so each pass skips the others. Different phrases may
+share a hash or a bit, which lets more of them through but loses none. A last
+pass counts the phrases that the bitmaps let through, by their text.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ from paystar.session import run_folder
 LONGEST = 5
 LEAST = 100
 TRIGGER = 32
-# Bits of the map of frequent phrases.
+# Bits of the hash that phrases are first counted by, and of the maps of frequent phrases.
+KEY_BITS = 40
 MAP_BITS = 1 << 26
 # Text bytes that one task counts at a time.
 SLICE = 4 << 20
@@ -96,10 +99,9 @@ class Words:
         return pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-    """All texts with a piece end after each, and the number of bytes of each with its end."""
-    encoded = [(t or "").encode() for t in texts.to_pylist()]
-    return _END.join([*encoded, b""]), np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
+def _joined(texts: pa.Array) -> bytes:
+    """All texts with a piece end after each."""
+    return "\n".join([*pc.fill_null(texts, "").to_pylist(), ""]).encode()
 
 
 def _summed(lang: pa.Array, text: pa.Array, owned: np.ndarray, n: np.ndarray, names: list[str]) -> pa.RecordBatch:
@@ -121,8 +123,7 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
                 langs = batch.column(1)[start:stop]
                 coded = langs.dictionary_encode()
                 for code, lang in enumerate(coded.dictionary):
-                    data, _ = _joined(texts.filter(pa.array(coded.indices.to_numpy() == code)))
-                    words = Words(data)
+                    words = Words(_joined(texts.filter(pa.array(coded.indices.to_numpy() == code))))
                     if not len(words):
                         continue
                     opens = words.hashes() % np.uint64(TRIGGER) == 0
@@ -146,81 +147,108 @@ def _lang_salts(langs: pa.Array) -> np.ndarray:
     return np.array(salts or [0], np.uint64)[coded.indices.to_numpy()] if len(langs) else np.zeros(0, np.uint64)
 
 
-def count_phrases(chunks: DataFrame, length: int, frequent: np.ndarray | None) -> DataFrame:
-    """(lang, phrase, bit, n) of all phrases of ``length`` words in the chunks,
-    without those whose shorter parts have no bit set in the map ``frequent``."""
-    shared = chunks.sparkSession.sparkContext.broadcast(frequent)  # MAP_BITS / 8 bytes
-
-    def bits_of(hashes: np.ndarray, n: int) -> np.ndarray:
-        """Map position of the phrase of ``n`` words from each word on."""
-        total = hashes[: len(hashes) - n + 1].copy()
-        for ahead in range(1, n):
-            total = _mix(total) + hashes[ahead : len(hashes) - n + 1 + ahead]
-        return (_mix(total) % np.uint64(MAP_BITS)).astype(np.int64)
+def _frequent_starts(
+    words: Words, hashes: np.ndarray, longest: int, maps: list[np.ndarray]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(n, starts, keys) for n from 1 to ``longest``: the words at which a phrase
+    of n words starts that the maps let through, and the phrases' keys.
+
+    A phrase passes if its own bit is set (where there is a map for its length)
+    and it passes without its first and without its last word."""
+    passed, total = np.ones(len(words) + 1, bool), np.zeros(len(words) + 1, np.uint64)
+    for n in range(1, min(longest, len(words)) + 1):
+        total = _mix(total[:-1]) + hashes[n - 1 :]
+        passed = passed[:-1] & passed[1:] & (words.piece[: len(total)] == words.piece[n - 1 :])
+        starts = np.flatnonzero(passed)
+        keys = (_mix(total[starts]) >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+        if len(maps) >= n:
+            bit = keys % MAP_BITS
+            set_bits = (maps[n - 1][bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+            passed[starts[~set_bits]] = False
+            starts, keys = starts[set_bits], keys[set_bits]
+        yield n, starts, keys
+
+
+def _large_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches joined into tables of about SLICE bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= SLICE:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _dictionary_words(table: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of the chunks, their hashes, their chunks' rows, and which of them their chunks own."""
+    words = Words(_joined(table.column("chunk")))  # a chunk is one piece
+    row = words.piece
+    hashes = words.hashes(_lang_salts(table.column("lang").combine_chunks())[row])
+    at = np.arange(len(words)) - np.searchsorted(row, row)
+    return words, hashes, row, at < table.column("owned").to_numpy()[row]
+
+
+def frequency_map(chunks: DataFrame, length: int, maps: list[np.ndarray], least: int) -> np.ndarray:
+    """A bitmap of the phrases of ``length`` words that occur ``least`` times or
+    more, counted by a hash of KEY_BITS bits. ``maps`` are those of shorter phrases."""
+    shared = chunks.sparkSession.sparkContext.broadcast(maps)  # MAP_BITS / 8 bytes each
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.nbytes
-            if size >= SLICE:
-                yield from counted(pa.Table.from_batches(held))
-                held, size = [], 0
-        if held:
-            yield from counted(pa.Table.from_batches(held))
-
-    def counted(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        table = table.combine_chunks()
-        langs, owned, n = (table.column(c).combine_chunks() for c in ("lang", "owned", "n"))
-        data, _ = _joined(table.column("chunk"))
-        words = Words(data)  # every chunk is one piece
-        if len(words) < length:
-            return
-        row = words.piece
-        hashes = words.hashes(_lang_salts(langs)[row])
-        at = np.arange(len(words)) - np.searchsorted(row, row)
-        last = len(words) - length + 1
-        good = (at[:last] < owned.to_numpy()[row[:last]]) & (row[:last] == row[length - 1 :])
-        if shared.value is not None:
-            part = bits_of(hashes, length - 1)
-            set_bits = (shared.value[part >> 3] >> (part & 7).astype(np.uint8)) & 1 == 1
-            good &= set_bits[:last] & set_bits[1 : last + 1]
-        first = np.flatnonzero(good)
-        phrases = words.slices(first, first + length - 1)
-        names = ["lang", "phrase", "bit", "n"]
-        yield _summed(langs.take(pa.array(row[first])), phrases, bits_of(hashes, length)[first], n.to_numpy()[row[first]], names)
-
-    schema = "lang string, phrase string, bit bigint, n bigint"
-    return chunks.select("lang", "chunk", "owned", "n").mapInArrow(count, schema).groupBy("lang", "phrase", "bit").agg(F.sum("n").alias("n"))
-
-
-def _bit_map(phrases: DataFrame) -> np.ndarray:
-    """The map with the phrases' bits set; at most MAP_BITS / 8 bytes reach the driver."""
-    number = F.col("bit") + 1  # Spark's bitmaps count from 1
-    rows = phrases.groupBy(F.bitmap_bucket_number(number).alias("row")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")
-    )
+        for table in _large_tables(batches):
+            words, hashes, row, owned = _dictionary_words(table)
+            for n, starts, keys in _frequent_starts(words, hashes, length, shared.value):
+                if n < length:
+                    continue
+                keys, starts = keys[owned[starts]], starts[owned[starts]]
+                if len(keys):
+                    order = np.argsort(keys)
+                    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+                    found = np.add.reduceat(table.column("n").to_numpy()[row[starts[order]]], firsts)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[order][firsts]), pa.array(found)], ["key", "n"])
+
+    counted = chunks.select("lang", "chunk", "owned", "n").mapInArrow(count, "key bigint, n bigint").groupBy("key")
+    number = F.col("key") % MAP_BITS + 1  # Spark's bitmaps count from 1
+    rows = counted.agg(F.sum("n").alias("n")).where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(number).alias("row"))
     found = np.zeros(MAP_BITS // 8, np.uint8)
-    for row in rows.collect():
+    for row in rows.agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).collect():  # MAP_BITS / 8 bytes
         at = (row["row"] - 1) * _BITS_PER_MAP_ROW // 8
         found[at : at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     return found
 
 
+def count_phrases(chunks: DataFrame, maps: list[np.ndarray]) -> DataFrame:
+    """(lang, phrase, n_words, f): exact counts of the phrases that the maps let through."""
+    shared = chunks.sparkSession.sparkContext.broadcast(maps)
+    names = ["lang", "phrase", "n_words", "f"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _large_tables(batches):
+            words, hashes, row, owned = _dictionary_words(table)
+            langs, n_chunks = table.column("lang").combine_chunks(), table.column("n").to_numpy()
+            for n, starts, _ in _frequent_starts(words, hashes, LONGEST, shared.value):
+                first = starts[owned[starts]]
+                size = np.full(len(first), n, np.int64)
+                yield _summed(langs.take(pa.array(row[first])), words.slices(first, first + n - 1), size, n_chunks[row[first]], names)
+
+    counted = chunks.select("lang", "chunk", "owned", "n").mapInArrow(count, "lang string, phrase string, n_words bigint, f bigint")
+    return counted.groupBy("lang", "phrase", "n_words").agg(F.sum("f").alias("f"))
+
+
 def frequent_phrases(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """(phrases, totals): lang, phrase, n_words and f of all phrases of up to
     ``LONGEST`` words that occur ``least`` times, and lang and n, its number of words."""
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "phrases")
     chunk_dictionary(docs).write.option("compression", "zstd").parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
-    frequent = None
+    maps: list[np.ndarray] = []
     for length in range(1, LONGEST + 1):
-        found = count_phrases(chunks, length, frequent).where(F.col("n") >= least)
-        found.select("lang", "phrase", "bit", F.col("n").alias("f")).write.parquet(f"{folder}/phrases/n_words={length}")
-        if length < LONGEST:
-            frequent = _bit_map(spark.read.parquet(f"{folder}/phrases/n_words={length}"))
+        maps.append(frequency_map(chunks, length, maps, least))
+    count_phrases(chunks, maps).where(F.col("f") >= least).write.parquet(f"{folder}/phrases")
     totals = chunks.groupBy("lang").agg(F.sum(F.col("owned") * F.col("n")).alias("n"))
-    return spark.read.parquet(f"{folder}/phrases").drop("bit"), totals
+    return spark.read.parquet(f"{folder}/phrases").withColumn("n_words", F.col("n_words").cast("int")), totals
 
 
 def _words(phrase: str, first: Column | int, n: Column | int) -> Column:
