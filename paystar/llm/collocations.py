@@ -17,6 +17,7 @@ pass counts the phrases that the bitmaps let through, by their text.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -191,15 +192,20 @@ def _dictionary_words(table: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, n
     return words, hashes, row, at < table.column("owned").to_numpy()[row]
 
 
-def frequency_map(chunks: DataFrame, length: int, maps: list[np.ndarray], least: int) -> np.ndarray:
-    """A bitmap of the phrases of ``length`` words that occur ``least`` times or
+def _unpacked(maps: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(m), np.uint8) for m in maps]
+
+
+def frequency_map(chunks: DataFrame, length: int, maps: list[bytes], least: int) -> bytes:
+    """A packed bitmap of the phrases of ``length`` words that occur ``least`` times or
     more, counted by a hash of KEY_BITS bits. ``maps`` are those of shorter phrases."""
-    shared = chunks.sparkSession.sparkContext.broadcast(maps)  # MAP_BITS / 8 bytes each
+    shared = chunks.sparkSession.sparkContext.broadcast(maps)  # MAP_BITS / 8 bytes each at most
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacked = _unpacked(shared.value)
         for table in _large_tables(batches):
             words, hashes, row, owned = _dictionary_words(table)
-            for n, starts, keys in _frequent_starts(words, hashes, length, shared.value):
+            for n, starts, keys in _frequent_starts(words, hashes, length, unpacked):
                 if n < length:
                     continue
                 keys, starts = keys[owned[starts]], starts[owned[starts]]
@@ -216,19 +222,20 @@ def frequency_map(chunks: DataFrame, length: int, maps: list[np.ndarray], least:
     for row in rows.agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).collect():  # MAP_BITS / 8 bytes
         at = (row["row"] - 1) * _BITS_PER_MAP_ROW // 8
         found[at : at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return found
+    return zlib.compress(found.tobytes(), 1)
 
 
-def count_phrases(chunks: DataFrame, maps: list[np.ndarray]) -> DataFrame:
+def count_phrases(chunks: DataFrame, maps: list[bytes]) -> DataFrame:
     """(lang, phrase, n_words, f): exact counts of the phrases that the maps let through."""
     shared = chunks.sparkSession.sparkContext.broadcast(maps)
     names = ["lang", "phrase", "n_words", "f"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacked = _unpacked(shared.value)
         for table in _large_tables(batches):
             words, hashes, row, owned = _dictionary_words(table)
             langs, n_chunks = table.column("lang").combine_chunks(), table.column("n").to_numpy()
-            for n, starts, _ in _frequent_starts(words, hashes, LONGEST, shared.value):
+            for n, starts, _ in _frequent_starts(words, hashes, LONGEST, unpacked):
                 first = starts[owned[starts]]
                 size = np.full(len(first), n, np.int64)
                 yield _summed(langs.take(pa.array(row[first])), words.slices(first, first + n - 1), size, n_chunks[row[first]], names)
@@ -243,7 +250,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, Da
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "phrases")
     chunk_dictionary(docs).write.option("compression", "zstd").parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
-    maps: list[np.ndarray] = []
+    maps: list[bytes] = []
     for length in range(1, LONGEST + 1):
         maps.append(frequency_map(chunks, length, maps, least))
     count_phrases(chunks, maps).where(F.col("f") >= least).write.parquet(f"{folder}/phrases")
