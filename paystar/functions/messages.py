@@ -33,18 +33,25 @@ def _col(c: Column | str) -> Column:
 def message_object(df: DataFrame) -> Column:
     """The JSON text of one transaction: all 13 keys in producer order.
 
-    NULL is written as null (never omitted), NaN as null, and the time as
+    NULL is written as null (never omitted), NaN as null, infinite numbers as
+    the bare tokens that the decoder reads, and the time as
     'yyyy-MM-dd HH:mm:ss' text.
     """
     fields = []
+    infinite = F.lit(False)
     for name, dtype in RAW_FIELDS:
         c = F.col(name)
         if isinstance(dtype, T.DoubleType):
+            infinite = infinite | F.coalesce(F.abs(c) == float("inf"), F.lit(False))
             c = F.when(~F.isnan(c), c)
         elif isinstance(dtype, T.TimestampNTZType):
             c = format_timestamp(c)
         fields.append(c.alias(name))
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    # Quotes inside values are escaped, so the pattern only matches whole fields.
+    doubles = "|".join(name for name, dtype in RAW_FIELDS if isinstance(dtype, T.DoubleType))
+    unquoted = F.regexp_replace(text, rf'"({doubles})":"(-?Infinity)"', '"$1":$2')
+    return F.when(infinite, unquoted).otherwise(text)
 
 
 def utf8_text(data: Column | str) -> Column:
@@ -64,13 +71,30 @@ NON_FINITE_TOKEN = r"([:\[,]\s*)(NaN|Infinity|-Infinity)(?=\s*[,\]}])"
 NON_FINITE_AS_STRING = r'$1"\\u0001$2"'
 NON_FINITE_MARK = "\u0001"
 
+# Stand-ins for an escaped backslash and an escaped quote while a payload is
+# split at its other quotes. JSON text never holds these characters as they are.
+ESCAPED_BACKSLASH, ESCAPED_QUOTE = "\u0002", "\u0003"
+
+
+def _non_finite_marked(text: Column) -> Column:
+    """JSON text with its bare non-finite numbers as marked strings; the text
+    inside quotes stays as it is."""
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit(ESCAPED_BACKSLASH)), F.lit('\\"'), F.lit(ESCAPED_QUOTE))
+    parts = F.transform(
+        F.split(plain, '"'),
+        lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, NON_FINITE_TOKEN, NON_FINITE_AS_STRING)).otherwise(part),
+    )
+    marked = F.array_join(parts, '"')
+    marked = F.replace(F.replace(marked, F.lit(ESCAPED_QUOTE), F.lit('\\"')), F.lit(ESCAPED_BACKSLASH), F.lit("\\\\"))
+    return F.when(~text.rlike(f"[{ESCAPED_BACKSLASH}{ESCAPED_QUOTE}]"), marked)
+
 
 def parse_payload(text: Column) -> Column:
     """The payload as a variant: NULL unless it is JSON, bare non-finite number
     tokens allowed (see the module notes)."""
     return F.coalesce(
         F.try_parse_json(text),
-        F.try_parse_json(F.regexp_replace(text, NON_FINITE_TOKEN, NON_FINITE_AS_STRING)),
+        F.try_parse_json(_non_finite_marked(text)),
     )
 
 

@@ -26,9 +26,11 @@ def parse_bigint(text: Column | str) -> Column:
 
 
 def parse_double(text: Column | str) -> Column:
-    """Decimal or exponent notation, or exactly 'NaN', to double."""
+    """Decimal or exponent notation, or exactly 'NaN', to double; NULL for a
+    number beyond the range of doubles."""
     t = _col(text)
-    return F.when(t.rlike(DOUBLE_PATTERN) | (t == F.lit("NaN")), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when((t.rlike(DOUBLE_PATTERN) & (F.abs(value) < float("inf"))) | (t == F.lit("NaN")), value)
 
 
 def parse_timestamp_ntz(text: Column | str) -> Column:
@@ -66,3 +68,9 @@ def as_utc_instant(ts_ntz: Column | str) -> Column:
 def epoch_seconds(ts_ntz: Column | str) -> Column:
     """Seconds from 1970-01-01 00:00:00 to a zoneless time, whatever the session time zone."""
     return F.unix_seconds(as_utc_instant(ts_ntz))
+
+
+def epoch_micros(ts_ntz: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zoneless time, whatever the session time zone."""
+    fraction = F.extract(F.lit("SECOND"), _col(ts_ntz)) % 1
+    return epoch_seconds(ts_ntz) * 1_000_000 + (fraction * 1_000_000).cast("bigint")

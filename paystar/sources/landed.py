@@ -19,6 +19,7 @@ one CR before LF removed, no row for the empty text after a final line end,
 from __future__ import annotations
 
 import io
+import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -45,6 +46,9 @@ ARCHIVE_LINE_ARROW = pa.schema(
     ]
 )
 
+# Damaged, encrypted (RuntimeError) or unsupported archives.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError)
+
 REFUSED_SUFFIX = "suffix"
 REFUSED_UNREADABLE = "unreadable archive"
 
@@ -90,7 +94,7 @@ def _archive_batches(path: str, blob: bytes) -> Iterator[pa.RecordBatch]:
         if archive.testzip() is not None:
             raise zipfile.BadZipFile("member failed its CRC check")
         members = [name for name in archive.namelist() if name.endswith(CSV_SUFFIX)]
-    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError) as exc:
+    except UNREADABLE as exc:
         yield pa.RecordBatch.from_pydict(
             {"path": [path], "member": [None], "line_no": [None], "line": [None], "error": [f"{REFUSED_UNREADABLE}: {exc}"]},
             schema=ARCHIVE_LINE_ARROW,
