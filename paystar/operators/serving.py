@@ -61,24 +61,29 @@ def serving_view(raw: DataFrame, landing: DataFrame) -> DataFrame:
     )
 
 
-def rows_missing_from(target: DataFrame, landing: DataFrame) -> DataFrame:
-    """Distinct landing rows (in the raw schema) whose transaction id the target
-    does not hold; rows with a NULL id are skipped.
+def absent_from(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Distinct source rows whose transaction id the target does not hold; rows
+    with a NULL id are skipped.
 
-    When the landing side is small enough (its distinct ids are counted), the
+    When the source is small enough (its distinct ids are counted), the
     target is scanned once with a broadcast semi-join to find the ids it
     already holds, so the large target is never shuffled. Otherwise a
     shuffled anti-join is used.
     """
-    source = landing_as_raw(landing).where(F.col("transactionID").isNotNull())
+    source = source.where(F.col("transactionID").isNotNull())
     source_ids = source.select("transactionID").distinct()
-    if source_ids.count() <= broadcast_limit(landing):
+    if source_ids.count() <= broadcast_limit(source):
         held = target.select("transactionID").join(F.broadcast(source_ids), "transactionID", "left_semi")
         held = held.distinct()
         return source.join(F.broadcast(held), "transactionID", "left_anti").distinct()
     return source.join(target.select("transactionID"), "transactionID", "left_anti").distinct()
 
 
+def rows_missing_from(target: DataFrame, landing: DataFrame) -> DataFrame:
+    """``absent_from`` for landing rows, returned in the raw schema."""
+    return absent_from(target, landing_as_raw(landing))
+
+
 def first_by_id(raw: DataFrame, n: int = 35) -> DataFrame:
     """The ``n`` rows with the smallest transaction ids (NULL ids left out).
 

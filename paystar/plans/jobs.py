@@ -20,12 +20,13 @@ from pyspark.sql import types as T
 
 from paystar.functions.labels import decode_label
 from paystar.functions.messages import decode_messages, message_object, utf8_bytes, utf8_text
-from paystar.operators import analytics, marts, patterns, quality, reconciliation, serving, staging, velocity, warehouse
+from paystar.operators import analytics, marts, patterns, quality, reconciliation, serving, staging, trails, velocity, warehouse
 from paystar.operators.keys import account_keys
 from paystar.operators.quality import SEVERITY_ERROR, QualityGateError
 from paystar.plans.batch import ingest_landed_files, run_batch
+from paystar.plans import star_store
 from paystar.plans.models import run_models, run_quality_checks
-from paystar.schemas import BATCH_NAMESPACE, FACT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS
+from paystar.schemas import BATCH_NAMESPACE, FACT_COLUMNS, LANDING_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS
 from paystar.session import output_path, read_stream_table, read_table, run_folder, table_path
 from paystar.streaming import topic
 from paystar.sources import layouts
@@ -35,6 +36,7 @@ from paystar.sources.tables import (
     files_as_table,
     publish_stored_view,
     publish_view,
+    read_typed_folder,
     register_external_parquet,
     staging_sql,
     store_table,
@@ -357,6 +359,11 @@ def transfer_cashout_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.transfer_cashout_chains(_raw(spark, tables_dir))
 
 
+def stolen_money_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that money from fraudulent transfers can have reached, with later cash-outs."""
+    return trails.stolen_money_trail(_raw(spark, tables_dir))
+
+
 def recent_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction with its accounts' activity in the 24 hours before it."""
     return velocity.transaction_velocity(_staged(spark, tables_dir))
@@ -538,6 +545,21 @@ def hourly_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.latest_updates(spark, f"{run}/windows", schema, ["window_start"])
 
 
+def star_with_streamed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star schema built from raw_fraud, grown by the transactions that only
+    the stream holds: the topic's messages and the rows landed before them."""
+    run = _stream_run(spark, "star-load")
+    messages = topic.messages_stream(spark, table_path(tables_dir, "fraud_messages"))
+    topic.run_available(topic.ingest_messages(messages, f"{run}/landing", f"{run}/rejects", f"{run}/checkpoint"))
+    landed = read_typed_folder(spark, f"{run}/landing", LANDING_SCHEMA)
+    landing = read_table(spark, tables_dir, "fraud_online_stream").select(*landed.columns).union(landed)
+    store = _out(spark, "star")
+    star_store.create_star(_staged(spark, tables_dir), store)
+    star_store.add_transactions(serving.absent_from(_raw(spark, tables_dir), landing), store)
+    star_store.publish_star(spark, store, BATCH_NAMESPACE)
+    return star_store.star_with_payment_type(spark, store)
+
+
 def sender_history_kept_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-sender fraud history built in batch from raw_fraud, then kept
     current by merging the fraud rows of the message stream into it."""
