@@ -111,7 +111,8 @@ def _json_type_ok(kind: Column, dtype: T.DataType, text_value: Column) -> Column
     return (kind == F.lit("STRING")) & ~_is_marked(kind, text_value)
 
 
-def _decoded_fields(text: Column, variant: Column) -> list[Column]:
+def _read_fields(text: Column, variant: Column) -> list[Column]:
+    """Why the payload is bad (NULL: it is good), and its value for each landing column."""
     valid_utf8 = F.is_valid_utf8(text)
     is_object = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
     values = []
@@ -123,7 +124,7 @@ def _decoded_fields(text: Column, variant: Column) -> list[Column]:
         kind = F.schema_of_variant(element)
         text_value = F.variant_get(variant, path, "string")
         type_checks.append(~present | _json_type_ok(kind, field.dataType, text_value))
-        value = F.variant_get(variant, path, field.dataType.simpleString())
+        value = F.try_variant_get(variant, path, field.dataType.simpleString())
         if isinstance(field.dataType, T.DoubleType):
             marked = _is_marked(kind, text_value)
             value = F.when(marked, F.substring(text_value, 2, 16).cast("double")).otherwise(
@@ -138,12 +139,18 @@ def _decoded_fields(text: Column, variant: Column) -> list[Column]:
         .when(~is_object, F.lit(REASON_SYNTAX))
         .when(~all_types_ok, F.lit(REASON_TYPE))
     )
-    good = reason.isNull()
-    return [good.alias("good"), reason.alias("reason"), *[F.when(good, v).alias(n) for n, v in values]]
+    return [reason.alias("reason"), *[v.alias(n) for n, v in values]]
 
 
-def decode_message(data: Column | str) -> Column:
-    """Parse a message payload into a struct ``(good, reason, <13 landing columns>)``.
+def _decoded_fields(row: str) -> list[Column]:
+    """The decoder's columns from a struct of ``_read_fields``; bad payloads keep no values."""
+    reason = F.col(f"{row}reason")
+    values = [F.when(reason.isNull(), F.col(f"{row}{name}")).alias(name) for name in LANDING_SCHEMA.fieldNames()]
+    return [reason.isNull().alias("good"), reason.alias("reason"), *values]
+
+
+def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Add ``good``, ``reason`` and the 13 landing columns to each message row.
 
     A payload is good when it is valid UTF-8 holding one JSON object whose
     present, non-null keys among the 13 have the declared JSON type: integer
@@ -152,20 +159,10 @@ def decode_message(data: Column | str) -> Column:
     JSON null give NULL; other keys are ignored. Otherwise ``good`` is false,
     the columns are NULL and ``reason`` is 'encoding', 'syntax' or 'type'.
 
-    As a single expression this parses the payload once per field; on whole
-    DataFrames prefer ``decode_messages``, which parses it once.
-    """
-    text = _col(data).cast("string")
-    variant = parse_payload(F.when(F.is_valid_utf8(text), text))
-    return F.struct(*_decoded_fields(text, variant))
-
-
-def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Add ``good``, ``reason`` and the 13 landing columns to each message row
-    (rules as ``decode_message``).
-
     The payload is parsed once, in its own projection; Catalyst keeps that
-    projection apart because the parse is not cheap to repeat.
+    projection apart because the parse is not cheap to repeat. The fields leave
+    through a generator, which later filters on them are not pushed below: a
+    pushed filter would repeat the parse for every field it reads.
     """
     keep = keep if keep is not None else list(messages.columns)
     text = F.col("data").cast("string")
@@ -174,7 +171,8 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
         text.alias("_text"),
         parse_payload(F.when(F.is_valid_utf8(text), text)).alias("_variant"),
     )
-    return parsed.select(*keep, *_decoded_fields(F.col("_text"), F.col("_variant")))
+    read = parsed.select(*keep, F.struct(*_read_fields(F.col("_text"), F.col("_variant"))).alias("_read"))
+    return read.select(*keep, F.explode(F.array("_read")).alias("_read")).select(*keep, *_decoded_fields("_read."))
 
 
 def _decoded_messages_sql() -> str:

@@ -60,9 +60,8 @@ def as_utc_instant(ts_ntz: Column | str) -> Column:
     """Read a zoneless time as a UTC instant, for APIs that need a zoned timestamp
     (watermarks and event-time windows), independent of the session time zone."""
     c = _col(ts_ntz)
-    return F.make_timestamp(
-        F.year(c), F.month(c), F.day(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC")
-    )
+    seconds = F.extract(F.lit("SECOND"), c)  # with microseconds
+    return F.make_timestamp(F.year(c), F.month(c), F.day(c), F.hour(c), F.minute(c), seconds, F.lit("UTC"))
 
 
 def epoch_seconds(ts_ntz: Column | str) -> Column:
@@ -72,5 +71,5 @@ def epoch_seconds(ts_ntz: Column | str) -> Column:
 
 def epoch_micros(ts_ntz: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a zoneless time, whatever the session time zone."""
-    fraction = F.extract(F.lit("SECOND"), _col(ts_ntz)) % 1
-    return epoch_seconds(ts_ntz) * 1_000_000 + (fraction * 1_000_000).cast("bigint")
+    return F.unix_micros(as_utc_instant(ts_ntz))
+

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from paystar.plans import star_store
 from paystar.plans.models import run_models, run_quality_checks
 from paystar.schemas import BATCH_NAMESPACE, FACT_COLUMNS, LANDING_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS
 from paystar.session import output_path, read_stream_table, read_table, run_folder, table_path
-from paystar.streaming import topic
+from paystar.streaming import timed, topic
 from paystar.sources import layouts
 from paystar.sources.csv import csv_files_to_parquet, infer_column_types, parse_fields
 from paystar.sources.landed import archive_entries, csv_lines, plain_csv_lines
@@ -524,25 +525,30 @@ def distinct_delivered_messages(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(f"{run}/messages")
 
 
+def _closed_stream(spark: SparkSession, tables_dir: str, purpose: str, results: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``results(messages, marks folder)`` streamed to its end, read back."""
+    run = _stream_run(spark, purpose)
+    stream = results(topic.messages_stream(spark, table_path(tables_dir, "fraud_messages")), f"{run}/marks")
+    timed.run_to_end(spark, lambda: topic.write_stream_to(stream, f"{run}/results", f"{run}/checkpoint"), f"{run}/marks")
+    return spark.read.parquet(f"{run}/results")
+
+
 def first_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _stream_run(spark, "dedup-transactions")
-    stream = topic.identified_transactions(topic.messages_stream(spark, table_path(tables_dir, "fraud_messages")))
-    topic.run_available(topic.write_stream_to(stream, f"{run}/seen", f"{run}/checkpoint"))
-    return topic.first_in_window(spark.read.parquet(f"{run}/seen"))
+    """Messages that repeat no transaction id of the 24 hours before them."""
+    return _closed_stream(spark, tables_dir, "dedup-transactions", timed.first_transactions)
 
 
 def hourly_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _stream_run(spark, "hourly-counts")
-    counts = topic.hourly_counts(topic.messages_stream(spark, table_path(tables_dir, "fraud_messages")))
-    topic.run_available(topic.write_updates(counts, f"{run}/windows", f"{run}/checkpoint"))
-    schema = T.StructType(
-        [
-            T.StructField("window_start", T.TimestampNTZType(), True),
-            T.StructField("messages", T.LongType(), True),
-            T.StructField("fraud", T.LongType(), True),
-        ]
-    )
-    return topic.latest_updates(spark, f"{run}/windows", schema, ["window_start"])
+    """Streamed transactions and fraud per event-time hour."""
+    return _closed_stream(spark, tables_dir, "hourly-counts", timed.hourly_counts)
+
+
+def streamed_cashout_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for streamed transfers whose recipient cashes out the same amount within an hour."""
+    run = _stream_run(spark, "cashout-alerts")
+    alerts = timed.cashout_alerts(topic.messages_stream(spark, table_path(tables_dir, "fraud_messages")))
+    topic.run_available(topic.write_stream_to(alerts, f"{run}/alerts", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/alerts").distinct()
 
 
 def star_with_streamed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
