@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from paystar.functions.labels import decode_label
 from paystar.functions.messages import decode_messages, message_object, utf8_bytes, utf8_text
-from paystar.operators import analytics, marts, patterns, quality, reconciliation, serving, staging, trails, velocity, warehouse
+from paystar.operators import accounts, analytics, drift, marts, patterns, quality, reconciliation, serving, staging, trails, velocity, warehouse
 from paystar.operators.keys import account_keys
 from paystar.operators.quality import SEVERITY_ERROR, QualityGateError
 from paystar.plans.batch import ingest_landed_files, run_batch
@@ -365,6 +365,21 @@ def stolen_money_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trails.stolen_money_trail(_raw(spark, tables_dir))
 
 
+def broken_account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose balances do not follow from one transaction to the next."""
+    return accounts.balance_breaks(_raw(spark, tables_dir))
+
+
+def resolved_account_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which written names mean the same account, in the batch and stream tables."""
+    return accounts.resolve_names(_raw(spark, tables_dir), read_table(spark, tables_dir, "fraud_online_stream"))
+
+
+def streamed_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the model features' values in the stream depart from the batch history."""
+    return drift.stream_against_batch(read_table(spark, tables_dir, "fraud_messages"), _raw(spark, tables_dir))
+
+
 def recent_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction with its accounts' activity in the 24 hours before it."""
     return velocity.transaction_velocity(_staged(spark, tables_dir))
