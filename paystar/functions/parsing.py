@@ -73,3 +73,9 @@ def epoch_micros(ts_ntz: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a zoneless time, whatever the session time zone."""
     return F.unix_micros(as_utc_instant(ts_ntz))
 
+
+
+def start_of_hour(ts_ntz: Column | str) -> Column:
+    """A zoneless time cut to its hour, whatever the session time zone."""
+    c = _col(ts_ntz)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.lit(0), F.lit(0))

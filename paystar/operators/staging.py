@@ -35,13 +35,14 @@ def _staged(raw: DataFrame, time: Column, keep: tuple[str, ...] = ()) -> DataFra
     return raw.select(*cols)
 
 
-def stage(raw: DataFrame) -> DataFrame:
+def stage(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The staging model: every raw row, renamed, with text fraud labels.
 
     Text is passed through untouched (no trimming or case folding), NaN stays
     NaN, and undecodable label codes become NULL so the checks can see them.
+    ``keep`` columns are passed through in front.
     """
-    return _staged(raw, F.col("timestamp"))
+    return _staged(raw, F.col("timestamp"), keep)
 
 
 def stage_landing(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -25,7 +25,7 @@ from paystar.operators import accounts, analytics, drift, marts, patterns, quali
 from paystar.operators.keys import account_keys
 from paystar.operators.quality import SEVERITY_ERROR, QualityGateError
 from paystar.plans.batch import ingest_landed_files, run_batch
-from paystar.plans import star_store
+from paystar.plans import hourly, star_store
 from paystar.plans.models import run_models, run_quality_checks
 from paystar.schemas import BATCH_NAMESPACE, FACT_COLUMNS, LANDING_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS
 from paystar.session import output_path, read_stream_table, read_table, run_folder, table_path
@@ -505,6 +505,13 @@ def ingested_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.raw
 
 
+def hourly_check_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sixteen checks after each landing hour, over all rows landed so far."""
+    store = _out(spark, "hourly_load")
+    hourly.load_new_files(_files(spark, tables_dir), store)
+    return hourly.hourly_report(spark, store)
+
+
 def batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, models = run_batch(spark, _files(spark, tables_dir), _out(spark, "batch_run"))
     return models.nested_sender

@@ -1,16 +1,11 @@
 """A stored star schema that grows without renumbering what it holds.
 
-The store is a folder. ``data`` has one folder per table and load; nothing in it
-changes once written. ``commits/<number>`` is a manifest that names the folders
-which together make up the fact and the three dimensions after that load. A
-load writes its own data folders first and its manifest last, so the fact and
-its dimensions always switch together, and a load that fails on the way leaves
-the last state readable. Data folders that no manifest names are never read.
+The fact and its three dimensions are tables of one store (see
+``paystar.sources.commits``), so they always switch to a new state together.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 from operator import and_
 
@@ -22,6 +17,7 @@ from paystar.operators.keys import number_distinct
 from paystar.operators.staging import STAGED_LANDING_ROWS_SQL, STAGED_SELECT_SQL, stage_landing
 from paystar.operators.warehouse import DIMENSIONS, broadcast_limit, build_dimensions, build_fact, dimension_frame
 from paystar.schemas import FACT_COLUMNS, LANDING_SCHEMA
+from paystar.sources.commits import commit, manifest, read_parts, write_part
 from paystar.sources.tables import files_as_table, publish_view
 
 FACT = "fact"
@@ -29,56 +25,14 @@ FACT = "fact"
 ADDED = "added"
 
 
-def _commits(spark: SparkSession, store: str) -> dict[int, bool]:
-    """{number: whether it is complete} of all manifests."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{store}/commits")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return {}
-    found = [status.getPath() for status in fs.listStatus(folder)]
-    return {int(path.getName()): fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) for path in found}
-
-
-def _manifest(spark: SparkSession, store: str) -> dict[str, list[str]]:
-    """{table: folders} of the last complete load; empty for a new store."""
-    complete = [number for number, done in _commits(spark, store).items() if done]
-    if not complete:
-        return {}
-    tables: dict[str, list[str]] = {}
-    for row in spark.read.schema("table string, folder string").json(f"{store}/commits/{max(complete):012d}").collect():
-        tables.setdefault(row.table, []).append(row.folder)
-    return tables
-
-
-def _write(df: DataFrame, store: str, table: str) -> str:
-    folder = f"data/{table}/{uuid.uuid4().hex}"
-    df.write.parquet(f"{store}/{folder}")
-    return folder
-
-
-def _commit(spark: SparkSession, store: str, tables: dict[str, list[str]]) -> None:
-    """Make ``tables`` the store's state. One load runs at a time: of two that
-    start together, the second fails because its manifest exists."""
-    number = max(_commits(spark, store), default=0) + 1
-    rows = [(table, folder) for table, folders in tables.items() for folder in folders]
-    manifest = spark.createDataFrame(rows, "table string, folder string").coalesce(1)
-    manifest.write.mode("errorifexists").json(f"{store}/commits/{number:012d}")
-
-
-def read_table_of(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """One table of the store (the fact, or a dimension by name) after its last complete load."""
-    return spark.read.parquet(*[f"{store}/{folder}" for folder in _manifest(spark, store)[table]])
-
-
 def create_star(staged: DataFrame, store: str) -> None:
     """Build the fact and the dimensions from staged batch rows, in a new store."""
     dims = build_dimensions(staged)
-    tables = {name: [_write(dimension_frame(getattr(dims, name)), store, name)] for name in DIMENSIONS}
-    tables[FACT] = [_write(build_fact(staged, dims), store, FACT)]
+    tables = {name: [write_part(dimension_frame(getattr(dims, name)), store, name)] for name in DIMENSIONS}
+    tables[FACT] = [write_part(build_fact(staged, dims), store, FACT)]
     spark = staged.sparkSession
-    tables[ADDED] = [_write(spark.createDataFrame([], LANDING_SCHEMA), store, ADDED)]
-    _commit(spark, store, tables)
+    tables[ADDED] = [write_part(spark.createDataFrame([], LANDING_SCHEMA), store, ADDED)]
+    commit(spark, store, tables)
 
 
 def _same(left: DataFrame, right: DataFrame) -> Column:
@@ -104,10 +58,10 @@ def add_transactions(landing: DataFrame, store: str) -> int:
     the fact. Only the new rows and the dimension rows they need are written.
     """
     spark = landing.sparkSession
-    tables = _manifest(spark, store)
-    added = read_table_of(spark, store, ADDED)
+    tables = manifest(spark, store)
+    added = read_parts(spark, store, ADDED)
     rows = landing.select(*LANDING_SCHEMA.fieldNames()).distinct()
-    folder = _write(rows.join(added, _same(rows, added), "left_anti"), store, ADDED)
+    folder = write_part(rows.join(added, _same(rows, added), "left_anti"), store, ADDED)
     fresh = stage_landing(spark.read.parquet(f"{store}/{folder}"))
     count = fresh.count()
     if not count:
@@ -115,23 +69,23 @@ def add_transactions(landing: DataFrame, store: str) -> int:
     tables[ADDED].append(folder)
     fact = fresh.dropna(subset=[key for key, _ in DIMENSIONS.values()])
     for name, (key, id_col) in DIMENSIONS.items():
-        held = read_table_of(spark, store, name)
-        new_folder = _write(_grown(held, fresh, key, id_col), store, name)
+        held = read_parts(spark, store, name)
+        new_folder = write_part(_grown(held, fresh, key, id_col), store, name)
         tables[name].append(new_folder)
         ids = held.union(spark.read.parquet(f"{store}/{new_folder}"))
         # The new rows' values are few beside all accounts: find their ids first.
         wanted = fresh.select(key).distinct()
         wanted = F.broadcast(wanted) if count <= broadcast_limit(landing) else wanted
         fact = fact.join(ids.join(wanted, key, "left_semi"), key)
-    tables[FACT].append(_write(fact.select(*FACT_COLUMNS), store, FACT))
-    _commit(spark, store, tables)
+    tables[FACT].append(write_part(fact.select(*FACT_COLUMNS), store, FACT))
+    commit(spark, store, tables)
     return count
 
 
 def publish_star(spark: SparkSession, store: str, namespace: str) -> None:
     """Publish the store's last state as the views ``dim__<name>`` and
     ``star__fact``, which later sessions can read."""
-    tables = _manifest(spark, store)
+    tables = manifest(spark, store)
     for view, table in [("star__fact", FACT), *[(f"dim__{name}", name) for name in DIMENSIONS]]:
         parts = [f"SELECT * FROM {files_as_table(f'{store}/{folder}')}" for folder in tables[table]]
         publish_view(spark, f"{namespace}.{view}", " UNION ALL ".join(parts))
@@ -139,9 +93,9 @@ def publish_star(spark: SparkSession, store: str, namespace: str) -> None:
 
 def star_with_payment_type(spark: SparkSession, store: str) -> DataFrame:
     """The whole stored fact with each row's payment type looked up by id."""
-    types = read_table_of(spark, store, "payment_type")
+    types = read_parts(spark, store, "payment_type")
     types = F.broadcast(types) if types.count() <= broadcast_limit(types) else types
-    return read_table_of(spark, store, FACT).join(types, "id_payment_type", "left").select(*FACT_COLUMNS, "payment_type")
+    return read_parts(spark, store, FACT).join(types, "id_payment_type", "left").select(*FACT_COLUMNS, "payment_type")
 
 
 

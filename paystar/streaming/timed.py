@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystar.functions.messages import decode_messages
-from paystar.functions.parsing import as_utc_instant, parse_timestamp_ntz
+from paystar.functions.parsing import as_utc_instant, parse_timestamp_ntz, start_of_hour
 from paystar.streaming.topic import run_available
 
 EVENT_TIME = "_event_time"
@@ -71,8 +71,7 @@ def hourly_counts(messages: DataFrame, marks: str, lateness: str = "2 hours") ->
     """
     parsed = decode_messages(messages, keep=[]).where(F.col("good") & F.col("timestamp").isNotNull())
     timed = parsed.select(parse_timestamp_ntz(F.col("timestamp")).alias("time"), "isFraud").where(F.col("time").isNotNull())
-    hour = F.make_timestamp_ntz(F.year("time"), F.month("time"), F.day("time"), F.hour("time"), F.lit(0), F.lit(0))
-    rows = timed.select(as_utc_instant("time").alias(EVENT_TIME), hour.alias("window_start"), "isFraud")
+    rows = timed.select(as_utc_instant("time").alias(EVENT_TIME), start_of_hour("time").alias("window_start"), "isFraud")
     hours = with_end_marks(rows, marks, lateness).groupBy(F.window(EVENT_TIME, "1 hour"), "window_start")
     return hours.agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("isFraud") == 1).alias("fraud")).drop("window")
 

@@ -7,6 +7,7 @@ from compare import differences, normalized_rows
 from paystar.operators import staging, warehouse
 from paystar.plans import jobs, star_store
 from paystar.schemas import LANDING_SCHEMA
+from paystar.sources.commits import read_parts
 from pyspark.sql import functions as F
 
 
@@ -22,7 +23,7 @@ def _row(number, kind, sender, recipient, time="2025-03-02 10:00:00"):
 
 def _state(spark, store):
     tables = [star_store.FACT, *warehouse.DIMENSIONS]
-    return {t: normalized_rows(star_store.read_table_of(spark, store, t).collect()) for t in tables}
+    return {t: normalized_rows(read_parts(spark, store, t).collect()) for t in tables}
 
 
 @pytest.fixture
@@ -42,7 +43,7 @@ def test_loads_keep_ids_and_repeat_without_effect(spark, store):
     after = _state(spark, store)
     assert all(not before[t] - after[t] for t in before)
     assert sum((after["fact"] - before["fact"]).values()) == 2
-    largest = star_store.read_table_of(spark, store, "sender").where(~F.col("name_sender").isin("Z2", "Z10", "A0")).agg(F.max("id_sender")).first()[0]
+    largest = read_parts(spark, store, "sender").where(~F.col("name_sender").isin("Z2", "Z10", "A0")).agg(F.max("id_sender")).first()[0]
     # The missing type's NULL comes first among new values; text order follows.
     assert set(after["sender"] - before["sender"]) == {(largest + 1, "A0"), (largest + 2, "Z10"), (largest + 3, "Z2")}
     assert {t for _, t in after["payment_type"] - before["payment_type"]} == {None, "NEW"}
@@ -58,7 +59,7 @@ def test_a_load_that_fails_leaves_the_last_state(spark, store, monkeypatch):
         raise RuntimeError("lost before the manifest")
 
     with monkeypatch.context() as patch:
-        patch.setattr(star_store, "_commit", lost)
+        patch.setattr(star_store, "commit", lost)
         with pytest.raises(RuntimeError):
             star_store.add_transactions(landing, store)
     assert _state(spark, store) == before
