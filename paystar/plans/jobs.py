@@ -28,7 +28,7 @@ from paystar.plans.batch import ingest_landed_files, run_batch
 from paystar.plans import hourly, star_store
 from paystar.plans.models import run_models, run_quality_checks
 from paystar.schemas import BATCH_NAMESPACE, FACT_COLUMNS, LANDING_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS
-from paystar.session import output_path, read_stream_table, read_table, run_folder, table_path
+from paystar.session import output_path, path_exists, read_stream_table, read_table, run_folder, table_path
 from paystar.streaming import timed, topic
 from paystar.sources import layouts
 from paystar.sources.csv import csv_files_to_parquet, infer_column_types, parse_fields
@@ -287,13 +287,14 @@ def _existing_layout(spark: SparkSession, tables_dir: str, name: str, granularit
     """The layout written earlier from the same raw files, else a new one.
 
     The catalog remembers layouts by the raw files' paths, sizes and times, so
-    changed input never meets an old layout.
+    changed input never meets an old layout. A layout whose folder was deleted
+    is written again.
     """
     file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     files = _raw(spark, tables_dir).select(file.alias("f")).distinct()
     version = files.agg(F.sum(F.xxhash64("f").cast("decimal(38,0)")).alias("v")).first()["v"]
     table = f"{BATCH_NAMESPACE}.{name}_{abs(int(version or 0)):x}"
-    if spark.catalog.tableExists(table):
+    if spark.catalog.tableExists(table) and path_exists(spark, table_location(spark, table)):
         return table_location(spark, table), _fact_schema(spark.table(table))
     location, schema = _layout(spark, tables_dir, name, granularity, cluster_by)
     register_external_parquet(spark, table, location)

@@ -266,3 +266,11 @@ def test_very_long_quoted_field_is_parsed(spark):
     line = f'1,1,TRANSFER,10.0,"{name}",10.0,0.0,C2,0.0,10.0,1,0,2025-03-01 00:10:00'
     accepted, _ = typed_lines(spark.createDataFrame([(2, line)], "line_no bigint, line string"), ["line_no"])
     assert accepted.first().nameOrig == name.replace('""', '"')
+
+
+def test_a_layout_whose_folder_is_gone_is_written_again(spark, data_dir, tmp_path):
+    first = jobs.time_range_from_day_layout(spark, f"{data_dir}/odd").count()
+    for table in spark.catalog.listTables("final_project_data"):
+        if table.name.startswith("partitioned__dates_"):
+            spark.sql(f"ALTER TABLE final_project_data.{table.name} SET LOCATION '{tmp_path}/gone'")
+    assert jobs.time_range_from_day_layout(spark, f"{data_dir}/odd").count() == first > 0
