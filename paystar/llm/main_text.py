@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ MARKUP = re.compile(
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
+# Parts that run to the end of the page where nothing ends them.
+OPEN_ENDED = re.compile(r"<(?:!--|(?:script|style|noscript|template|textarea|iframe|svg|title)\b)", re.I)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 BLOCKS = frozenset(
@@ -73,28 +76,66 @@ class Run:
     block: bool = False
 
 
+def closed_from(page: str) -> tuple[list[int], list[bool]]:
+    """The places of all ``>`` and quotes, and whether a tag whose next such
+    character is this one ever ends. A ``>`` inside quotes ends no tag."""
+    places = [mark.start() for mark in re.finditer("[>\"']", page)]
+    closed = [False] * (len(places) + 1)
+    following = {'"': len(places), "'": len(places)}
+    for i in range(len(places) - 1, -1, -1):
+        mark = page[places[i]]
+        if mark == ">":
+            closed[i] = True
+        else:
+            closed[i] = following[mark] < len(places) and closed[following[mark] + 1]
+            following[mark] = i
+    return places, closed
+
+
+def find_tags(page: str) -> list[re.Match]:
+    """All tags, comments and scripts in order, in time linear in the page.
+
+    A ``<`` that starts none is text. The first one found makes a table of
+    where tags can end, so that no later one is followed to the end of the page.
+    """
+    tags, table, last = [], None, page.rfind(">")
+    at = page.find("<")
+    while at >= 0:
+        stop = len(page)
+        if table and not OPEN_ENDED.match(page, at):
+            places, closed = table
+            after = bisect_left(places, at)
+            if page[at + 1 : at + 2] in ("!", "?") or not closed[after]:
+                # Only a declaration or an end tag may still end, at the next ``>``.
+                stop = page.find(">", at) + 1 if at < last and page[at + 1] in "!?/" else at
+        tag = MARKUP.match(page, at, stop) if stop > at else None
+        if tag:
+            tags.append(tag)
+        elif not table:
+            table = closed_from(page)
+        at = page.find("<", tag.end() if tag else at + 1)
+    return tags
+
+
 def element_ends(tags: list[re.Match]) -> dict[int, tuple[int, bool]]:
     """For the index of every opening tag, the index of the tag that ends its
     element, and whether that is its own end tag. An element without one ends
     at a sibling that cannot stand inside it, with its parent or with the page."""
     ends: dict[int, tuple[int, bool]] = {}
     stack: list[tuple[str, int]] = []
-    opened: Counter[str] = Counter()
+    places: dict[str, list[int]] = defaultdict(list)  # depths of the open elements of each name
 
     def close(depth: int, at: int, own: bool) -> None:
         while len(stack) > depth:
             name, start = stack.pop()
-            opened[name] -= 1
+            places[name].pop()
             ends[start] = (at, own and len(stack) == depth)
 
     def find(names: frozenset[str], limits: frozenset[str]) -> int | None:
-        if any(opened[name] for name in names):
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] in names:
-                    return depth
-                if stack[depth][0] in limits:
-                    break
-        return None
+        depth = max((places[name][-1] for name in names if places[name]), default=None)
+        if depth is None or depth == len(stack) - 1:
+            return depth
+        return None if any(places[name] and places[name][-1] > depth for name in limits) else depth
 
     for at, tag in enumerate(tags):
         name = (tag[3] or "").lower()
@@ -110,8 +151,8 @@ def element_ends(tags: list[re.Match]) -> dict[int, tuple[int, bool]]:
             close(depth, at, False)
         if name in ENDS_SIBLING and (depth := find(ENDS_SIBLING[name], LISTS)) is not None:
             close(depth, at, False)
+        places[name].append(len(stack))
         stack.append((name, at))
-        opened[name] += 1
     close(0, len(tags), False)
     return ends
 
@@ -137,7 +178,7 @@ def read_markup(page: str) -> Iterator[Run]:
     it holds most of the words of the article. Where no article is marked, that
     is most words of the page, and navigation and the like are always left out.
     """
-    tags = list(MARKUP.finditer(page))
+    tags = find_tags(page)
     ends = element_ends(tags)
     words, at = [], 0  # words before each tag, and on the page
     for tag in tags:
