@@ -113,10 +113,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, by a model that never saw a fifth of the labels."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    folder = run_folder(spark, "quality-features")
+    quality_classifier.text_features(read_table(spark, tables_dir, "documents")).write.parquet(folder)
+    features = spark.read.parquet(folder)
     held_out = fold("doc_id", 5) == 0
     labels = read_table(spark, tables_dir, "labels").where(~held_out)
-    scored = quality_classifier.score_quality(docs, quality_classifier.learn_quality(docs, labels))
+    scored = quality_classifier.score_quality(features, quality_classifier.learn_quality(features, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -4,7 +4,7 @@ Every pair holds a text marked good and one marked poor. Bradley-Terry takes
 the chance that the first is preferred as the logistic function of the
 difference of their scores, so the weights come from logistic regression on
 feature differences. The pass mark is the quantile of the scores at which the
-labelled sample splits in the shares of its labels.
+labelled documents split in the shares of their labels.
 """
 
 from __future__ import annotations
@@ -12,14 +12,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystar.llm.quality_rules import text_figures
-from paystar.llm.sampling import bounded_sample
+from paystar.session import materialize
 
 PASS_SCORE = 0.3
 PAIRS_PER_ROW = 5
+ROWS_OF_RARER_LABEL = 50  # in each group that pairs are drawn from, on average
 RIDGE = 1e-3
 
 
@@ -58,52 +62,83 @@ def text_features(docs: DataFrame, text: str = "text", keys: tuple[str, ...] = (
     return figures.select(*keys, F.array(*[f.cast("double") for f in _features().values()]).alias("features"))
 
 
+def _features_of(docs: DataFrame, key: str) -> DataFrame:
+    return docs.select(key, "features") if "features" in docs.columns else text_features(docs, keys=(key,))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     weights: tuple[float, ...]
     pass_mark: float
 
+    def margin(self) -> Column:
+        """The weighted sum over a column ``features``."""
+        return sum((F.col("features")[i] * w for i, w in enumerate(self.weights)), F.lit(0.0))
+
     def score(self) -> Column:
         """0 to 1, over a column ``features``; PASS_SCORE at the pass mark."""
-        margin = sum((F.col("features")[i] * w for i, w in enumerate(self.weights)), F.lit(0.0))
         shift = float(np.log(PASS_SCORE / (1 - PASS_SCORE))) - self.pass_mark
-        return 1 / (1 + F.exp(-(margin + shift)))
-
-
-def fit_pairs(features: np.ndarray, good: np.ndarray, seed: int = 7, steps: int = 30) -> QualityModel:
-    """Newton's method on the ridge-penalised logistic loss of preference pairs."""
-    width = features.shape[1] if features.ndim == 2 else len(_features())
-    better, worse = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
-    if not len(better) or not len(worse):  # nothing to compare: every text passes
+        return 1 / (1 + F.exp(-(self.margin() + shift)))
+
+
+def _preferences(rows: DataFrame, scale: list[float], groups: int) -> DataFrame:
+    """Pairs of a good and a poor text: ``diff``, the first's scaled features less
+    the second's, and ``preferred``, 1 where the first is the good one.
+
+    Rows are dealt by a hash into small groups that hold both labels. Each group
+    makes PAIRS_PER_ROW pairs for each of its rows, and every row takes part.
+    """
+
+    def pair(group: pd.DataFrame) -> pd.DataFrame:
+        features, good = np.array(group["features"].tolist()) / scale, group["_good"].to_numpy()
+        better, worse = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
+        if not len(better) or not len(worse):
+            return pd.DataFrame({"diff": [], "preferred": []})
+        draw, n = np.random.default_rng(7), PAIRS_PER_ROW * len(group)
+        dealt = [np.concatenate([draw.permutation(side) for _ in range(-(-n // len(side)))])[:n] for side in (better, worse)]
+        good_first = np.arange(n) % 2
+        diff = (features[dealt[0]] - features[dealt[1]]) * (2 * good_first - 1)[:, None]
+        return pd.DataFrame({"diff": list(diff), "preferred": good_first.astype(float)})
+
+    group = F.pmod(F.xxhash64(F.lit("pairs"), "_key"), F.lit(groups))
+    return rows.groupBy(group).applyInPandas(pair, "diff array<double>, preferred double")
+
+
+def _pass_mark(margins: DataFrame, poor_share: float) -> float:
+    """The middle between the two neighbouring margins at which the rows split in the shares of their labels."""
+    below = margins.agg(F.percentile_approx("margin", poor_share, 100_000)).first()[0]
+    above = margins.where(F.col("margin") > below).agg(F.min("margin")).first()[0]
+    return below if above is None else (below + above) / 2
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality") -> QualityModel:
+    """Fit on every document with a label 0 or 1; NULL labels are left out.
+
+    ``docs`` are documents or, to compute them only once, their stored ``text_features``.
+    Only sums over the rows reach the Spark driver, so labels may grow with the documents.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_good"))
+    marked = _features_of(docs, key).withColumnRenamed(key, "_key")
+    rows = materialize(marked.join(known, "_key"))
+    width = len(_features())
+    spread = [F.stddev_pop(F.col("features")[i]) for i in range(width)]
+    n, n_good, *scale = rows.agg(F.count("*"), F.sum("_good"), *spread).first()
+    n_good = n_good or 0
+    if n_good in (0, n):  # nothing to compare: every text passes
         return QualityModel((0.0,) * width, 0.0)
-    draw, n = np.random.default_rng(seed), PAIRS_PER_ROW * len(features)
-    scale = features.std(axis=0) + 1e-9
-    x = (features[draw.choice(better, n)] - features[draw.choice(worse, n)]) / scale
-    w = np.zeros(width)
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / n + RIDGE * np.eye(width), x.T @ p / n - RIDGE * w)
-        w += step
-        if np.abs(step).max() < 1e-6:
-            break
-    w /= scale
-    return QualityModel(tuple(map(float, w)), float(np.quantile(features @ w, len(worse) / (len(worse) + len(better)))))
-
-
-def learn_quality(
-    docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", max_rows: int = 20_000
-) -> QualityModel:
-    """Fit on documents with a label 0 or 1; ``max_rows`` bounds the labelled
-    sample, which is all that reaches the Spark driver. NULL labels are left out."""
-    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("_key"), F.col(label).alias("_good"))
-    sample = F.broadcast(bounded_sample(known, "_key", max_rows))  # at most about max_rows rows
-    marked = docs.select(F.col(key).alias("_key"), "text").join(sample, "_key")
-    rows = text_features(marked, keys=("_key", "_good")).orderBy("_key").select("_good", "features").collect()
-    return fit_pairs(np.array([r.features for r in rows]), np.array([r["_good"] for r in rows], int))
+    scale = [s + 1e-9 for s in scale]
+    pairs = _preferences(rows, scale, max(1, min(n_good, n - n_good) // ROWS_OF_RARER_LABEL))
+    pairs = materialize(pairs).withColumn("diff", array_to_vector("diff"))
+    logistic = LogisticRegression(
+        featuresCol="diff", labelCol="preferred", fitIntercept=False, standardization=False, regParam=RIDGE
+    )
+    weights = tuple(float(w / s) for w, s in zip(logistic.fit(pairs).coefficients, scale, strict=True))
+    model = QualityModel(weights, 0.0)
+    return QualityModel(weights, _pass_mark(rows.select(model.margin().alias("margin")), (n - n_good) / n))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id") -> DataFrame:
-    """One row per row of ``docs``: key, score (0 to 1, higher is better) and
+    """One row per row of ``docs`` (documents or their ``text_features``): key, score (0 to 1, higher is better) and
     predicted (1 from PASS_SCORE on). Empty and NULL texts are scored too."""
-    scored = text_features(docs, keys=(key,)).select(key, model.score().alias("score"))
+    scored = _features_of(docs, key).select(key, model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
