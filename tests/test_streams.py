@@ -197,3 +197,15 @@ def test_only_touched_buckets_of_the_history_are_read_and_rewritten(spark, data_
     history.merge_batch(one, mart, types, names, 0)
     changed = [b for b in files if set(os.listdir(f"{mart}/{b}")) != files[b]]
     assert len(changed) == 1
+
+
+def test_training_rows_are_dealt_to_bounded_tasks(spark):
+    from paystar.operators.classifier import in_even_tasks
+
+    def per_task(rows):
+        return [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    rows = spark.range(0, 10_000, numPartitions=1)
+    dealt = per_task(in_even_tasks(rows, 1_000))
+    assert sum(dealt) == 10_000 and max(dealt) <= 1_010
+    assert per_task(in_even_tasks(rows, 10_000)) == [10_000]
