@@ -66,3 +66,18 @@ def test_recent_activity_within_a_second_and_with_huge_amounts(spark):
         assert got[i].sent_24h == got[i].received_24h == len(recent)
         assert math.isclose(got[i].sent_amount_24h, sum(recent), rel_tol=1e-12)
         assert got[i].first_contact == (t == T0)
+
+
+def test_activity_of_a_busy_account_over_many_hours(spark):
+    """Totals carry over from hour to hour and end exactly a day after each transaction."""
+    start = dt.datetime(2025, 3, 1, 23, 59, 59)
+    times = [start + dt.timedelta(minutes=47 * i) for i in range(90)] + [start + dt.timedelta(days=1), start]
+    rows = [(i, t, f"C{i % 2}", "M1", i + 0.25) for i, t in enumerate(times)]
+    staged = spark.createDataFrame(
+        rows, "id_transaction bigint, date_transaction timestamp_ntz, name_sender string, name_recipient string, amount double"
+    )
+    day = dt.timedelta(days=1)
+    for r in transaction_velocity(staged).collect():
+        recent = [x for x in rows if r.date_transaction - day <= x[1] < r.date_transaction]
+        sent = [x[4] for x in recent if x[2] == r.name_sender]
+        assert (r.received_24h, r.sent_24h, r.sent_amount_24h) == (len(recent), len(sent), sum(sent))
