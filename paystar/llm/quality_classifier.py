@@ -104,11 +104,14 @@ def _preferences(rows: DataFrame, scale: list[float], groups: int) -> DataFrame:
     return rows.groupBy(group).applyInPandas(pair, "diff array<double>, preferred double")
 
 
-def _pass_mark(margins: DataFrame, poor_share: float) -> float:
-    """The middle between the two neighbouring margins at which the rows split in the shares of their labels."""
-    below = margins.agg(F.percentile_approx("margin", poor_share, 100_000)).first()[0]
-    above = margins.where(F.col("margin") > below).agg(F.min("margin")).first()[0]
-    return below if above is None else (below + above) / 2
+def _pass_mark(margins: DataFrame, n_poor: int, n: int) -> float:
+    """The quantile of all margins at which the rows split in the shares of their labels."""
+    share = n_poor / n
+    below = margins.agg(F.percentile_approx("margin", share, 100_000)).first()[0]
+    higher = F.col("margin") > below
+    above, n_higher = margins.agg(F.min(F.when(higher, F.col("margin"))), F.count_if(higher)).first()
+    # Equal margins may reach past the split; it then lies on them.
+    return below if n_higher < n - n_poor else below + (1 - share) * (above - below)
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality") -> QualityModel:
@@ -134,11 +137,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label
     )
     weights = tuple(float(w / s) for w, s in zip(logistic.fit(pairs).coefficients, scale, strict=True))
     model = QualityModel(weights, 0.0)
-    return QualityModel(weights, _pass_mark(rows.select(model.margin().alias("margin")), (n - n_good) / n))
+    return QualityModel(weights, _pass_mark(rows.select(model.margin().alias("margin")), n - n_good, n))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id") -> DataFrame:
-    """One row per row of ``docs`` (documents or their ``text_features``): key, score (0 to 1, higher is better) and
-    predicted (1 from PASS_SCORE on). Empty and NULL texts are scored too."""
+    """One row per row of ``docs`` (documents or their ``text_features``): key,
+    score (0 to 1, higher is better) and predicted (1 from PASS_SCORE on). Empty
+    and NULL texts are scored too."""
     scored = _features_of(docs, key).select(key, model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
