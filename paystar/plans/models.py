@@ -11,7 +11,9 @@ Order and storage follow the warehouse's design:
 4. ``fact__tables``, stored: the marts below read the stored fact, so the
    fraud-label filters reach its Parquet files.
 5. ``nested__sender`` and ``nested__recipient``, stored.
-6. Day and hour layouts of the fact (5 and 6 are written concurrently).
+6. Day and hour layouts of the fact (5 and 6 are written concurrently). The
+   hour layouts are written from the stored day layout, so that the whole fact
+   is moved into time order once and not once per layout.
 
 Ids come from one numbering per run, so every output of a run agrees; ids are
 not comparable across runs on different inputs.
@@ -35,11 +37,12 @@ from paystar.operators.quality import (
 )
 from paystar.operators.warehouse import StarDimensions, build_dimensions, build_fact, dimension_frame
 from paystar.schemas import BATCH_NAMESPACE
-from paystar.sources.layouts import DAY, HOUR, write_layout
+from paystar.sources.layouts import DAY, HOUR, read_layout, write_layout
 from paystar.sources.tables import publish_stored_view, publish_view, staging_sql, store_table
 
+DAY_LAYOUT = "partitioned__dates"
 LAYOUTS: dict[str, tuple[str, str | None]] = {
-    "partitioned__dates": (DAY, None),
+    DAY_LAYOUT: (DAY, None),
     "clustered__fraud": (HOUR, "is_fraud"),
     "clustered__payment_type": (HOUR, "id_payment_type"),
 }
@@ -108,8 +111,8 @@ def _build_warehouse(
 
     fact = store_table(build_fact(staging, dims), f"{namespace}.fact__tables", f"{location}/fact__tables")
 
-    # The marts and layouts all read the stored fact and not each other, so
-    # their jobs are submitted together and share the cluster.
+    # The marts and layouts need no results of each other, but for the hour
+    # layouts, which follow the day layout; their jobs share the cluster.
     tasks = {
         "nested__sender": lambda: store_table(
             fraud_history(fact, "sender"), f"{namespace}.nested__sender", f"{location}/nested__sender"
@@ -118,14 +121,16 @@ def _build_warehouse(
             fraud_history(fact, "recipient"), f"{namespace}.nested__recipient", f"{location}/nested__recipient"
         ),
     }
-    written: dict[str, str] = {}
-    if layouts:
-        for name, (granularity, cluster_by) in LAYOUTS.items():
-            path = f"{location}/{name}"
-            tasks[name] = partial(write_layout, fact, path, granularity=granularity, cluster_by=cluster_by)
-            written[name] = path
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+    written = {name: f"{location}/{name}" for name in LAYOUTS} if layouts else {}
+    with ThreadPoolExecutor(max_workers=len(tasks) + len(LAYOUTS)) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
+        if layouts:
+            write_layout(fact, written[DAY_LAYOUT], granularity=DAY)
+            by_day = read_layout(spark, written[DAY_LAYOUT], fact.schema, DAY).select(*fact.columns)
+            for name, (granularity, cluster_by) in LAYOUTS.items():
+                if name != DAY_LAYOUT:
+                    write = partial(write_layout, by_day, written[name], in_time_ranges=True)
+                    futures[name] = pool.submit(write, granularity=granularity, cluster_by=cluster_by)
         results = {name: future.result() for name, future in futures.items()}
     return ModelRun(
         staging=staging,

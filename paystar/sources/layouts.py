@@ -6,7 +6,9 @@ default folder for NULL times. Rows are range-partitioned on the partition
 columns, the clustering column, the time and a hash of the row before the write,
 so a busy day, hour or label is split over as many tasks as its size asks for,
 and each task's output is sorted: every file holds one contiguous run per clustering value, which
-Parquet min/max statistics then skip.
+Parquet min/max statistics then skip. Without a clustering column, files are sorted by time.
+Further layouts of the same rows can be written from a stored one without moving
+the rows between tasks again, since each of its files covers a short time.
 
 Reads filter on the partition columns (pruned from the file listing) and on
 the exact time (pushed to the Parquet reader).
@@ -40,22 +42,23 @@ def write_layout(
     cluster_by: str | None = None,
     max_records_per_file: int = 5_000_000,
     ranges: int | None = None,
+    in_time_ranges: bool = False,
 ) -> None:
     """Write ``df`` partitioned by day or hour of ``time_col``, sorted within each
-    partition by ``cluster_by``; earlier output at ``location`` is replaced."""
+    partition by ``cluster_by`` (default: the time); earlier output at ``location``
+    is replaced. ``in_time_ranges`` says that ``df`` reads a layout stored without
+    ``cluster_by``: its rows are then only sorted within their tasks."""
     if granularity not in PARTITION_COLUMNS:
         raise ValueError(f"granularity must be one of {sorted(PARTITION_COLUMNS)}")
     parts = PARTITION_COLUMNS[granularity]
-    order = [*parts, cluster_by] if cluster_by else parts
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (
-        with_time_partitions(df, time_col, granularity)
-        .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in [*order, time_col]], F.xxhash64(*df.columns))
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
-    )
+    order = [F.col(c).asc_nulls_first() for c in [*parts, cluster_by or time_col]]
+    rows = with_time_partitions(df, time_col, granularity)
+    if not in_time_ranges:
+        n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(n, *order, F.col(time_col).asc_nulls_first(), F.xxhash64(*df.columns))
     (
-        laid_out.write.mode("overwrite")
+        rows.sortWithinPartitions(*order)
+        .write.mode("overwrite")
         .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(*parts)
         .parquet(location)

@@ -175,6 +175,44 @@ def test_busy_day_is_written_by_many_tasks(spark, data_dir, tmp_path):
     assert len(files) >= 6
 
 
+def _transactions(spark, times: str):
+    """300 raw transactions at the given SQL time, a few NULL and repeated rows among them."""
+    rows = spark.range(300).selectExpr(
+        "id DIV 2 AS transactionID", "id AS step", "if(id % 3 = 0, 'TRANSFER', 'PAYMENT') AS type", "id * 1.5D AS amount",
+        "concat('C', id % 7) AS nameOrig", "1D AS oldbalanceOrg", "2D AS newbalanceOrig", "concat('M', id % 5) AS nameDest",
+        "3D AS oldbalanceDest", "4D AS newbalanceDest", "if(id % 50 = 0, NULL, id % 2) AS isFraud", "0L AS isFlaggedFraud",
+        f"CAST({times} AS timestamp_ntz) AS timestamp",
+    )
+    return rows.union(rows.limit(5))
+
+
+def test_hour_layout_of_a_stored_day_layout_leaves_rows_in_their_tasks(spark, tmp_path):
+    staged = staging.stage(_transactions(spark, "'2025-03-10 10:00:00'"))
+    day, hour = str(tmp_path / "day"), str(tmp_path / "hour")
+    layouts.write_layout(staged, day, ranges=1)
+    stored = layouts.read_layout(spark, day, staged.schema, layouts.DAY).select(*staged.columns)
+    layouts.write_layout(stored, hour, granularity=layouts.HOUR, cluster_by="is_fraud", ranges=8, in_time_ranges=True)
+    files = [os.path.join(d, f) for d, _, fs in os.walk(hour) for f in fs if f.endswith(".parquet")]
+    assert len(files) == 1
+    labels = [v or "" for v in pq.ParquetFile(files[0]).read(columns=["is_fraud"]).column("is_fraud").to_pylist()]
+    assert labels == sorted(labels)
+    back = layouts.read_layout(spark, hour, staged.schema, layouts.HOUR).select(*staged.columns)
+    assert back.exceptAll(staged).count() == 0 and staged.exceptAll(back).count() == 0
+
+
+def test_model_run_layouts_hold_the_fact(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    times = "if(id % 40 = 0, NULL, timestamp_ntz'2025-03-10 20:00:00' + make_dt_interval(0, id % 9))"
+    _transactions(spark, times).write.parquet(raw)
+    run = run_models(spark, f"parquet.`{raw}`", str(tmp_path / "models"), "layouts_test")
+    assert sorted(run.layouts) == ["clustered__fraud", "clustered__payment_type", "partitioned__dates"]
+    assert run.fact.count() == 305
+    for name, path in run.layouts.items():
+        by = layouts.DAY if name == "partitioned__dates" else layouts.HOUR
+        back = layouts.read_layout(spark, path, run.fact.schema, by).select(*run.fact.columns)
+        assert back.exceptAll(run.fact).count() == 0 and run.fact.exceptAll(back).count() == 0
+
+
 def test_typed_table_keeps_its_rows_and_place(spark, tmp_path):
     from paystar.schemas import LANDING_SCHEMA
     from paystar.sources.tables import append_rows, ensure_typed_table
