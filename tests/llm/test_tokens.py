@@ -35,6 +35,19 @@ def test_pieces_hold_every_token_once(spark):
     assert max(filled.values()) <= capacity
 
 
+def test_words_are_encoded_once_whatever_their_case_and_marks():
+    import pyarrow as pa
+    from paystar.llm.tokens import TokenEncoder
+
+    encoder = TokenEncoder(tokenizer_path())
+    texts = ["Straße, été. WORD!! word... Word", "x1. don't IT'S, (word) a÷b", "İi. J\u030c, e\u0301. ſ ẞ Å İ.", None, "<|EndOfText|>. \0 \r\ta,b"]
+    ids, lengths = encoder.encode_closed(pa.array(texts), 2)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == [i.tolist() for i in _ids(texts, 2)]
+    before = len(encoder.known)
+    encoder.encode(pa.array(["STRASSE strasse, Strasse. strasse"]))
+    assert len(encoder.known) == before + 1
+
+
 def test_cuts_are_the_cheapest():
     rng = np.random.default_rng(3)
     for _ in range(30):
