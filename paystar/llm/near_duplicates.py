@@ -27,9 +27,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystar.llm.tokens import slices_by_bytes
+from paystar.llm.tokens import slices_by_bytes, slices_by_sizes, text_bytes
 from paystar.operators.patterns import connected_components
-from paystar.session import run_folder
+from paystar.session import run_folder, small_batches
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -217,12 +217,20 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def pair_slices(batch: pa.RecordBatch, limit: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """(start, stop) ranges of the rows (a, b, text_a, text_b) with about ``limit``
+    bytes of text each. Neighbouring rows with the same ``a`` count its text once."""
+    new = np.diff(batch.column(0).to_numpy(), prepend=-1) != 0
+    new[:1] = True
+    return slices_by_sizes(text_bytes(batch.column(3)) + text_bytes(batch.column(2)) * new, limit)
+
+
 def _similar(pairs: DataFrame, weights, similarity: float) -> DataFrame:
     """The pairs whose texts reach ``similarity`` in weighted Jaccard."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices_by_bytes(batch.column(3), 4 << 20):
+            for start, stop in pair_slices(batch):
                 part = batch.slice(start, stop - start)
                 a_ids, place = np.unique(part.column(0).to_numpy(), return_index=True)
                 one = shingle_sets(part.column(2).take(pa.array(place)), weights.value)
@@ -252,7 +260,8 @@ def group_near_duplicates(
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     weights = spark.sparkContext.broadcast(word_weights(texts))  # bounded by RARE
     folder = run_folder(spark, "near-duplicates")
-    _signatures(texts, weights).write.parquet(f"{folder}/signatures")
+    with small_batches(spark):
+        _signatures(texts, weights).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
     same = signed.where(F.size("bands") > 0).groupBy("digest").agg(F.min("doc").alias("lead"), F.first("bands").alias("bands"))
     same.write.parquet(f"{folder}/texts")
@@ -271,18 +280,21 @@ def group_near_duplicates(
     pairs = buckets.select(F.col("doc").alias("b"), partners).where(F.col("a") != F.col("b"))
     pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    _similar(_with_texts(pairs, texts), weights, similarity).write.parquet(f"{folder}/links")
+    with small_batches(spark):
+        _similar(_with_texts(pairs, texts), weights, similarity).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     linked = connected_components(links, "a", "b")
 
     _unlinked(buckets, linked).write.parquet(f"{folder}/unlinked")
     unlinked = spark.read.parquet(f"{folder}/unlinked")
     if not unlinked.isEmpty():
-        _sketched(texts.join(unlinked.select("doc").distinct(), "doc", "left_semi"), weights).write.parquet(f"{folder}/sketches")
+        with small_batches(spark):
+            _sketched(texts.join(unlinked.select("doc").distinct(), "doc", "left_semi"), weights).write.parquet(f"{folder}/sketches")
         sketched = spark.read.parquet(f"{folder}/sketches").dropDuplicates(["doc"])
         _close_sketches(unlinked, sketched, similarity).write.parquet(f"{folder}/close")
         close = spark.read.parquet(f"{folder}/close")
-        _similar(_with_texts(close, texts), weights, similarity).write.parquet(f"{folder}/more-links")
+        with small_batches(spark):
+            _similar(_with_texts(close, texts), weights, similarity).write.parquet(f"{folder}/more-links")
         more = spark.read.parquet(f"{folder}/more-links")
         if not more.isEmpty():
             linked = connected_components(links.union(more), "a", "b")

@@ -34,9 +34,8 @@ WORD = rf"^(?P<letters>[{LETTERS}]+)(?P<marks>[{re.escape(MARKS)}]*)$"
 SLICE_BYTES = 8 << 20
 
 
-def slices_by_bytes(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """(start, stop) row ranges holding about ``limit`` bytes each."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+def slices_by_sizes(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """(start, stop) row ranges whose sizes add up to about ``limit`` each."""
     ends = np.cumsum(sizes)
     start = 0
     while start < len(ends):
@@ -46,6 +45,16 @@ def slices_by_bytes(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple
         start = stop
 
 
+def text_bytes(texts: pa.Array) -> np.ndarray:
+    """The bytes of every text; NULL has none."""
+    return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def slices_by_bytes(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """(start, stop) row ranges holding about ``limit`` bytes each."""
+    return slices_by_sizes(text_bytes(texts), limit)
+
+
 def gather_runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``flat[s:s+n]`` for each (s, n), concatenated."""
     ends = np.cumsum(lengths)

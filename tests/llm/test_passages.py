@@ -106,3 +106,11 @@ def test_near_duplicates_among_texts_of_the_same_passages(spark):
             expected = [low if c == high else c for c in expected] if low < high else expected
     assert similar > 100
     assert {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(docs).collect()} == dict(enumerate(expected))
+
+
+def test_pairs_are_compared_in_parts_bounded_by_both_texts():
+    # One long text beside many short ones counts once, different long ones each time.
+    texts = {"b": range(8), "text_a": ["x" * 100] * 8, "text_b": ["y"] * 8}
+    same, different = ({"a": a, **texts} for a in ([1] * 8, range(8)))
+    batches = [pa.RecordBatch.from_pydict({k: list(v) for k, v in rows.items()}) for rows in (same, different)]
+    assert [list(near_duplicates.pair_slices(b, 250)) for b in batches] == [[(0, 8)], [(0, 2), (2, 4), (4, 6), (6, 8)]]
