@@ -38,6 +38,8 @@ KEY_BITS = 40
 MAP_BITS = 1 << 26
 # Text bytes that one task counts at a time.
 SLICE = 4 << 20
+# Bytes of counted phrases that one task holds to add up equal ones.
+HELD = 32 << 20
 
 _SPACE, _END = b" ", b"\n"
 _LETTERS = bytes(range(65, 91))
@@ -107,12 +109,34 @@ def _joined(texts: pa.Array) -> bytes:
 
 def _summed(lang: pa.Array, text: pa.Array, owned: np.ndarray, n: np.ndarray, names: list[str]) -> pa.RecordBatch:
     """Rows with equal (lang, text, owned) added up."""
-    table = pa.table([lang, text, pa.array(owned), pa.array(n)], names=names)
+    return _added_up(pa.table([lang, text, pa.array(owned), pa.array(n)], names=names))
+
+
+def _added_up(table: pa.Table) -> pa.RecordBatch:
+    """Rows that are equal but for the last column, with that column's sum."""
+    names = table.column_names
     table = table.group_by(names[:3]).aggregate([(names[3], "sum")]).select([*names[:3], f"{names[3]}_sum"])
     table = table.rename_columns(names).cast(pa.schema([(names[0], pa.string()), (names[1], pa.string()), *[(x, pa.int64()) for x in names[2:]]]))
     return table.combine_chunks().to_batches(max_chunksize=None)[0] if len(table) else pa.RecordBatch.from_pylist([], table.schema)
 
 
+def _added_up_in_task(batches: Iterator[pa.RecordBatch], limit: int = HELD) -> Iterator[pa.RecordBatch]:
+    """The batches of a task with equal rows added up across batches. At most
+    about ``limit`` bytes are held; beyond half of that, sums are passed on."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            held = [_added_up(pa.Table.from_batches(held))]
+            size = held[0].nbytes
+            if size >= limit // 2:
+                yield held[0]
+                held, size = [], 0
+    if held:
+        yield _added_up(pa.Table.from_batches(held))
+
+
 def chunk_dictionary(docs: DataFrame) -> DataFrame:
     """(lang, chunk, owned, n): every distinct chunk with the number of words
     it owns and how often it occurs. ``docs`` has text and lang, both strings."""
@@ -231,6 +255,9 @@ def count_phrases(chunks: DataFrame, maps: list[bytes]) -> DataFrame:
     names = ["lang", "phrase", "n_words", "f"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _added_up_in_task(found(batches))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacked = _unpacked(shared.value)
         for table in _large_tables(batches):
             words, hashes, row, owned = _dictionary_words(table)

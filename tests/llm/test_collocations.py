@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from paystar.llm import collocations
 
 SCHEMA = "lang string, text string, phrase string, n string, score string"
@@ -47,6 +48,15 @@ def test_collocations_equal_plain_counts(spark):
     assert len({lang for lang, _ in found}) == 3
 
 
+def test_a_task_passes_on_each_phrase_once():
+    rows = [{"lang": "en", "phrase": phrase, "n_words": 2, "f": 3} for phrase in ("new york", "york city")]
+    batches = [pa.RecordBatch.from_pylist(rows)] * 5
+    found = [row for batch in collocations._added_up_in_task(iter(batches)) for row in batch.to_pylist()]
+    assert sorted((r["phrase"], r["f"]) for r in found) == [("new york", 15), ("york city", 15)]
+    in_parts = list(collocations._added_up_in_task(iter(batches), limit=1))
+    assert len(in_parts) == 5 and sum(sum(batch["f"].to_pylist()) for batch in in_parts) == 30
+
+
 def test_no_documents(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations.mine_collocations(spark.createDataFrame([(None, None, "", "", "")], SCHEMA)).collect() == []
