@@ -11,8 +11,9 @@ texts of a bucket are first compared with its most central text (the one that
 meets most others in all bands) and with its smallest id. That links large
 groups of copies without comparing them pair by pair. All other texts that
 share a bucket and are not linked yet, such as letters written from one
-template, are then compared with each other: first by sketches of 512 bits,
-and by their texts where the sketches leave it open that they are similar.
+template, are then compared in blocks of a bounded size. A task holds one block
+at a time and passes on only the links that join texts not joined before, so
+a group of texts gives fewer links than it has texts.
 """
 
 from __future__ import annotations
@@ -35,13 +36,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # 16 bands of 4 samples miss a pair of similarity 0.8 once in 4,600 times.
 BANDS, BAND_SAMPLES = 16, 4
-# One bit from each of so many further samples, kept in 64-bit words. Two texts
-# differ in half of the bits whose samples they do not share; a similar pair
-# exceeds its expected number of different bits by DEVIATIONS once in 20,000 times.
-SKETCH_WORDS = 8
-DEVIATIONS = 4.2
-# Texts of a bucket that one task compares with the whole bucket.
-CELL_TEXTS = 1000
+# Shingles of the texts in a cell; a block is two cells of a bucket.
+CELL_SHINGLES = 250_000
 # Words in fewer than one in RARE documents weigh most; so at most RARE times
 # the mean number of distinct words per document have a weight to look up.
 RARE = 1000
@@ -137,20 +133,8 @@ def band_keys(first: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.
     return keys + np.arange(BANDS, dtype=np.uint64)
 
 
-def sketches(first: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One row of SKETCH_WORDS 64-bit words per text that has shingles."""
-    words = np.zeros((np.count_nonzero(np.diff(first)), SKETCH_WORDS), np.uint64)
-    after_bands = BANDS * BAND_SAMPLES
-    numbers = range(after_bands, after_bands + 64 * SKETCH_WORDS)
-    for i, chosen in enumerate(draw_samples(first, hashes, weights, numbers)):
-        mixed = (chosen + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % (1 << 64))) * np.uint64(0xD6E8FEB86659FD93)
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9FB21C651E98DF25)
-        words[:, i // 64] |= (mixed >> np.uint64(63)) << np.uint64(i % 64)
-    return words
-
-
 def _signatures(texts: DataFrame, weights) -> DataFrame:
-    """(doc, words digest, band keys); texts without words have no bands."""
+    """(doc, words digest, band keys, number of distinct shingles); texts without words have no bands."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,61 +144,112 @@ def _signatures(texts: DataFrame, weights) -> DataFrame:
                 keys = band_keys(first, hashes, weight) if filled.any() else np.zeros((0, BANDS), np.uint64)
                 offsets = np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)
                 bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[start:stop], pa.array(digests, pa.binary()), bands], ["doc", "digest", "bands"]
-                )
-
-    return texts.mapInArrow(sign, "doc bigint, digest binary, bands array<bigint>")
-
+                columns = [batch.column(0)[start:stop], pa.array(digests, pa.binary()), bands, pa.array(np.diff(first))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "digest", "bands", "shingles"])
 
-def _sketched(texts: DataFrame, weights) -> DataFrame:
-    """(doc, s0, s1, ...) for texts that have words."""
-    names = [f"s{i}" for i in range(SKETCH_WORDS)]
+    return texts.mapInArrow(sign, "doc bigint, digest binary, bands array<bigint>, shingles bigint")
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in slices_by_bytes(batch.column(1), 4 << 20):
-                first, hashes, weight, _ = shingle_sets(batch.column(1)[start:stop], weights.value)
-                filled = np.diff(first) > 0
-                if filled.any():
-                    words = sketches(first, hashes, weight).view(np.int64)
-                    docs = batch.column(0)[start:stop].filter(pa.array(filled))
-                    yield pa.RecordBatch.from_arrays([docs, *map(pa.array, words.T.copy())], ["doc", *names])
 
-    return texts.mapInArrow(sketch, ", ".join(["doc bigint", *(f"{name} bigint" for name in names)]))
+def _unlinked(buckets: DataFrame, linked: DataFrame, leads: DataFrame) -> DataFrame:
+    """(block, doc, part) of the texts that share a bucket with a text of another
+    part, leaving out the two that all others were compared with.
 
-
-def _unlinked(buckets: DataFrame, linked: DataFrame) -> DataFrame:
-    """(band, doc, part, n) of the texts that share a bucket of n with a text of
-    another part, leaving out the two that all others were compared with."""
+    A bucket is dealt into cells of about CELL_SHINGLES shingles, and any two
+    cells are a block, so every two texts of a bucket meet in a block.
+    """
     others = buckets.where((F.col("doc") != F.col("smallest")) & (F.col("doc") != F.col("central"))).select("band", "doc")
     parts = linked.select(F.col("node").alias("doc"), F.col("component").alias("part"))
-    others = others.join(parts, "doc", "left").select("band", "doc", F.coalesce("part", "doc").alias("part"))
-    mixed = others.groupBy("band").agg(F.count("*").alias("n"), F.min("part").alias("_low"), F.max("part").alias("_high"))
-    return others.join(mixed.where(F.col("_low") < F.col("_high")).select("band", "n"), "band")
-
-
-def _close_sketches(unlinked: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
-    """The distinct pairs of texts that share a bucket, belong to different
-    parts and may be similar by their sketches."""
-    bits, share = 64 * SKETCH_WORDS, (1 - similarity) / 2
-    most = bits * share + DEVIATIONS * float(np.sqrt(bits * share * (1 - share)))
-    rows = unlinked.join(sketched, "doc")
-    cells = F.ceil(F.col("n") / CELL_TEXTS)
-    one = rows.withColumn("cell", F.pmod(F.xxhash64("doc"), cells)).drop("n")
-    two = rows.withColumn("cell", F.explode(F.sequence(F.lit(0).cast("bigint"), cells - 1))).drop("n")
-    one, two = (side.select("band", "cell", F.struct("*").alias(name)) for side, name in ((one, "x"), (two, "y")))
-    different = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
-    met = one.join(two, ["band", "cell"]).where(
-        (F.col("x.doc") < F.col("y.doc")) & (F.col("x.part") != F.col("y.part")) & (different <= most)
+    others = others.join(parts, "doc", "left").join(leads.select(F.col("lead").alias("doc"), "shingles"), "doc")
+    others = others.select("band", "doc", F.coalesce("part", "doc").alias("part"), "shingles")
+    mixed = others.groupBy("band").agg(
+        F.ceil(F.sum("shingles") / CELL_SHINGLES).alias("cells"), F.min("part").alias("_low"), F.max("part").alias("_high")
     )
-    return met.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
+    cell = F.pmod(F.xxhash64("doc"), F.col("cells"))
+    dealt = others.join(mixed.where(F.col("_low") < F.col("_high")).select("band", "cells"), "band").withColumn("cell", cell)
+    partners = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("cells") - 1), lambda c: (c != F.col("cell")) | (F.col("cells") == 1))
+    dealt = dealt.withColumn("other", F.explode(partners))
+    return dealt.select(F.xxhash64("band", F.least("cell", "other"), F.greatest("cell", "other")).alias("block"), "doc", "part")
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows, sorted by their first column, with all rows of a block in one table."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held else table
+        changes = np.flatnonzero(np.diff(table.column(0).to_numpy()))
+        cut = changes[-1] + 1 if len(changes) else 0
+        if cut:
+            yield table.slice(0, cut)
+        held = table.slice(cut)
+    if held:
+        yield held
+
+
+def joining_links(
+    parts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, weights: np.ndarray, similarity: float
+) -> Iterator[tuple[int, int]]:
+    """Similar pairs among texts given by their shingles, as places in ``parts``:
+    enough of them to join all parts that any similar pair joins."""
+    least = similarity * (1 - 1e-6)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    total = np.bincount(text, weights, len(sizes))
+    _, code, found = np.unique(hashes, return_inverse=True, return_counts=True)
+    # A similar pair shares that part of either text's weight; only shingles of two texts can be shared.
+    common = found[code] > 1
+    may = np.bincount(text[common], weights[common], len(sizes)) >= least * total
+    common &= may[text]
+    text, code, weights = text[common], code[common], weights[common]
+    texts, starts = np.unique(text, return_index=True)
+    part = np.unique(parts[texts], return_inverse=True)[1]
+    if not len(texts) or part.max() == 0:
+        return
+    total, stops = total[texts], np.append(starts[1:], len(text))
+    own = np.zeros(len(found), weights.dtype)
+    # Of two texts in different parts, one at least is outside the largest part.
+    for x in np.flatnonzero(part != np.bincount(part).argmax()):
+        mine = slice(starts[x], stops[x])
+        own[code[mine]] = weights[mine]
+        shared = np.add.reduceat(np.minimum(own[code], weights), starts)
+        own[code[mine]] = 0
+        similar = np.flatnonzero((shared >= least * (total + total[x] - shared)) & (part != part[x]))
+        joined, first = np.unique(part[similar], return_index=True)
+        for y in similar[first]:
+            yield texts[x], texts[y]
+        part[np.isin(part, joined)] = part[x]
+
+
+def _links_in_blocks(unlinked: DataFrame, texts: DataFrame, weights, similarity: float) -> DataFrame:
+    """(a, b): similar texts of different parts, enough to join the parts of each block."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_blocks(batches):
+            table = table.combine_chunks()
+            block, doc, part = (table.column(i).to_numpy() for i in range(3))
+            text = table.column(3).combine_chunks()
+            sets = [shingle_sets(text[start:stop], weights.value) for start, stop in slices_by_bytes(text, 4 << 20)]
+            sizes, hashes, weight = (np.concatenate(x) for x in zip(*((np.diff(s[0]), s[1], s[2]) for s in sets), strict=True))
+            first = np.concatenate([[0], np.cumsum(sizes)])
+            edges = np.flatnonzero(np.diff(block)) + 1
+            found = []
+            for start, stop in zip([0, *edges], [*edges, len(block)], strict=True):
+                inside = slice(first[start], first[stop])
+                links = joining_links(part[start:stop], sizes[start:stop], hashes[inside], weight[inside], similarity)
+                found += [(doc[start + x], doc[start + y]) for x, y in links]
+            a, b = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    rows = unlinked.join(texts, "doc").select("block", "doc", "part", "text")
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    return pairs.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b").join(
-        texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a"
-    )
+    # Only the texts of a pair move to the joins; most texts have no partner.
+    found = pairs
+    for side in ("b", "a"):
+        wanted = texts.select(F.col("doc").alias(side), F.col("text").alias(f"text_{side}"))
+        found = found.join(wanted.join(pairs.select(side).distinct(), side, "left_semi"), side)
+    return found
 
 
 def pair_slices(batch: pa.RecordBatch, limit: int = 4 << 20) -> Iterator[tuple[int, int]]:
@@ -263,7 +298,9 @@ def group_near_duplicates(
     with small_batches(spark):
         _signatures(texts, weights).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    same = signed.where(F.size("bands") > 0).groupBy("digest").agg(F.min("doc").alias("lead"), F.first("bands").alias("bands"))
+    same = signed.where(F.size("bands") > 0).groupBy("digest").agg(
+        F.min("doc").alias("lead"), F.first("bands").alias("bands"), F.first("shingles").alias("shingles")
+    )
     same.write.parquet(f"{folder}/texts")
     leads = spark.read.parquet(f"{folder}/texts")
 
@@ -285,16 +322,11 @@ def group_near_duplicates(
     links = spark.read.parquet(f"{folder}/links")
     linked = connected_components(links, "a", "b")
 
-    _unlinked(buckets, linked).write.parquet(f"{folder}/unlinked")
+    _unlinked(buckets, linked, leads).write.parquet(f"{folder}/unlinked")
     unlinked = spark.read.parquet(f"{folder}/unlinked")
     if not unlinked.isEmpty():
         with small_batches(spark):
-            _sketched(texts.join(unlinked.select("doc").distinct(), "doc", "left_semi"), weights).write.parquet(f"{folder}/sketches")
-        sketched = spark.read.parquet(f"{folder}/sketches").dropDuplicates(["doc"])
-        _close_sketches(unlinked, sketched, similarity).write.parquet(f"{folder}/close")
-        close = spark.read.parquet(f"{folder}/close")
-        with small_batches(spark):
-            _similar(_with_texts(close, texts), weights, similarity).write.parquet(f"{folder}/more-links")
+            _links_in_blocks(unlinked, texts, weights, similarity).write.parquet(f"{folder}/more-links")
         more = spark.read.parquet(f"{folder}/more-links")
         if not more.isEmpty():
             linked = connected_components(links.union(more), "a", "b")

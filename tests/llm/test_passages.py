@@ -108,6 +108,30 @@ def test_near_duplicates_among_texts_of_the_same_passages(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(docs).collect()} == dict(enumerate(expected))
 
 
+def test_a_group_gives_fewer_links_than_texts():
+    # 300 texts of 100 shingles: each lacks one of the shingles that all share; the last one is unlike the others.
+    shingles = [np.delete(np.arange(101, dtype=np.uint64), i % 101) for i in range(299)] + [np.arange(500, 600, dtype=np.uint64)]
+    sizes, hashes = np.array([len(s) for s in shingles]), np.concatenate(shingles)
+    weights = np.ones(len(hashes), np.float32)
+    links = list(near_duplicates.joining_links(np.arange(300), sizes, hashes, weights, 0.8))
+    assert len(links) == 298 and {x for link in links for x in link} == set(range(299))
+    assert not list(near_duplicates.joining_links(np.zeros(300, np.int64), sizes, hashes, weights, 0.8))
+
+
+def test_large_buckets_are_compared_whole(spark, monkeypatch):
+    # Any two texts of a bucket meet in one block, and a block arrives whole in whatever batches.
+    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", 100)
+    buckets = spark.range(2, 60).selectExpr("7L AS band", "id AS doc", "0L AS smallest", "1L AS central")
+    leads = buckets.selectExpr("doc AS lead", "10L AS shingles")
+    linked = spark.createDataFrame([(2, 2), (3, 2)], "node bigint, component bigint")
+    rows = near_duplicates._unlinked(buckets, linked, leads).toPandas().sort_values("block")
+    blocks = rows.groupby("block")["doc"].apply(set)
+    assert len(blocks) > 1
+    assert all(any({x, y} <= block for block in blocks) for x in range(2, 60) for y in range(2, x))
+    batches = pa.Table.from_pandas(rows, preserve_index=False).to_batches(max_chunksize=7)
+    assert sum(len(set(table["block"].to_pylist())) for table in near_duplicates.whole_blocks(batches)) == len(blocks)
+
+
 def test_pairs_are_compared_in_parts_bounded_by_both_texts():
     # One long text beside many short ones counts once, different long ones each time.
     texts = {"b": range(8), "text_a": ["x" * 100] * 8, "text_b": ["y"] * 8}
